@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType
 
 from tallyhouse.sources.schemas import GAME_SALES
-from tallyhouse.sources.tables import BATCH_BYTES, read_table
+from tallyhouse.sources.tables import BATCH_BYTES, arrival_options, read_table
 from tallyhouse.workspace import new_folder
 
 SEPARATOR = "|"
@@ -33,7 +33,7 @@ def stream_sales_files(
 ) -> DataFrame:
     """The records of ``read_sales_files`` as a stream, as files arrive in the folder."""
     reader = spark.readStream.schema(_TEXT_CELLS).options(
-        header=True, maxBytesPerTrigger=batch_bytes, **_dialect(separator)
+        header=True, **_dialect(separator), **arrival_options(batch_bytes)
     )
     return reader.csv(path).select(*map(_typed, GAME_SALES))
 

@@ -36,14 +36,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[table]).parquet(table_path(data_dir, table))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder as a stream, whether it is a single file or a growing folder."""
     # The file source refuses the plain path of a single file, but accepts a pattern for it.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(schemas.BY_TABLE[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return stream_files(spark, table_path(data_dir, f"{{{table}}}"), schemas.BY_TABLE[table])
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder."""
+    return spark.readStream.schema(schema).options(**arrival_options(batch_bytes)).parquet(path)
+
+
+def arrival_options(batch_bytes: int) -> dict[str, str]:
+    """Options for a stream of files. By default Spark would skip files dated over a week back."""
+    return {"maxBytesPerTrigger": str(batch_bytes), "maxFileAge": "36500d"}
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import local_session
+from tallyhouse.sources.schemas import BY_TABLE
+from tests.awkward_tables import write_awkward_tables
+from tests.rows import deliver
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +39,18 @@ def sample_dir(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root: Path) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in BY_TABLE:
+        deliver(folder, table, [])
+    return str(folder)
