@@ -3,47 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.reports import ReportFolder
+from tallyhouse.jobs.loading import Validated, merge_into, store_validated
 from tallyhouse.operators.joins import broadcast_if_small, key_filter
 from tallyhouse.operators.league.audits import with_reject_reasons
 from tallyhouse.operators.league.matches import LEAGUE_SEASON, MATCH, match_results
 from tallyhouse.operators.league.standings import season_records
-from tallyhouse.operators.merging import newest_per_key, upsert
+from tallyhouse.operators.merging import newest_per_key
+from tallyhouse.sources import folders
 from tallyhouse.sources.schemas import MATCH_EVENTS
 from tallyhouse.sources.store import StoredTable
 from tallyhouse.workspace import materialize, persisted
 
+_FOLDERS = ["season", "competition"]
+
 
 def store_by_league(events: DataFrame, path: str) -> None:
     """Store the log with one folder per season and competition, in place of an earlier load."""
-    _league_folders(events.sparkSession, path).write(events.select(*MATCH_EVENTS.names))
+    rows = folders.gathered_if_scattered(events.select(*MATCH_EVENTS.names), _FOLDERS)
+    _league_folders(events.sparkSession, path).write(rows)
 
 
 def read_by_league(spark: SparkSession, path: str) -> DataFrame:
     """The log of ``store_by_league``. A filter on season or competition skips the other folders."""
-    events = _league_folders(spark, path).read()
-    # A folder name cannot tell an empty text from null, and these two columns are never null.
-    return events.fillna("", LEAGUE_SEASON).select(*MATCH_EVENTS.names)
+    return _league_folders(spark, path).read()
 
 
 def validate_events(
-    events: DataFrame, kinds: DataFrame, tag_names: DataFrame, output: ReportFolder
-) -> None:
-    """Sort events into a ``clean`` table and a ``quarantine`` that lists each one's ``reasons``."""
+    events: DataFrame, kinds: DataFrame, tag_names: DataFrame, path: str
+) -> Validated:
+    """Sort events into sound ones and those that break a rule, which list their ``reasons``."""
     checked = with_reject_reasons(events, kinds, tag_names)
-    is_sound = F.array_size("reasons") == 0
-    output.write(
-        {"clean": checked.where(is_sound).drop("reasons"), "quarantine": checked.where(~is_sound)}
-    )
+    stored = store_validated(checked, F.array_size("reasons") == 0, path)
+    return Validated(stored.accepted.drop("reasons"), stored.quarantined)
 
 
-def merge_feed(stored: DataFrame, feed: DataFrame, target: StoredTable) -> None:
-    """Write the stored log to ``target``, with every fed event as its newest message states it.
+def merge_feed(initial: DataFrame, feed: DataFrame, path: str) -> StoredTable:
+    """Merge the feed into the log at ``path``, which starts out as ``initial``.
 
-    ``stored`` may be read from ``target``: its current version stays whole until the next is.
+    Every fed event ends up as its newest message states it.
     """
-    with persisted(newest_per_key(feed.drop("sent_at"), ["event_id"], "message_id")) as newest:
-        target.write(upsert(stored, newest, ["event_id"], "message_id"))
+    table = StoredTable(feed.sparkSession, path, key=["event_id"])
+    merge_into(table, initial, feed.drop("sent_at"), "message_id")
+    return table
 
 
 def records_table(spark: SparkSession, path: str) -> StoredTable:
@@ -59,20 +60,24 @@ def store_records(events: DataFrame, records: StoredTable) -> None:
 def refresh_records(events: DataFrame, feed: DataFrame, records: StoredTable) -> DataFrame:
     """Recount the league seasons that the feed changes in ``events``, and return which they were.
 
-    A correction affects the league season that it states and the one that its event was in.
+    A correction affects the league season that it states and the one that its event was in. So
+    ``events`` is the log as it was before this feed was merged into it.
     """
     needed = ["event_id", *MATCH, "event_team", "tags"]
     messages = newest_per_key(feed, ["event_id"], "message_id")
-    with persisted(messages.select(*needed)) as newest:
-        fed_ids = broadcast_if_small(newest.select("event_id"))
-        replaced = events.join(fed_ids, "event_id", "left_semi").select(*needed)
-        touched = newest.unionByName(replaced).select(*LEAGUE_SEASON).distinct()
-        affected = materialize(touched, "affected-seasons")
-        untouched = key_filter(affected)(events).join(fed_ids, "event_id", "left_anti")
+    filed = events.select("event_id", *LEAGUE_SEASON)
+    with (
+        persisted(messages.select(*needed)) as newest,
+        persisted(key_filter(newest.select("event_id"))(filed)) as replaced,
+    ):
+        touched = newest.select(*LEAGUE_SEASON).union(replaced.select(*LEAGUE_SEASON))
+        affected = materialize(touched.distinct(), "affected-seasons")
+        outdated = broadcast_if_small(replaced.select("event_id"))
+        untouched = key_filter(affected)(events).join(outdated, "event_id", "left_anti")
         current = untouched.select(*needed).unionByName(newest)
         records.replace(season_records(match_results(current)), cleared=affected)
     return affected
 
 
 def _league_folders(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, partition_by=["season", "competition"], schema=MATCH_EVENTS)
+    return StoredTable(spark, path, partition_by=_FOLDERS, schema=MATCH_EVENTS)

@@ -39,8 +39,8 @@ def write_league_reports(
         ratios = passing.season_pass_ratios(within(passes, season))
         table = within(tables, competition=competition).drop(*matches.LEAGUE_SEASON)
         # The first report fills the cache, so that the others don't race to read the log.
-        output.write({"match_results": results})
-        output.write(
+        output.write("match_results", results)
+        output.write_all(
             {
                 "season_records": records.orderBy("season", "competition", "team"),
                 "league_table": table.orderBy("pos"),
@@ -60,5 +60,5 @@ def publish_tables(events: DataFrame, path: str, rules: EventRules = STANDARD_RU
     ratios = passing.season_pass_ratios(passes)
     rows = standings.with_pass_ratio(standings.league_tables(results), ratios)
     published = StoredTable(events.sparkSession, path, partition_by=["season"], file_format="csv")
-    published.write(rows)
-    return published.read().fillna("", ["season"]).select(*rows.columns)
+    published.write(rows.hint("rebalance", "season", "competition"))
+    return published.read()

@@ -21,9 +21,12 @@ class ReportFolder:
         table = StoredTable(self.spark, f"{self.path}/{name}", file_format=self._format)
         return self._tables.setdefault(name, table)
 
-    def write(self, reports: Mapping[str, DataFrame]) -> None:
+    def write(self, name: str, rows: DataFrame) -> None:
+        self.table(name).write(rows)
+
+    def write_all(self, reports: Mapping[str, DataFrame]) -> None:
         """Write the reports side by side, each to the folder of its name."""
-        run_side_by_side(self.spark, lambda name: self.table(name).write(reports[name]), reports)
+        run_side_by_side(self.spark, lambda report: self.write(*report), reports.items())
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -1,10 +1,10 @@
-"""Jobs on delivered sales files: load, validate, merge and report."""
+"""Jobs on delivered sales files: validate, merge and report."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.loading import Validated, merge_into, store_validated
 from tallyhouse.jobs.reports import ReportFolder
-from tallyhouse.operators.merging import newest_per_key, upsert
 from tallyhouse.operators.sales import REPORT_YEARS, Years, leader_by_year
 from tallyhouse.sources.deliveries import parse_lines
 from tallyhouse.sources.schemas import GAME_SALES
@@ -25,28 +25,27 @@ def write_sales_reports(
     its totals for each year.
     """
     with persisted(leader_by_year(sales, years, region)) as yearly:
-        leader = yearly.select("publisher", "missing_rows").distinct()
-        output.write({"leading_publisher": leader})
-        output.write({SALES_REPORT: yearly})
-
-
-def validate_deliveries(lines: DataFrame, output: ReportFolder) -> None:
-    """Sort archived lines into ``accepted`` typed records and a ``quarantine`` with reasons."""
-    parsed = parse_lines(lines)
-    faulty = parsed.where(F.isnotnull("fault")).withColumnRenamed("fault", "reason")
-    output.write(
-        {
-            "accepted": parsed.where(F.isnull("fault")).select(*GAME_SALES.names),
-            "quarantine": faulty.select("line_id", "file_name", "line_no", "reason", "line_text"),
-        }
+        output.write("leading_publisher", yearly.select("publisher", "missing_rows").distinct())
+        output.write(SALES_REPORT, yearly)
+
+
+def validate_deliveries(lines: DataFrame, path: str) -> Validated:
+    """Sort archived lines into typed records and faulty lines, which keep their text and reason."""
+    is_sound = F.isnull("reason")
+    parsed = parse_lines(lines).withColumnRenamed("fault", "reason")
+    text_if_faulty = F.when(~is_sound, F.col("line_text"))
+    stored = store_validated(parsed.withColumn("line_text", text_if_faulty), is_sound, path)
+    return Validated(
+        stored.accepted.select(*GAME_SALES.names),
+        stored.quarantined.select("line_id", "file_name", "line_no", "reason", "line_text"),
     )
 
 
-def merge_deliveries(stored: DataFrame, lines: DataFrame, target: StoredTable) -> None:
-    """Write the stored sales to ``target``, with each delivered release as last stated.
+def merge_deliveries(initial: DataFrame, lines: DataFrame, path: str) -> StoredTable:
+    """Merge archived lines into the sales table at ``path``, which starts out as ``initial``.
 
-    A release is a title on a platform. Lines that name no release, or whose cells may have
-    shifted because their count is wrong, are skipped. ``stored`` may be read from ``target``.
+    A release is a title on a platform, and its last line wins. Lines that name no release, or
+    whose cells may have shifted because their count is wrong, are skipped.
     """
     records = (
         parse_lines(lines)
@@ -54,5 +53,6 @@ def merge_deliveries(stored: DataFrame, lines: DataFrame, target: StoredTable) -
         .dropna(subset=_RELEASE)
         .select(*GAME_SALES.names, "line_id")
     )
-    with persisted(newest_per_key(records, _RELEASE, "line_id")) as newest:
-        target.write(upsert(stored, newest, _RELEASE, "line_id"))
+    table = StoredTable(lines.sparkSession, path, key=_RELEASE)
+    merge_into(table, initial, records, "line_id")
+    return table

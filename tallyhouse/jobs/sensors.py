@@ -21,7 +21,7 @@ def write_experiment_report(
 ) -> None:
     """Train and test the standard cases, and write their metrics as ``SENSOR_REPORT``."""
     metrics = run_cases(readings, zone=zone, complete_rows_only=complete_rows_only)
-    output.write({SENSOR_REPORT: metrics})
+    output.write(SENSOR_REPORT, metrics)
 
 
 def train_and_store(

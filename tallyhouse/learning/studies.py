@@ -25,7 +25,8 @@ def feature_importance(readings: DataFrame, cycles: Sequence[Cycle] = CYCLES) ->
 
         def rank_features(cycle: Cycle) -> list[dict]:
             forest = models.fit_forest(examples, MEASUREMENTS, cycle)
-            shares = forest.stages[-1].featureImportances.toArray().tolist() if forest else []
+            unused = [0.0] * len(MEASUREMENTS)
+            shares = forest.stages[-1].featureImportances.toArray().tolist() if forest else unused
             ranked = sorted(zip(MEASUREMENTS, shares), key=lambda entry: (-entry[1], entry[0]))
             return [
                 {"label_name": cycle.name, "feature": feature, "importance": share, "pos": pos}

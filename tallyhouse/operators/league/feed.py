@@ -36,23 +36,26 @@ def goal_signals(messages: DataFrame, rules: EventRules = STANDARD_RULES) -> Dat
     )
 
 
-def confirm_goals(signals: DataFrame, seconds: int = CONFIRMATION_SECONDS) -> DataFrame:
-    """Give each goal among distinct ``goal_signals`` the nearest keeper message of its match.
+def confirm_goals(
+    goals: DataFrame, keepers: DataFrame, seconds: int = CONFIRMATION_SECONDS
+) -> DataFrame:
+    """Give each goal the nearest keeper message of its match. Both are ``goal_signals``.
 
     That message must be at most ``seconds`` away, and the lowest id wins a tie. Goals are not
     compared with every keeper message. A match's distinct instants are cut into stretches of
-    ``seconds``; each stretch also sees the keepers of its two neighbours, and one ordered pass
-    over it finds the nearest keeper on either side.
+    ``seconds``; each stretch also sees the keepers of its two neighbours, and an ordered pass in
+    each direction finds the nearest keeper on that side.
     """
     reach = seconds * 1_000_000
-    sent = F.col("sent_micros")
-    instants = signals.groupBy("match_id", "sent_micros").agg(
-        F.bool_or("is_goal").alias("has_goal"),
-        F.min(F.when(~F.col("is_goal"), F.col("message_id"))).alias("keeper"),
-    )
-    shifts = F.when(F.isnull("keeper"), F.lit([0])).otherwise(F.lit([-reach, 0, reach]))
-    stretches = instants.withColumn("shift", F.explode(shifts)).withColumn(
-        "stretch", floor_to(sent, reach) + F.col("shift")
+    instant, sent = ["match_id", "sent_micros"], F.col("sent_micros")
+    stretch = floor_to(sent, reach)
+    with_neighbours = F.explode(F.array(stretch - reach, stretch, stretch + reach))
+    asking = goals.select(*instant, stretch.alias("stretch"), F.lit(True).alias("has_goal"))
+    offered = keepers.select(*instant, with_neighbours.alias("stretch"), "message_id")
+    instants = (
+        asking.unionByName(offered, allowMissingColumns=True)
+        .groupBy(*instant, "stretch")
+        .agg(F.bool_or("has_goal").alias("has_goal"), F.min("message_id").alias("keeper"))
     )
 
     def last_keeper(order: Column) -> Column:
@@ -63,12 +66,9 @@ def confirm_goals(signals: DataFrame, seconds: int = CONFIRMATION_SECONDS) -> Da
         return F.when(gap <= reach, F.struct(gap.alias("gap"), keeper["keeper"].alias("id")))
 
     nearest = F.least(last_keeper(sent.asc()), last_keeper(sent.desc()))["id"]
-    answers = stretches.withColumn("keeper_message_id", nearest).where(
-        F.col("has_goal") & (F.col("shift") == 0)
-    )
+    answers = instants.withColumn("keeper_message_id", nearest).where("has_goal")
     return (
-        signals.where("is_goal")
-        .join(answers, ["match_id", "sent_micros"])
+        goals.join(answers, instant)
         .select("message_id", "event_id", "match_id", "keeper_message_id")
         .withColumn("confirmed", F.isnotnull("keeper_message_id"))
     )

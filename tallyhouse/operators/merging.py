@@ -1,4 +1,9 @@
-"""Applying numbered changes to a stored table."""
+"""Applying numbered changes to a stored table.
+
+A merged table records where each row came from. Its sequence column holds the number of the
+row's change, and ``action`` is ``inserted``, ``updated`` or, if no change has touched it, ``kept``.
+Only a change with a higher number replaces a row, so repeated and outdated ones have no effect.
+"""
 
 from collections.abc import Sequence
 
@@ -10,38 +15,40 @@ from tallyhouse.operators.ranking import top_per_group
 
 
 def newest_per_key(changes: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
-    """One row per key: that with the highest value in the column ``sequence``."""
+    """One row per key: that with the highest value in the column ``sequence``, nulls last."""
     return top_per_group(changes, key, [F.desc(sequence)], 1, "_newness").drop("_newness")
 
 
-def upsert(stored: DataFrame, newest: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
-    """Let each change replace all stored rows of its key, or add it if there are none.
+def as_unchanged(stored: DataFrame, sequence: str) -> DataFrame:
+    """Rows that have never been merged, in the form of a merged table."""
+    return stored.withColumns({sequence: F.lit(None).cast("long"), "action": F.lit("kept")})
 
-    ``newest`` has one row per key, with the stored columns and ``sequence``. It is read several
-    times, so it should be cached or stored. The result records where each row came from:
-    ``sequence`` is the number of its change, and ``action`` is ``inserted``, ``updated`` or, for a
-    row that no change has touched, ``kept``. When that result is merged again, only a change
-    with a higher number replaces a row, so repeated and outdated changes have no effect.
 
-    While the changed keys are few enough to broadcast, the stored rows are not shuffled.
-    """
-    if sequence not in stored.columns:
-        stored = stored.withColumns({sequence: F.lit(None).cast("long"), "action": F.lit("kept")})
-    offers = broadcast_if_small(
-        newest.select(*(F.col(name).alias(f"_new_{name}") for name in [*key, sequence]))
-    )
-    same_key = [F.col(name) == F.col(f"_new_{name}") for name in key]
-    outdated = F.isnull(sequence) | (F.col(sequence) < F.col(f"_new_{sequence}"))
-    kept = stored.join(offers, [*same_key, outdated], "left_anti")
+def accepted_changes(
+    stored: DataFrame, newest: DataFrame, key: Sequence[str], sequence: str
+) -> DataFrame:
+    """The rows of ``newest``, one per key, that are news to a merged table, with their ``action``.
 
+    Only the key and the sequence of ``stored`` are read. ``newest`` should be cached.
+    """
     held = (
-        stored.join(offers, same_key, "left_semi")
+        stored.join(broadcast_if_small(newest.select(*key)), list(key), "left_semi")
         .groupBy(*key)
         .agg(F.max(sequence).alias("_held"), F.lit("updated").alias("action"))
     )
-    applied = (
+    return (
         newest.join(held, list(key), "left")
         .where(F.isnull("_held") | (F.col("_held") < F.col(sequence)))
         .fillna({"action": "inserted"})
+        .select(*stored.columns)
     )
-    return kept.unionByName(applied.select(*stored.columns))
+
+
+def with_changes(stored: DataFrame, accepted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each accepted change replace all stored rows of its key, or add it if there are none.
+
+    Only the keys of updates meet the stored rows, which are not shuffled while those keys are few
+    enough to broadcast. ``accepted`` should be cached.
+    """
+    replaced = broadcast_if_small(accepted.where(F.col("action") == "updated").select(*key))
+    return stored.join(replaced, list(key), "left_anti").unionByName(accepted).select(*stored.columns)

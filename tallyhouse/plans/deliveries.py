@@ -28,16 +28,14 @@ def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the delivered lines, and return those put in quarantine with the reason."""
-    output = ReportFolder(spark, new_folder(spark, "validated-sales"))
-    jobs.validate_deliveries(_lines(spark, data_dir), output)
-    return output.read("quarantine")
+    path = new_folder(spark, "validated-sales")
+    return jobs.validate_deliveries(_lines(spark, data_dir), path).quarantined
 
 
 def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored sales, and return each row with its ``action``."""
-    merged = StoredTable(spark, new_folder(spark, "merged-sales"))
-    jobs.merge_deliveries(read_table(spark, data_dir, "game_sales"), _lines(spark, data_dir), merged)
-    return merged.read().drop("line_id")
+    stored, path = read_table(spark, data_dir, "game_sales"), new_folder(spark, "merged-sales")
+    return jobs.merge_deliveries(stored, _lines(spark, data_dir), path).read().drop("line_id")
 
 
 def stored_and_delivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.football import STANDARD_RULES, has_tags
 from tallyhouse.jobs import event_log as jobs
-from tallyhouse.jobs.reports import ReportFolder
 from tallyhouse.operators.league import audits
 from tallyhouse.operators.league.matches import LEAGUE_SEASON, MATCH
-from tallyhouse.sources.store import StoredTable
 from tallyhouse.sources.tables import read_event_log, read_table, table_path
 from tallyhouse.workspace import new_folder
 
@@ -58,17 +56,16 @@ def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the log, and return one row for each quarantined event and rule that it breaks."""
-    output = ReportFolder(spark, new_folder(spark, "validated-events"))
+    path = new_folder(spark, "validated-events")
     kinds, tag_names = (read_table(spark, data_dir, name) for name in ("event_kinds", "tag_names"))
-    jobs.validate_events(_events(spark, data_dir), kinds, tag_names, output)
-    reason = F.explode("reasons").alias("reason")
-    return output.read("quarantine").select("event_id", "match_id", reason)
+    rejects = jobs.validate_events(_events(spark, data_dir), kinds, tag_names, path).quarantined
+    return rejects.select("event_id", "match_id", F.explode("reasons").alias("reason"))
 
 
 def event_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the log, and return each merged event with its message and action."""
-    merged = StoredTable(spark, new_folder(spark, "merged-events"))
-    jobs.merge_feed(_events(spark, data_dir), read_table(spark, data_dir, "event_feed"), merged)
+    feed, path = read_table(spark, data_dir, "event_feed"), new_folder(spark, "merged-events")
+    merged = jobs.merge_feed(_events(spark, data_dir), feed, path)
     return merged.read().select(
         "event_id",
         "match_id",

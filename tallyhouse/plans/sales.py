@@ -18,7 +18,7 @@ def publisher_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def publisher_totals_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """``publisher_totals`` written as a CSV report and read back from it."""
     output = ReportFolder(spark, new_folder(spark, "publisher-totals"), "csv")
-    output.write({"publisher_totals": publisher_totals(spark, data_dir)})
+    output.write("publisher_totals", publisher_totals(spark, data_dir))
     return output.read("publisher_totals")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tallyhouse.operators.joins import join_null_safe, key_filter
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe, key_filter
+from tallyhouse.sources.folders import folder_name, folder_text
 from tallyhouse.sources.versions import Version, VersionedFolder
 
 _WHOLE = "whole"
@@ -34,10 +35,13 @@ FILE_FORMATS = tuple(_FORMAT_OPTIONS)
 class StoredTable:
     """A table in a folder of its own. Readers see a write either completely or not at all.
 
-    ``key`` names the columns by which ``replace`` exchanges rows; several rows may share a key.
-    With a ``schema``, the table reads as empty before its first write; text files and partitioned
-    folders that another process wrote need one for their types. After ``compact_after``
-    replacements the table is rewritten, which bounds the folders that a reader has to combine.
+    Args:
+        key: The columns by which ``replace`` exchanges rows. Several rows may share a key.
+        partition_by: Text columns, never null, that get a folder for each value.
+        schema: Lets the table read as empty before its first write. Text files and partitioned
+            folders that another process wrote need it for their types.
+        compact_after: After this many replacements the table is rewritten, which bounds the
+            number of folders that a reader has to combine.
     """
 
     def __init__(
@@ -53,14 +57,14 @@ class StoredTable:
     ):
         if file_format not in FILE_FORMATS:
             raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
-        if key and partition_by:
-            raise ValueError("A table is either partitioned or replaceable by key, not both.")
+        if key and (partition_by or file_format != "parquet"):
+            raise ValueError("A table with a key is stored as Parquet, without partitions.")
+        self.key = list(key)
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._key = list(key)
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._compact_after = compact_after
 
     def version(self) -> int | None:
@@ -69,9 +73,8 @@ class StoredTable:
         return current[-1].number if current else None
 
     def has_version(self, number: int) -> bool:
-        """Whether the table has reached that version."""
-        newest = self.version()
-        return newest is not None and newest >= number
+        """Whether the table has reached that version. Versions count from 1."""
+        return number <= (self.version() or 0)
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table. After ``write`` that is one, readable by any tool."""
@@ -80,39 +83,34 @@ class StoredTable:
     def superseded_paths(self) -> list[str]:
         """The folders that the table no longer needs, for a retention job to clear."""
         current = self._folder.since_last(_WHOLE)
-        return [old.path for old in self._folder.older_than(current[0].number)] if current else []
+        earlier = self._folder.attempts_up_to(current[-1].number) if current else []
+        return [version.path for version in earlier if version not in current]
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole content of the table.
-
-        A caller that may repeat itself, such as a replayed micro-batch, passes its own rising
-        ``version`` number. A version that the table has already reached is not written again.
-        """
-        self._schema = rows.schema
-        if version is None or not self.has_version(version):
-            self._save(rows, self._number(version), _WHOLE)
+    def write(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._save(rows, (self.version() or 0) + 1, _WHOLE)
 
     def replace(
         self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
     ) -> None:
         """Exchange the stored rows of the keys in ``rows`` for these, and leave all others alone.
 
-        Keys in ``cleared`` lose their stored rows even if they get no new ones. Only the changes
-        are written. ``version`` works as in ``write``.
+        Only the changes are written. Keys in ``cleared`` lose their stored rows even if they get
+        no new ones. A caller that may repeat itself, such as a replayed micro-batch, passes its
+        own rising ``version``; one that the table has already reached is not written again.
         """
-        if not self._key:
+        if not self.key:
             raise ValueError("Rows can be replaced only in a table with a key.")
         current = self._folder.since_last(_WHOLE)
         if not current:
-            self.write(rows, version)
+            self._save(rows, version or 1, _WHOLE)
             return
-        self._schema = rows.schema
-        number = self._number(version)
+        number = version or current[-1].number + 1
         if number <= current[-1].number:
             return
         changes = rows.withColumn("_placeholder", F.lit(False))
         if cleared is not None:
-            placeholders = cleared.select(*self._key, F.lit(True).alias("_placeholder"))
+            placeholders = cleared.select(*self.key, F.lit(True).alias("_placeholder"))
             changes = changes.unionByName(placeholders, allowMissingColumns=True)
         self._save(changes.withColumn("_version", F.lit(number).cast("long")), number, _CHANGES)
         if len(current) > self._compact_after:
@@ -124,43 +122,52 @@ class StoredTable:
         With ``before``, the table as it was before that version was written.
         """
         current = self._folder.since_last(_WHOLE, before)
-        if not current and self._schema is None:
-            raise FileNotFoundError(f"No finished version under {self._folder.path}")
         if not current:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return self._empty()
         wanted = key_filter(keys) if keys is not None else (lambda rows: rows)
-        whole = wanted(self._load(current[:1], self._schema))
+        whole = wanted(self._load_whole(current[0]))
         if len(current) == 1:
             return whole
-        changes = wanted(self._load_changes(current[1:], whole))
-        last_change = changes.groupBy(*self._key).agg(F.max("_version").alias("_version"))
+        changes = wanted(self._load_changes(current[1:], whole.schema))
+        last_change = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        last_change = broadcast_if_small(last_change)
         changed = join_null_safe(changes, last_change, last_change.columns, "left_semi")
-        unchanged = join_null_safe(whole, last_change, self._key, "left_anti")
-        return unchanged.unionByName(changed.where(~F.col("_placeholder")).select(*whole.columns))
+        unchanged = join_null_safe(whole, last_change, self.key, "left_anti")
+        return unchanged.unionByName(_new_rows(changed))
 
     def written_in(self, number: int) -> DataFrame:
         """The rows that one version wrote, without those that it left alone."""
         # A compaction shares its number with the changes that caused it, and sorts after them.
         version = self._folder.numbered(number)[0]
         if version.kind == _WHOLE:
-            return self._load([version], self._schema)
-        return self._load_changes([version], self.read()).where(~F.col("_placeholder"))
-
-    def _number(self, version: int | None) -> int:
-        return version if version is not None else (self.version() or 0) + 1
+            return self._load_whole(version)
+        return _new_rows(self._load_changes([version], self._schema))
 
     def _save(self, rows: DataFrame, number: int, kind: str) -> None:
-        if self._partition_by:
-            # Gives a small folder one file, and spreads a very large one over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
         target = self._folder.begin(number, kind)
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        named = rows.withColumns({name: folder_name(name) for name in self._partition_by})
+        writer = named.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.partitionBy(*self._partition_by).save(target.path)
         self._folder.finish(target)
+        if kind == _WHOLE:
+            self._schema = rows.schema
+
+    def _load_whole(self, version: Version) -> DataFrame:
+        options = _FORMAT_OPTIONS[self._format]
+        rows = self._spark.read.load(version.path, self._format, self._schema, **options)
+        rows = rows.withColumns({name: folder_text(name) for name in self._partition_by})
+        return rows.select(*self._schema.names) if self._schema else rows
+
+    def _load_changes(self, versions: Sequence[Version], schema: StructType | None) -> DataFrame:
+        layout = StructType([*schema, *_CHANGE_FIELDS]) if schema else None
+        return self._spark.read.load([version.path for version in versions], "parquet", layout)
+
+    def _empty(self) -> DataFrame:
+        if self._schema is None:
+            raise FileNotFoundError(f"No finished version under {self._folder.path}")
+        # The limit tells the optimizer that there are no rows, so joins with them cost nothing.
+        return self._spark.createDataFrame([], self._schema).limit(0)
 
-    def _load_changes(self, versions: Sequence[Version], table: DataFrame) -> DataFrame:
-        return self._load(versions, StructType([*table.schema, *_CHANGE_FIELDS]))
 
-    def _load(self, versions: Sequence[Version], schema: StructType | str | None) -> DataFrame:
-        paths = [version.path for version in versions]
-        return self._spark.read.load(paths, self._format, schema, **_FORMAT_OPTIONS[self._format])
+def _new_rows(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_placeholder")).drop("_version", "_placeholder")

@@ -72,4 +72,5 @@ def read_sensor_series(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    """Match columns and nested fields by name. A missing column is an error, not a null."""
+    return rows.select(*schema.names).to(schema)

@@ -55,9 +55,9 @@ class VersionedFolder:
         if not self._is_finished(version):
             self._files.create(self._hadoop_path(version.path, _MARKER)).close()
 
-    def older_than(self, number: int) -> list[Version]:
-        """All versions below a number, abandoned attempts included."""
-        return sorted(version for version in self._attempts() if version.number < number)
+    def attempts_up_to(self, number: int) -> list[Version]:
+        """All versions up to and with a number, abandoned attempts included."""
+        return sorted(version for version in self._attempts() if version.number <= number)
 
     def _is_finished(self, version: Version) -> bool:
         return self._files.exists(self._hadoop_path(version.path, _MARKER))

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.football import STANDARD_RULES, EventRules
 from tallyhouse.operators.league import feed as reports
@@ -53,17 +54,26 @@ def goal_confirmations(
     """Keep, for every goal message, the keeper message that confirms it.
 
     A late keeper message can confirm a goal, or beat the one chosen so far. So the few messages
-    that matter are stored, and each batch pairs the goals of the matches that it touches anew.
+    that matter are stored by match and minute. A batch pairs anew only the goals within a minute
+    of its own messages, for which it reads the keepers within two.
     """
     spark = feed.sparkSession
-    arriving = reports.goal_signals(feed, rules)
-    signals = StoredTable(spark, f"{folder}/signals", key=["match_id", "message_id"])
+    minute = F.floor(F.col("sent_micros") / (reports.CONFIRMATION_SECONDS * 1_000_000))
+    arriving = reports.goal_signals(feed, rules).withColumn("minute", minute)
+    signals = StoredTable(spark, f"{folder}/signals", key=["match_id", "minute", "message_id"])
     goals = StoredTable(spark, f"{folder}/table", key=["message_id"], schema=_CONFIRMATION_SCHEMA)
 
     def apply(batch: DataFrame, version: int) -> None:
         with persisted(batch.distinct()) as new:
             signals.replace(new, version=version)
-            known = signals.read(keys=new.select("match_id").distinct())
-            goals.replace(reports.confirm_goals(known), version=version)
+            nearby = signals.read(keys=_minutes_around(new, 2))
+            in_doubt = nearby.join(_minutes_around(new, 1), ["match_id", "minute"], "left_semi")
+            paired = reports.confirm_goals(in_doubt.where("is_goal"), nearby.where("NOT is_goal"))
+            goals.replace(paired, version=version)
 
     return LiveTable(for_each_batch(arriving, apply, folder, every), goals.read)
+
+
+def _minutes_around(signals: DataFrame, reach: int) -> DataFrame:
+    minutes = F.explode(F.sequence(F.col("minute") - reach, F.col("minute") + reach))
+    return signals.select("match_id", minutes.alias("minute")).distinct()

@@ -1,11 +1,11 @@
 """Live match scores and league tables from a feed of new and corrected events.
 
 A correction can take a goal away or move an event to another match, which a streaming
-aggregation cannot undo. So a ledger remembers what each event counts for now. A batch subtracts
-the old entries of its events from the scores and adds the new ones; no match is counted again.
+aggregation cannot undo. So a ledger remembers what each fed event counts for now. A batch takes
+the old entries of its events off the scores and adds the new ones; no match is counted twice.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.football import STANDARD_RULES, EventRules
@@ -17,9 +17,6 @@ from tallyhouse.sources.store import StoredTable
 from tallyhouse.streaming.runner import LiveTable, for_each_batch
 from tallyhouse.workspace import persisted
 
-# The message id given to stored events, so that any message replaces them.
-_BEFORE_THE_FEED = -(2**63)
-
 _MATCH_AND_GOALS = """
     match_id long, competition string, season string, home_team string, away_team string,
     home_team_goals long, away_team_goals long
@@ -27,34 +24,40 @@ _MATCH_AND_GOALS = """
 
 
 class ScoreBook:
-    """The ledger of events and the scores that it adds up to, stored in one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str, rules: EventRules = STANDARD_RULES):
-        self._rules = rules
+    """The ledger of fed events and the scores of the matches they touch, stored in one folder.
+
+    ``history`` is the log from before the feed. It is never copied: an event is looked up in it
+    when a message corrects it, and a match is counted from it when a message first touches it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: DataFrame | None = None,
+        rules: EventRules = STANDARD_RULES,
+    ):
         entry = f"event_id long, message_id long, {_MATCH_AND_GOALS}"
         score = f"{_MATCH_AND_GOALS}, events long, in_feed boolean"
         self._ledger = StoredTable(spark, f"{folder}/ledger", key=["event_id"], schema=entry)
         self._scores = StoredTable(spark, f"{folder}/scores", key=["match_id"], schema=score)
-
-    def open_with(self, stored: DataFrame) -> None:
-        """Enter the stored log as version 0. A book that is already open is left alone."""
-        events = stored.withColumn("message_id", F.lit(_BEFORE_THE_FEED))
-        self._ledger.write(self._entries(events), version=0)
-        self._scores.write(_summed(_postings(self._ledger.read(), 1)), version=0)
+        self._rules = rules
+        self._history = None if history is None else _History(history, rules)
 
     def apply(self, messages: DataFrame, version: int) -> None:
         """Enter a batch of messages. Repeating a version, also a half-written one, is harmless."""
-        with persisted(self._entries(messages)) as fed:
-            known = self._ledger.read(keys=fed.select("event_id").distinct(), before=version)
-            with persisted(known) as old:
-                new = newest_per_key(old.unionByName(fed), ["event_id"], "message_id")
-                postings = _postings(new, 1).union(_postings(old, -1))
-                with persisted(_summed(postings.union(_postings(fed, 0, in_feed=True)))) as changes:
-                    self._ledger.replace(new, version=version)
-                    self._scores.replace(self._scores_after(changes, version), version=version)
+        with (
+            persisted(_entries(messages, self._rules)) as fed,
+            persisted(self._entries_before(fed.select("event_id").distinct(), version)) as old,
+        ):
+            self._ledger.replace(_newest(old.unionByName(fed)), version=version)
+            new = self._ledger.written_in(version)
+            postings = _postings(new, 1).union(_postings(old, -1)).union(_postings(fed, 0, True))
+            with persisted(_summed(postings)) as changes:
+                self._scores.replace(self._scores_after(changes, version), version=version)
 
     def results(self, fed_only: bool = False) -> DataFrame:
-        """The score of every match that has an event, or only of match ids seen in the feed."""
+        """The score of every touched match that has an event, or only of match ids in the feed."""
         scores = self._scores.read().where(F.col("events") > 0)
         return (scores.where("in_feed") if fed_only else scores).select(*MATCH, *GOALS)
 
@@ -62,27 +65,45 @@ class ScoreBook:
         """The league seasons with a score that the given version wrote."""
         return self._scores.written_in(version).select(*LEAGUE_SEASON).distinct()
 
-    def _entries(self, events: DataFrame) -> DataFrame:
-        goals = (F.col(name).cast("long") for name in GOALS)
-        return goal_tallies(events, self._rules).select("event_id", "message_id", *MATCH, *goals)
+    def _entries_before(self, event_ids: DataFrame, version: int) -> DataFrame:
+        entries = self._ledger.read(keys=event_ids, before=version)
+        if self._history is None:
+            return entries
+        return _newest(entries.unionByName(self._history.entries_with(event_ids)))
 
     def _scores_after(self, changes: DataFrame, version: int) -> DataFrame:
-        before = self._scores.read(keys=changes.select("match_id"), before=version)
+        match_ids = changes.select("match_id")
+        before = self._scores.read(keys=match_ids, before=version)
+        if self._history is not None:
+            first_touched = match_ids.join(before, "match_id", "left_anti")
+            before = before.unionByName(_postings(self._history.entries_with(first_touched), 1))
         # A match id has one row for each spelling of its sides, and they share the flag.
         id_in_feed = F.bool_or("in_feed").over(Window.partitionBy("match_id"))
         return _summed(before.unionByName(changes)).withColumn("in_feed", id_in_feed)
 
 
+class _History:
+    """Lookups by event id or match id in the stored log."""
+
+    def __init__(self, events: DataFrame, rules: EventRules):
+        self._entries = _entries(events.withColumn("message_id", F.lit(None).cast("long")), rules)
+        self._highest = events.agg(*(F.max(n).alias(n) for n in ("event_id", "match_id"))).first()
+
+    def entries_with(self, ids: DataFrame) -> DataFrame:
+        # Most fed ids are newer than the log. Without them, the scan can skip nearly all of it.
+        (name,) = ids.columns
+        return key_filter(ids.where(F.col(name) <= F.lit(self._highest[name])))(self._entries)
+
+
 def match_scores(
     feed: DataFrame,
-    stored: DataFrame,
+    history: DataFrame,
     folder: str,
     every: str | None = None,
     rules: EventRules = STANDARD_RULES,
 ) -> LiveTable:
-    """Keep the score of every match that the feed mentions, its stored events included."""
-    book = ScoreBook(feed.sparkSession, folder, rules)
-    book.open_with(stored)
+    """Keep the score of every match that the feed mentions, its events in ``history`` included."""
+    book = ScoreBook(feed.sparkSession, folder, history, rules)
     query = for_each_batch(feed, book.apply, folder, every)
     return LiveTable(query, lambda: book.results(fed_only=True))
 
@@ -96,7 +117,7 @@ def league_tables(
 ) -> LiveTable:
     """Keep the league tables of the fed events. A batch ranks only the leagues that it changes."""
     spark = feed.sparkSession
-    book = ScoreBook(spark, folder, rules)
+    book = ScoreBook(spark, folder, rules=rules)
     schema = standings.league_tables(book.results()).schema
     tables = StoredTable(spark, f"{folder}/table", key=LEAGUE_SEASON, schema=schema)
 
@@ -109,9 +130,18 @@ def league_tables(
     return LiveTable(for_each_batch(feed, apply, folder, every), tables.read)
 
 
+def _entries(events: DataFrame, rules: EventRules) -> DataFrame:
+    goals = (F.col(name).cast("long") for name in GOALS)
+    return goal_tallies(events, rules).select("event_id", "message_id", *MATCH, *goals)
+
+
+def _newest(entries: DataFrame) -> DataFrame:
+    return newest_per_key(entries, ["event_id"], "message_id")
+
+
 def _postings(entries: DataFrame, sign: int, in_feed: bool = False) -> DataFrame:
     """What adding (1), removing (-1) or merely mentioning (0) the entries does to their matches."""
-    goals: list[Column] = [(F.col(name) * sign).alias(name) for name in GOALS]
+    goals = ((F.col(name) * sign).alias(name) for name in GOALS)
     return entries.select(
         *MATCH, *goals, F.lit(sign).alias("events"), F.lit(in_feed).alias("in_feed")
     )

@@ -12,7 +12,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -80,4 +79,5 @@ def run_side_by_side(
 def summary_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A frame of a few computed figures, such as one row per model. Absent fields are null."""
     columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)
+    values = {name: [row.get(name) for row in rows] for name in columns.names}
+    return spark.createDataFrame(pa.table(values), columns)
