@@ -146,5 +146,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("input", help="folder in which files arrive")
     stream.add_argument("folder", help="folder for the stream's checkpoint and tables")
     stream.add_argument("--history", help="stored events or readings to start from")
-    stream.add_argument("--every", help='keep running, with a batch per interval such as "1 minute"')
+    stream.add_argument("--every", help='keep running, at an interval such as "1 minute"')
     return parser

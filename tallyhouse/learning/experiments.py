@@ -67,7 +67,7 @@ def run_cases(
         for case in cases
     ]
     prepared = with_split(with_labels(readings, zone), READING, seed=seed).drop("site_id")
-    with models.cached_examples(prepared) as examples:
+    with models.cached_examples(prepared, len(cases)) as examples:
         usable_rows = examples.agg(*map(F.count_if, usable)).first()
 
         def run(index: int) -> dict:

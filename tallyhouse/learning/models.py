@@ -4,6 +4,7 @@ A fitted model is a ``PipelineModel`` whose first stage packs the features in th
 no rows to learn from there is no model: the fitting functions return None, and None predicts null.
 """
 
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -27,10 +28,13 @@ DEPTH = 5
 Model = PipelineModel | None
 
 
-def cached_examples(rows: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Cache rows for the many passes of training, spread out if they would leave cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return persisted(rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows)
+def cached_examples(rows: DataFrame, models_at_once: int = 1) -> AbstractContextManager[DataFrame]:
+    """Cache rows for the many passes of training.
+
+    They are shuffled only if they have so few partitions that the models would leave cores idle.
+    """
+    tasks = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / models_at_once)
+    return persisted(rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows)
 
 
 def fit_forest(
@@ -115,8 +119,8 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Model:
     if examples.isEmpty():
         return None
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[assembler, estimator]).fit(examples)
+    packer = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[packer, estimator]).fit(examples)
 
 
 def _with_classes(examples: DataFrame, cycle: Cycle) -> DataFrame:

@@ -15,8 +15,10 @@ _PITCH_WIDTH = 68.0
 _GOAL_WIDTH = 7.32
 
 
-def rate_shots(events: DataFrame, rules: EventRules = STANDARD_RULES, seed: int = SEED) -> DataFrame:
-    """The shots taken on the pitch, with ``x``, ``y``, ``is_goal``, ``split`` and ``goal_probability``.
+def rate_shots(
+    events: DataFrame, rules: EventRules = STANDARD_RULES, seed: int = SEED
+) -> DataFrame:
+    """Shots from the pitch, with ``x``, ``y``, ``is_goal``, ``split`` and ``goal_probability``.
 
     The model is a logistic regression on the distance to the goal and the angle that it fills.
     It learns from shots counted per spot and outcome: the same fit as from single shots, but on
@@ -33,8 +35,9 @@ def rate_shots(events: DataFrame, rules: EventRules = STANDARD_RULES, seed: int
     geometry = _geometry()
     examples = counted.withColumn("features", array_to_vector(F.array(*geometry)))
     model = LogisticRegression(weightCol="count", family="binomial", regParam=1e-4).fit(examples)
-    odds = sum(weight * value for weight, value in zip(model.coefficients.toArray().tolist(), geometry))
-    return shots.withColumn("goal_probability", 1 / (1 + F.exp(-(odds + model.intercept))))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(weight * value for weight, value in zip(weights, geometry))
+    return shots.withColumn("goal_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def _geometry() -> list[Column]:

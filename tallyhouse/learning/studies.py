@@ -21,7 +21,7 @@ from tallyhouse.workspace import run_side_by_side, summary_table
 def feature_importance(readings: DataFrame, cycles: Sequence[Cycle] = CYCLES) -> DataFrame:
     """Each measurement's share of a forest's decrease in impurity, and its rank, per label."""
     spark = readings.sparkSession
-    with models.cached_examples(labelled(readings)) as examples:
+    with models.cached_examples(labelled(readings), len(cycles)) as examples:
 
         def rank_features(cycle: Cycle) -> list[dict]:
             forest = models.fit_forest(examples, MEASUREMENTS, cycle)
@@ -34,8 +34,8 @@ def feature_importance(readings: DataFrame, cycles: Sequence[Cycle] = CYCLES) ->
             ]
 
         rankings = run_side_by_side(spark, rank_features, cycles)
-    rows = [row for ranking in rankings for row in ranking]
-    return summary_table(spark, rows, "label_name string, feature string, importance double, pos int")
+    schema = "label_name string, feature string, importance double, pos int"
+    return summary_table(spark, [row for ranking in rankings for row in ranking], schema)
 
 
 def tune_forest(
@@ -58,7 +58,9 @@ def tune_forest(
         forest = models.fit_forest(training_part(rows), MEASUREMENTS, cycle, trees, depth, seed)
         return _accuracy(forest, held_out_part(rows), cycle)
 
-    with models.cached_examples(with_split(labelled(readings), READING, seed=seed)) as examples:
+    prepared = with_split(labelled(readings), READING, seed=seed)
+    # The deepest forests take most of the time, so it is they that have to fill the cores.
+    with models.cached_examples(prepared, len(tree_counts)) as examples:
         usable_rows = examples.count()
         for_choosing = with_split(training_part(examples), READING, seed=seed + 1)
         scores = run_side_by_side(spark, lambda each: accuracy_of(each, for_choosing), candidates)
@@ -88,7 +90,7 @@ def compare_split_units(readings: DataFrame, cycle: Cycle = MONTH, seed: int = S
     spark = readings.sparkSession
     day = date_of(F.col("unix_time"))
     units = {"row": READING, "day": [day]}
-    with models.cached_examples(labelled(readings)) as examples:
+    with models.cached_examples(labelled(readings), len(units)) as examples:
         usable_rows = examples.count()
 
         def try_unit(unit: str) -> dict:

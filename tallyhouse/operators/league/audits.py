@@ -41,9 +41,7 @@ def with_reject_reasons(
         "bad_position": _is_located("start_position") & ~off_pitch.eqNullSafe(True),
     }
     broken = [F.when(~check.eqNullSafe(True), reason) for reason, check in passed.items()]
-    # Joining and splitting drops the nulls without a lambda, which would end code generation.
-    reasons = F.array_remove(F.split(F.concat_ws(",", *broken), ","), "")
-    return checked.select(*events.columns, reasons.alias("reasons"))
+    return checked.select(*events.columns, F.array_compact(F.array(*broken)).alias("reasons"))
 
 
 def log_inventory(events: DataFrame) -> DataFrame:

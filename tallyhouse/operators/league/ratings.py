@@ -38,8 +38,9 @@ def strength_ratings(results: DataFrame, max_teams_per_task: int = MAX_TEAMS_PER
     oversized = sizes.where(F.col("teams") > max_teams_per_task)
     if oversized.isEmpty():
         return _solve_in_tasks(meetings)
-    ordinary = _solve_in_tasks(meetings.join(oversized, LEAGUE_SEASON, "left_anti"))
-    return ordinary.unionByName(_solve_by_joins(meetings.join(oversized, LEAGUE_SEASON, "left_semi")))
+    ordinary = meetings.join(oversized, LEAGUE_SEASON, "left_anti")
+    large = meetings.join(oversized, LEAGUE_SEASON, "left_semi")
+    return _solve_in_tasks(ordinary).unionByName(_solve_by_joins(large))
 
 
 def _solve_in_tasks(meetings: DataFrame) -> DataFrame:

@@ -49,10 +49,11 @@ def zone_threat(
         )
 
     arrives = rules.is_successful_pass() & on_pitch("end_position")
+    start_zone = _zone_number("start_position")
     end_zone = F.when(arrives, _zone_number("end_position")).otherwise(_NOWHERE)
     return (
         events.where((rules.is_pass() | rules.is_shot()) & on_pitch("start_position"))
-        .groupBy("competition", _zone_number("start_position").alias("start"), end_zone.alias("end"))
+        .groupBy("competition", start_zone.alias("start"), end_zone.alias("end"))
         .agg(
             F.count("*").alias("actions"),
             F.count_if(rules.is_shot() & rules.is_player_goal()).alias("goals"),

@@ -51,4 +51,5 @@ def with_changes(stored: DataFrame, accepted: DataFrame, key: Sequence[str]) ->
     enough to broadcast. ``accepted`` should be cached.
     """
     replaced = broadcast_if_small(accepted.where(F.col("action") == "updated").select(*key))
-    return stored.join(replaced, list(key), "left_anti").unionByName(accepted).select(*stored.columns)
+    kept = stored.join(replaced, list(key), "left_anti")
+    return kept.select(*stored.columns).unionByName(accepted)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import HOUR_SECONDS, MINUTE_SECONDS, UTC, date_of, floor_to
 from tallyhouse.functions.numeric import all_present, nan_to_null
 from tallyhouse.operators.readings import MEASUREMENTS, POWER, is_usable, with_labels
+from tallyhouse.workspace import summary_table
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -111,23 +112,29 @@ def daily_energy(readings: DataFrame, zone: str = UTC) -> DataFrame:
 def correlations(readings: DataFrame, measurements: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """Pearson's coefficient of each two measurements over the rows that have both, in one scan.
 
-    It is null where one of the two never changes.
+    It is null where one of the two never changes. A narrow aggregation by pair stays in generated
+    code, which one with a column for every statistic of every pair would be too wide for.
     """
-
-    def describe(first: str, second: str) -> Column:
-        a, b = (F.when(all_present([first, second]), F.col(name)) for name in (first, second))
-        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-        # F.corr itself fails on a constant column under ANSI rules.
-        coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-        return F.struct(
-            F.lit(first).alias("measurement_a"),
-            F.lit(second).alias("measurement_b"),
-            F.count(a).alias("readings"),
-            F.when(both_vary, coefficient).alias("correlation"),
-        )
-
-    pairs = [describe(*pair) for pair in combinations(sorted(measurements), 2)]
-    return readings.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    pairs = list(enumerate(combinations(sorted(measurements), 2)))
+    values = [
+        F.struct(F.lit(number).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
+        for number, (a, b) in pairs
+    ]
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    # F.corr itself fails on a constant column under ANSI rules.
+    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    measured = (
+        readings.select(F.inline(F.array(*values)))
+        .where(all_present(["a", "b"]))
+        .groupBy("pair")
+        .agg(F.count("*").alias("readings"), F.when(both_vary, coefficient).alias("correlation"))
+    )
+    names = summary_table(
+        readings.sparkSession,
+        [{"pair": number, "measurement_a": a, "measurement_b": b} for number, (a, b) in pairs],
+        "pair int, measurement_a string, measurement_b string",
+    )
+    return names.join(measured, "pair", "left").fillna({"readings": 0}).drop("pair")
 
 
 def _per_measurement(

@@ -22,6 +22,8 @@ SLICE_ROWS = 1_000_000
 
 # Only the largest groups are sliced. Any other holds less than a thousandth of the rows.
 _MAX_SLICED_GROUPS = 1_000
+# Beyond this number the slices get longer, so a frame of one row per slice can be broadcast.
+_MAX_SLICES = 100_000
 
 Order = Sequence[Column | str]
 Combine = Callable[[str], Column]
@@ -45,8 +47,8 @@ def with_next(
         *slice_keys, F.lead(carried).over(_ordered(keys, ["_slice"])).alias("_next_head")
     )
     following = F.coalesce(F.lead(carried).over(_ordered(slice_keys, order)), F.col("_next_head"))
-    mended = join_null_safe(sliced, next_heads, slice_keys, "left").withColumn("next", following)
-    return result.unionByName(mended.select(*result.columns))
+    mended = join_null_safe(sliced, F.broadcast(next_heads), slice_keys, "left")
+    return result.unionByName(mended.withColumn("next", following).select(*result.columns))
 
 
 def with_running_totals(
@@ -62,7 +64,8 @@ def with_running_totals(
     """
 
     def totals(within: Sequence[str]) -> dict[str, Column]:
-        return {name: F.sum(amount).over(_so_far(within, order)) for name, amount in amounts.items()}
+        so_far = _so_far(within, order)
+        return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
 
     ordinary, sliced = _split(rows, keys, order, slice_rows)
     result = ordinary.withColumns(totals(keys))
@@ -75,7 +78,7 @@ def with_running_totals(
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(*slice_keys, *(F.sum(n).over(earlier).alias(f"_before_{n}") for n in amounts))
     )
-    mended = join_null_safe(sliced, carried_in, slice_keys, "left").withColumns(
+    mended = join_null_safe(sliced, F.broadcast(carried_in), slice_keys, "left").withColumns(
         {n: total + F.ifnull(f"_before_{n}", F.lit(0)) for n, total in totals(slice_keys).items()}
     )
     return result.unionByName(mended.select(*result.columns))
@@ -106,6 +109,7 @@ def collapse_runs(
     marked = sliced.withColumns({"_opens": opens, "_at_seam": opens | closes})
     marks = {"_opens": F.max, "_at_seam": F.max}
     pieces = _merge_neighbours(marked, slice_keys, order, value, {**measures, **marks})
+    pieces = materialize(pieces, "run-pieces")
     # Two pieces per slice touch a seam, and only the one that opens it can continue another.
     mended = _merge_neighbours(
         pieces.where("_at_seam"), keys, order, value, measures, may_continue=F.col("_opens")
@@ -124,7 +128,7 @@ def _split(
     if not oversized:
         return rows, None
     is_oversized = group.isin(list(oversized))
-    slices = math.ceil(sum(oversized.values()) / slice_rows)
+    slices = min(math.ceil(sum(oversized.values()) / slice_rows), _MAX_SLICES)
     ranges = rows.where(is_oversized).repartitionByRange(slices, *keys, *order)
     # Range bounds come from a sample. Storing the slices makes every later read see the same ones.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
@@ -139,7 +143,9 @@ def _merge_neighbours(
     measures: Mapping[str, Combine],
     may_continue: Column | bool = True,
 ) -> DataFrame:
-    same_as_previous = F.lag(F.struct(value)).over(_ordered(keys, order)).eqNullSafe(F.struct(value))
+    # The struct tells a previous value that is null from no previous row at all.
+    boxed = F.struct(value)
+    same_as_previous = F.lag(boxed).over(_ordered(keys, order)).eqNullSafe(boxed)
     return (
         rows.withColumn("_starts", ~(same_as_previous & may_continue))
         .withColumn("_run", F.count_if("_starts").over(_so_far(keys, order)))

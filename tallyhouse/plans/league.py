@@ -101,12 +101,14 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of the English Premier League in 2017-2018."""
     events = within(_events(spark, data_dir), REPORT_SEASON, REPORT_COMPETITION)
-    return standings.league_tables(matches.match_results(events)).drop(*LEAGUE_SEASON).orderBy("pos")
+    table = standings.league_tables(matches.match_results(events))
+    return table.drop(*LEAGUE_SEASON).orderBy("pos")
 
 
 def league_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every team finished in its competition and season."""
-    return standings.league_tables(match_results(spark, data_dir)).select(*TEAM_SEASON, "pos", "pts")
+    tables = standings.league_tables(match_results(spark, data_dir))
+    return tables.select(*TEAM_SEASON, "pos", "pts")
 
 
 def champions_and_runners_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +131,8 @@ def records_with_pass_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two teams of each league with the most points per match in 2017-2018."""
     results, passes = matches.results_and_passes(within(_events(spark, data_dir), REPORT_SEASON))
-    best = standings.best_teams(standings.league_tables(results), passing.season_pass_ratios(passes))
-    return best.drop("season")
+    tables, ratios = standings.league_tables(results), passing.season_pass_ratios(passes)
+    return standings.best_teams(tables, ratios).drop("season")
 
 
 def league_tables_all(spark: SparkSession, data_dir: str) -> DataFrame:

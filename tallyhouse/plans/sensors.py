@@ -36,7 +36,8 @@ def calendar_labels_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_labels_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its date, month and hour on the building's own clock."""
     local_date = date_of(F.col("unix_time"), BUILDING_ZONE).alias("local_date")
-    return readings.with_labels(_series(spark, data_dir).select(*READING, local_date), BUILDING_ZONE)
+    dated = _series(spark, data_dir).select(*READING, local_date)
+    return readings.with_labels(dated, BUILDING_ZONE)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Lets a task write to a few folders at once instead of sorting its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,8 +30,9 @@ def build_session(
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on this machine, with shuffles and file splits sized for ``cores``."""
+    """Start a session on this machine, with memory, shuffles and splits sized for ``cores``."""
     sizing = {
+        "spark.driver.memory": f"{cores}g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
     }

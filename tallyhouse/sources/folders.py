@@ -21,7 +21,7 @@ def folder_name(name: str) -> Column:
 
 
 def folder_text(name: str) -> Column:
-    """The reverse of ``folder_name``. A path cannot tell null from an empty text, which it gives."""
+    """The reverse of ``folder_name``. Spark reads the folder of an empty text as null."""
     text = F.ifnull(name, F.lit(""))
     return F.when(text.contains("%"), F.url_decode(text)).otherwise(text)
 

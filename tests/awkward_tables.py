@@ -12,7 +12,7 @@ from tallyhouse.sources.schemas import GAME_SALES
 from tests.rows import GOAL, INFINITY, NAN, deliver, event, lines, message, reading, score
 
 _NAMES = ["Acme", "acme", " Acme", "Acme ", "Ärt & Co, Ltd.", "Unknown", "Ａ", "\U0001f3ae", None]
-_TEAMS = ["A", "a", "A ", "", "Öst, \"the\" 1st", "back\\slash", "two\nlines", "+7"]
+_TEAMS = ["A", "a", "A ", "", 'Öst, "the" 1st', "back\\slash", "two\nlines", "+7"]
 _LEAGUES = ["English Premier League"] * 3 + ["Nørd/Süd 50%", "a=b", "", "007"]
 _SEASONS = ["2017-2018"] * 3 + ["2019-2020", "2019-2020", "2018", ""]
 _TAGS = [*GOAL, "Accurate", "Own goal", "Not accurate", "goal", "", None]
@@ -82,13 +82,13 @@ def _event(pick, fixtures: list[dict], event_id: int) -> dict:
 
 def _sale(pick) -> dict:
     days = [date(year, *day) for year in (2005, 2006, 2015, 2016) for day in ((1, 1), (12, 31))]
-    figures = {name: pick([0.0, -0.0, 0.01, 0.1, 0.2, 1.005, None]) for name in GAME_SALES.names[5:]}
+    figures = [0.0, -0.0, 0.01, 0.1, 0.2, 1.005, None]
     return {
         "title": pick([*_NAMES, *"abcdefgh", ""]),
         "publisher": pick([*_NAMES, ""]),
         "release_date": pick([*days, None]),
         "platform": pick(["PC", "pc", "TV", None]),
-        **figures,
+        **{name: pick(figures) for name in GAME_SALES.names[5:]},
     }
 
 
@@ -96,7 +96,8 @@ def _line(pick) -> str:
     texts = [*_NAMES[:-1], "", '""', '"a|b"', '" Acme"', "#1", "back\\slash", "null"]
     days = ["2006-01-01", "2015-12-31", '"2010-06-01"'] * 3 + ["2016-01-01", ""]
     days += ["TBA", "2011-02-30", "2011", "2011-2-3", "2011-02-03 x", "0000-01-01"]
-    figures = ["0.1", "1.25", "-2", ".5", "1e2", '"3.5"', "", ""] * 6 + ["N/A", "1,25", "0.4m", "3D"]
+    figures = ["0.1", "1.25", "-2", ".5", "1e2", '"3.5"', "", ""] * 6
+    figures += ["N/A", "1,25", "0.4m", "3D"]
     cells = [pick(texts), pick(texts), pick(texts), pick(days), pick(["PC", "TV", ""])]
     cells += [pick(figures) for _ in range(9)]
     return pick(["|".join(cells[: pick([12] * 12 + [1, 4, 7, 11, 13, 14])])] * 30 + ["", "  "])
@@ -110,9 +111,10 @@ def _reading(pick) -> dict:
 
 def _score(pick) -> dict:
     chances = [pick([0.0, 0.3, 0.7, 0.99, 1.0, 1.5, -0.1, NAN, None]) for _ in range(24)]
+    odd_predictions = [-0.0, -0.5, -2.5, 2.5, 0.49999999999999994, 3e9, 1e30, NAN, INFINITY, None]
     return score(
         pick([*range(-1, 26), 2**31 - 1, -(2**31), None]),
-        pick([*range(24), -0.0, -0.5, -2.5, 2.5, 0.49999999999999994, 3e9, 1e30, NAN, INFINITY, None]),
+        pick([*range(24), *odd_predictions]),
         scored_at=pick([datetime(2024, 6, 1) + timedelta(hours=pick(range(-2, 50)))] * 9 + [None]),
         model_name=pick(["elm", "elm", "Elm", None]),
         label_name=pick(["month", "month", "hour", "hour", "hour ", None]),

@@ -28,8 +28,9 @@ def sale(publisher: str | None, released: str | None, **columns) -> dict:
 
 def lines(*texts: str, first_id: int = 1) -> list[dict]:
     """The archived lines of one delivered file: a header, then the texts."""
+    name = f"{first_id}.csv"
     return [
-        {"line_id": first_id + n, "file_name": f"{first_id}.csv", "line_no": n + 1, "line_text": text}
+        {"line_id": first_id + n, "file_name": name, "line_no": n + 1, "line_text": text}
         for n, text in enumerate(["Any|Header", *texts])
     ]
 
@@ -67,12 +68,13 @@ def message(message_id: int, stated: dict, second: float = 0) -> dict:
 
 
 def reading(unix_time: int | None, site_id: int = 1, **columns) -> dict:
-    return {"site_id": site_id, "unix_time": unix_time, **dict.fromkeys(MEASUREMENTS, 1.0), **columns}
+    values = dict.fromkeys(MEASUREMENTS, 1.0)
+    return {"site_id": site_id, "unix_time": unix_time, **values, **columns}
 
 
 def score(label: int | None, prediction: float | None, **columns) -> dict:
-    names = {"model_name": "m", "label_name": "month"}
-    return {"score_id": next(_ids), "true_label": label, "prediction": prediction, **names, **columns}
+    names = {"score_id": next(_ids), "model_name": "m", "label_name": "month"}
+    return {**names, "true_label": label, "prediction": prediction, **columns}
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
@@ -80,7 +82,7 @@ def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
 
 
 def deliver(folder: Path, table: str, rows: Iterable[dict]) -> str:
-    """Add the rows as one more Parquet file of a table in a data folder; return the table's path."""
+    """Add the rows as one more Parquet file of a table in a data folder, and return its path."""
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(table, rows), path / f"part-{next(_ids)}.parquet")

@@ -41,8 +41,9 @@ def test_the_sales_report_takes_years_and_a_region(run, tmp_path):
 
 def test_the_league_report_takes_a_league_and_a_season(run, spark, tmp_path):
     log = deliver(tmp_path, "match_events", [event("B", "Shot", GOAL, season="1999")])
-    run("league-report", log, "--competition", "L1", "--season", "1999", "--output", tmp_path / "out")
-    table = ReportFolder(spark, str(tmp_path / "out")).read("league_table")
+    output = str(tmp_path / "out")
+    run("league-report", log, "--competition", "L1", "--season", "1999", "--output", output)
+    table = ReportFolder(spark, output).read("league_table")
     assert bag(table, "pos", "team") == [(1, "B"), (2, "A")]
 
 

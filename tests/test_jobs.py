@@ -37,7 +37,8 @@ def test_the_sales_job_writes_the_leader_and_its_years(spark, output):
     rows = [sale("Acme", "2010-01-01", na_sales=1.0), sale("Acme", "2011-01-01")]
     sales.write_sales_reports(frame(spark, "game_sales", rows), output)
     assert listed(output.read("leading_publisher")) == [("Acme", 1)]
-    assert listed(output.read(sales.SALES_REPORT), "year", "na_total") == [(2010, 1.0), (2011, None)]
+    yearly = output.read(sales.SALES_REPORT)
+    assert listed(yearly, "year", "na_total") == [(2010, 1.0), (2011, None)]
 
 
 def test_changes_merged_in_any_order_give_the_same_values(spark, tmp_path):
@@ -94,7 +95,8 @@ def test_the_stored_log_is_an_exact_copy_also_after_a_second_load(spark, awkward
 
 
 def test_every_event_is_either_clean_or_quarantined_once(spark, awkward_dir, tmp_path):
-    tables = [read_table(spark, awkward_dir, t) for t in ("match_events", "event_kinds", "tag_names")]
+    names = ("match_events", "event_kinds", "tag_names")
+    tables = [read_table(spark, awkward_dir, name) for name in names]
     validated = event_log.validate_events(*tables, str(tmp_path))
     clean, quarantined = listed(validated.accepted), listed(validated.quarantined)
     assert clean and all(row[-1] for row in quarantined)
@@ -135,7 +137,7 @@ def test_tables_are_published_as_csv_with_a_header_per_season(spark, tmp_path):
     assert first.startswith("L1,1,A,1,1,0,0,1,0,+1,3,")
 
 
-def test_all_reports_can_be_resumed_after_a_stop_and_run_again(spark, small_dir, output, monkeypatch):
+def test_all_reports_can_be_resumed_and_run_again(spark, small_dir, output, monkeypatch):
     inputs = all_reports.Inputs(
         restored_deliveries(spark, small_dir),
         table_path(small_dir, "match_events"),

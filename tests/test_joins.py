@@ -15,7 +15,9 @@ def test_long_text_counts_against_the_broadcast_limit(spark):
 
 
 @pytest.mark.parametrize("limits", [{}, {"max_listed": 1}, {"max_listed": 1, "max_bytes": 1}])
-@pytest.mark.parametrize("wanted", [[], [(1, "a"), (3, None), (3, None)], [(None, None), (2, None)]])
+@pytest.mark.parametrize(
+    "wanted", [[], [(1, "a"), (3, None), (3, None)], [(None, None), (2, None)]]
+)
 def test_every_lookup_strategy_finds_the_same_rows(spark, limits, wanted):
     every_key = [(number, text) for number in (None, 1, 2, 3) for text in (None, "a")]
     rows = spark.createDataFrame(every_key * 2, "number long, text string")

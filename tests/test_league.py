@@ -21,7 +21,8 @@ def events(spark):
         event("B", "Pass", ["Own goal"]),
         event("A", "Pass", ["Accurate"]),
         event("B", "Pass", ["Accurate"]),
-        *(event("A", "Pass", t, **return_match) for t in (["Accurate"], ["Not accurate"], None, [])),
+        event("A", "Pass", ["Accurate"], **return_match),
+        *(event("A", "Pass", tags, **return_match) for tags in (["Not accurate"], None, [])),
         event("B", "Foul", **return_match),
         event("C", "Shot", ["Own goal", *GOAL], **elsewhere),
         event("C", "Pass", ["Accurate"], **elsewhere),
@@ -97,15 +98,12 @@ def test_a_pass_ratio_stays_in_its_own_season(spark):
 
 def test_the_records_of_a_league_season_balance(spark, sample_dir):
     results = matches.match_results(read_table(spark, sample_dir, "match_events"))
-    balanced = (
-        standings.season_records(results)
-        .groupBy(*matches.LEAGUE_SEASON)
-        .agg(
-            F.expr("sum(wins) = sum(losses) AND sum(goals_scored) = sum(goals_conceded)").alias("a"),
-            F.expr("every(games = wins + draws + losses AND points = 3 * wins + draws)").alias("b"),
-        )
+    balanced = F.expr(
+        """sum(wins) = sum(losses) AND sum(goals_scored) = sum(goals_conceded)
+        AND every(games = wins + draws + losses AND points = 3 * wins + draws)"""
     )
-    assert set(listed(balanced, "a", "b")) == {(True, True)}
+    leagues = standings.season_records(results).groupBy(*matches.LEAGUE_SEASON)
+    assert set(listed(leagues.agg(balanced.alias("balanced")), "balanced")) == {(True,)}
 
 
 def test_cutting_large_matches_into_slices_changes_no_spell(spark, awkward_dir):
@@ -121,7 +119,8 @@ def test_cutting_large_matches_into_slices_changes_no_running_score(spark, awkwa
 
 
 def test_a_long_list_of_allowed_tags_rejects_the_same_events(spark, awkward_dir):
-    tables = [read_table(spark, awkward_dir, t) for t in ("match_events", "event_kinds", "tag_names")]
+    names = ("match_events", "event_kinds", "tag_names")
+    tables = [read_table(spark, awkward_dir, name) for name in names]
     inlined, joined = audits.with_reject_reasons(*tables), audits.with_reject_reasons(*tables, 1)
     assert bag(joined, "event_id", "reasons") == bag(inlined, "event_id", "reasons")
 
@@ -140,4 +139,5 @@ def test_distinct_estimates_are_within_five_percent(spark, request, tables):
 
 
 def test_an_empty_log_still_has_an_overall_estimate(spark):
-    assert listed(audits.estimated_coverage(frame(spark, "match_events", []))) == [(None, None, 0, 0, 0)]
+    estimates = audits.estimated_coverage(frame(spark, "match_events", []))
+    assert listed(estimates) == [(None, None, 0, 0, 0)]

@@ -1,6 +1,5 @@
 """Ratings and centrality, checked against their equations worked out in plain Python."""
 
-import math
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -40,7 +39,7 @@ def links_by_loop(events) -> Counter:
             halves[row.match_id, row.event_period].append(row)
     links = Counter()
     for half in halves.values():
-        half.sort(key=lambda e: (math.inf if math.isnan(e.event_time) else e.event_time, e.event_id))
+        half.sort(key=lambda e: (np.nan_to_num(e.event_time, nan=1e300), e.event_id))
         for this, following in pairwise(half):
             pair = this.event_player_id, following.event_player_id
             arrived = this.event_type == "Pass" and "Accurate" in (this.tags or [])
@@ -71,8 +70,9 @@ def test_ratings(spark, request, tables):
 
 
 def test_leagues_too_large_for_a_task_are_solved_by_joins(spark):
-    large = [("A", "B", 2, 0), ("B", "C", 1, 0), ("B", "C", 1, 1), ("C", "D", 0, 3), ("E", "F", 1, 0)]
-    log = [e for game in large for e in match(*game)] + match("A", "B", 0, 1, competition="small")
+    chain = [("A", "B", 2, 0), ("B", "C", 1, 0), ("B", "C", 1, 1), ("C", "D", 0, 3)]
+    log = [event for game in chain for event in match(*game)] + match("E", "F", 1, 0)
+    log += match("A", "B", 0, 1, competition="small")
     results = matches.match_results(frame(spark, "match_events", log))
     rated = ratings.strength_ratings(results, max_teams_per_task=2)
     assert_ratings_solve_their_equations(rated, results)

@@ -11,7 +11,14 @@ from tallyhouse.functions.cyclic import HOUR, MONTH
 from tallyhouse.jobs import sensors as jobs
 from tallyhouse.learning import clusters, experiments, models, shots, studies
 from tallyhouse.learning.splits import is_drawn, with_split
-from tallyhouse.operators.readings import FEATURE_SETS, MEASUREMENTS, POWER, READING, WEATHER, labelled
+from tallyhouse.operators.readings import (
+    FEATURE_SETS,
+    MEASUREMENTS,
+    POWER,
+    READING,
+    WEATHER,
+    labelled,
+)
 from tallyhouse.plans import models as queries
 from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.sources.tables import read_table, table_path
@@ -44,7 +51,7 @@ def assert_twice_as_good_as_guessing(scored: pd.DataFrame, label: str) -> None:
     assert (test[label] == test["prediction"]).mean() >= 2 * guessing
 
 
-def test_the_split_holds_out_a_fifth_of_every_month_and_keeps_copies_together(spark, sample_dir, series):
+def test_a_fifth_of_every_month_is_held_out_and_copies_stay_together(spark, sample_dir, series):
     split = QUERIES["train_test_split"](spark, sample_dir).toPandas()
     assert len(split) == len(usable(series))
     assert split.groupby(list(READING))["split"].nunique().max() == 1
@@ -128,7 +135,8 @@ def test_held_out_rows_are_never_learnt(spark):
     """Only held-out rows show that a high temperature means hour 1, so a fair model misses them."""
     days = frame(spark, "sensor_minutes", [reading(n * 86_400 + n % 2 * 3_600) for n in range(600)])
     in_hour_one = F.col("unix_time") % 86_400 > 0
-    rows = days.where(in_hour_one == is_drawn(READING)).withColumn("temperature", in_hour_one.cast("double"))
+    telling = days.withColumn("temperature", in_hour_one.cast("double"))
+    rows = telling.where(in_hour_one == is_drawn(READING))
     result = experiments.run_cases(rows, [experiments.Case("forest", HOUR, "weather")])
     assert listed(result, "exact_pct", "true_prob_pct") == [(0.0, 0.0)]
 
@@ -143,8 +151,8 @@ def test_a_stored_model_predicts_what_the_trained_one_does(spark, awkward_dir, t
     assert models.features_of(models.load_model(spark, str(tmp_path))) == features
 
     verdicts = jobs.score_with_stored(readings, str(tmp_path), HOUR)
-    expected = models.predict(forest, readings)
-    assert_same_rows(listed(verdicts, *READING, "prediction"), listed(expected, *READING, "prediction"))
+    expected = listed(models.predict(forest, readings), *READING, "prediction")
+    assert_same_rows(listed(verdicts, *READING, "prediction"), expected)
     outcomes = verdicts.select("scored", F.isnull("prediction"), F.isnull("top_probability"))
     assert set(map(tuple, outcomes.collect())) == {(True, False, False), (False, True, True)}
 
@@ -180,9 +188,8 @@ def test_spoiling_the_test_rows_does_not_change_the_validation(spark, small_dir)
     readings = read_table(spark, small_dir, "sensor_minutes").repartition(4, "unix_time")
     sign = F.when(is_drawn(READING), -1).otherwise(1)
     spoilt = readings.withColumns({name: F.col(name) * sign for name in MEASUREMENTS})
-    before, after = (
-        studies.tune_forest(rows, tree_counts=[3], depths=[4]).first() for rows in (readings, spoilt)
-    )
+    before = studies.tune_forest(readings, tree_counts=[3], depths=[4]).first()
+    after = studies.tune_forest(spoilt, tree_counts=[3], depths=[4]).first()
     assert after.validation_accuracy == before.validation_accuracy
     assert after.test_accuracy < before.test_accuracy
 

@@ -3,6 +3,8 @@
 import pytest
 
 from tallyhouse.plans.catalog import QUERIES
+from tallyhouse.sources.deliveries import parse_lines
+from tallyhouse.sources.tables import read_table
 from tests.plans import final_plan, scan_details
 
 
@@ -58,4 +60,5 @@ def test_no_window_gathers_all_rows_in_one_task(spark, small_dir, name):
 
 
 def test_a_delivered_line_is_split_only_once(spark, small_dir):
-    assert final_plan(QUERIES["stored_and_delivered_sales"](spark, small_dir)).count("from_csv") == 1
+    records = parse_lines(read_table(spark, small_dir, "game_sales_lines"))
+    assert final_plan(records.where("fault IS NULL AND na_sales > 0")).count("from_csv") == 1

@@ -68,7 +68,8 @@ def test_unnamed_publishers_are_part_of_the_market_but_cannot_lead_it(releases):
 
 
 def test_equal_totals_share_a_rank_and_the_prior_year_must_be_adjacent(spark):
-    figures = [("A", 2010, 2.0), ("B", 2010, 2.0), ("C", 2010, 1.0), ("A", 2011, 4.0), ("B", 2012, 0.0)]
+    figures = [("A", 2010, 2.0), ("B", 2010, 2.0), ("C", 2010, 1.0)]
+    figures += [("A", 2011, 4.0), ("B", 2012, 0.0)]
     rows = frame(spark, "game_sales", [sale(p, f"{y}-06-01", total_sales=t) for p, y, t in figures])
     assert bag(sales.market_shares(rows)) == [
         ("A", 2010, 2.0, 1, 40.0, None),

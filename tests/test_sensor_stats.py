@@ -30,7 +30,10 @@ def test_gaps_are_found_within_and_across_hours(spark):
 
 def test_a_repeated_minute_is_billed_once(spark):
     usage = {"power_maintenance": 0.0, "power_solar_panels": 60_000.0, "electricity_price": 500.0}
-    rows = [reading(0, power_tenants=120_000.0, **usage), reading(30, power_tenants=240_000.0, **usage)]
+    rows = [
+        reading(0, power_tenants=120_000.0, **usage),
+        reading(30, power_tenants=240_000.0, **usage),
+    ]
     days = sensor_stats.daily_energy(frame(spark, "sensor_minutes", rows))
     assert listed(days, "minutes", "used_kwh", "solar_kwh", "net_cost") == [(1, 3.0, 1.0, 1.0)]
 
@@ -56,7 +59,8 @@ def test_quantile_estimates_are_values_within_one_percent_of_the_rank(spark, req
     data_dir = request.getfixturevalue(tables)
     series = series_of(data_dir)
     series["month"] = pd.to_datetime(series["unix_time"], unit="s").dt.month
-    groups = series.melt("month", list(MEASUREMENTS)).dropna().groupby(["month", "variable"])["value"]
+    present = series.melt("month", list(MEASUREMENTS)).dropna()
+    groups = present.groupby(["month", "variable"])["value"]
     estimates = approx_sensor_quantiles(spark, data_dir).collect()
     assert len(estimates) == groups.ngroups
     for row in estimates:
@@ -89,7 +93,8 @@ def test_a_site_gets_a_fit_only_if_it_is_unique(spark):
         5: [(t, h, NAN) for t, h, _ in points],
     }
     rows = [
-        reading(None, site, **dict(zip(WEATHER, (t, h, w))), power_maintenance=7 + 2 * t - h + 3 * w)
+        reading(None, site, temperature=t, humidity=h, wind_speed=w)
+        | {"power_maintenance": 7 + 2 * t - h + 3 * w}
         for site, values in weather.items()
         for t, h, w in values
     ]

@@ -24,7 +24,8 @@ def test_cells_bind_by_position_and_a_bad_one_costs_only_itself(spark, tmp_path)
 
 def test_another_separator_can_be_chosen(spark, tmp_path):
     (tmp_path / "delivery.csv").write_text("title;publisher\na|b;c\n")
-    assert listed(read_sales_files(spark, str(tmp_path), ";"), "title", "publisher") == [("a|b", "c")]
+    records = read_sales_files(spark, str(tmp_path), ";")
+    assert listed(records, "title", "publisher") == [("a|b", "c")]
 
 
 @pytest.mark.parametrize(

@@ -65,7 +65,7 @@ def test_late_and_replayed_rows_count_exactly_once(awkward_dir, in_instalments,
 
 def test_scores_follow_corrections_in_any_order(spark, awkward_dir, in_instalments):
     stored = read_table(spark, awkward_dir, "match_events")
-    live = in_instalments("event_feed", lambda rows, folder: scores.match_scores(rows, stored, folder))
+    live = in_instalments("event_feed", lambda rows, job: scores.match_scores(rows, stored, job))
     assert_matches_sql(live, streams_sql.STREAM_MATCH_SCORES, awkward_dir)
 
 
@@ -116,7 +116,7 @@ def test_each_sales_file_counts_once_however_old_it_is(spark, tmp_path):
     assert listed(totals) == [(None, 3, 1, 3.5)]
 
 
-def test_restarts_score_with_the_model_of_the_first_start(spark, awkward_dir, tmp_path, in_instalments):
+def test_restarts_keep_the_model_of_the_first_start(spark, awkward_dir, tmp_path, in_instalments):
     readings = read_table(spark, awkward_dir, "sensor_minutes")
     histories = iter([readings, readings.limit(0), readings.limit(0)])
     live = in_instalments(
