@@ -2,26 +2,56 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.functions.calendar import UTC
+from tallyhouse.functions.cyclic import CYCLES
+from tallyhouse.jobs import event_log
 from tallyhouse.jobs.all_reports import Inputs, run_all
-from tallyhouse.jobs.league import LEAGUE_REPORT, write_league_reports
+from tallyhouse.jobs.league import LEAGUE_REPORT, publish_tables, write_league_reports
 from tallyhouse.jobs.reports import ReportFolder
-from tallyhouse.jobs.sales import SALES_REPORT, write_sales_reports
-from tallyhouse.jobs.sensors import SENSOR_REPORT, write_experiment_report
+from tallyhouse.jobs.sales import (
+    SALES_REPORT,
+    merge_deliveries,
+    validate_deliveries,
+    write_sales_reports,
+)
+from tallyhouse.jobs.sensors import (
+    SENSOR_REPORT,
+    train_and_store,
+    write_experiment_report,
+    write_predictions,
+)
 from tallyhouse.operators.league.matches import REPORT_COMPETITION, REPORT_SEASON
+from tallyhouse.operators.readings import FEATURE_SETS
 from tallyhouse.operators.sales import REGIONS, REPORT_YEARS
 from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.session import build_session, local_session
 from tallyhouse.sources import schemas
+from tallyhouse.sources.archive import numbered_lines
 from tallyhouse.sources.deliveries import SEPARATOR, read_sales_files, stream_sales_files
-from tallyhouse.sources.store import FILE_FORMATS
-from tallyhouse.sources.tables import read_event_log, read_sensor_series, stream_files
+from tallyhouse.sources.store import FILE_FORMATS, StoredTable
+from tallyhouse.sources.tables import read_event_log, read_sensor_series, read_table, stream_files
 from tallyhouse.streaming import feed, rollups, scores, scoring
 
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+_LABELS = {cycle.name: cycle for cycle in CYCLES}
+
+# For each job that maintains a table: its function, and the input tables that it takes.
+_TABLE_JOBS = {
+    "validate-sales": (validate_deliveries, ["game_sales_lines"]),
+    "merge-sales": (merge_deliveries, ["game_sales", "game_sales_lines"]),
+    "load-events": (event_log.store_by_league, ["match_events"]),
+    "validate-events": (event_log.validate_events, ["match_events", "event_kinds", "tag_names"]),
+    "merge-feed": (event_log.merge_feed, ["match_events", "event_feed"]),
+    "store-records": (event_log.store_records, ["match_events"]),
+    "refresh-records": (event_log.refresh_records, ["match_events", "event_feed"]),
+    "publish-tables": (publish_tables, ["match_events"]),
+}
+
 # For each stream: how to start it, the schema of its Parquet input (None for delimited sales
 # files), and how to read the stored rows that it starts from, if it needs any.
 _STREAMS = {
@@ -53,7 +83,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
     result = QUERIES[args.name](spark, args.data)
     if args.output:
-        ReportFolder(spark, args.output, args.format).write({args.name: result})
+        ReportFolder(spark, args.output, args.format).write(args.name, result)
     else:
         result.show(args.rows, truncate=False)
 
@@ -87,6 +117,29 @@ def _all_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     run_all(inputs, ReportFolder(spark, args.output, args.format), args.resume).show(truncate=False)
 
 
+def _archive_sales(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Number the lines of delivered sales files, for validating and merging them."""
+    numbered_lines(spark, args.input, args.after_id).write.parquet(args.target)
+
+
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load, validate, merge or refresh a stored table from a data folder."""
+    job, tables = _TABLE_JOBS[args.name]
+    job(*(read_table(spark, args.data, table) for table in tables), args.target)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a forest on a sensor series and store it."""
+    readings, features = read_sensor_series(spark, args.input), FEATURE_SETS[args.features]
+    train_and_store(readings, features, _LABELS[args.label], args.model, args.zone)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a sensor series with a stored forest."""
+    readings = read_sensor_series(spark, args.input)
+    write_predictions(readings, args.model, StoredTable(spark, args.target), args.zone)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream over a folder of arriving files."""
     start, schema, read_history = _STREAMS[args.name]
@@ -104,12 +157,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Command) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    def writing(name: str, run, required: bool = True) -> argparse.ArgumentParser:
+    def writing(name: str, run: Command, required: bool = True) -> argparse.ArgumentParser:
         added = command(name, run)
         added.add_argument("--output", required=required, help="folder to write the results to")
         added.add_argument("--format", choices=FILE_FORMATS, default="parquet")
@@ -141,6 +194,25 @@ def _parser() -> argparse.ArgumentParser:
         everything.add_argument(f"--{source}", required=True)
     everything.add_argument("--resume", action="store_true", help="skip jobs done before a stop")
 
+    archive = command("archive-sales", _archive_sales)
+    archive.add_argument("input", help="sales file, or folder of them")
+    archive.add_argument("target", help="new Parquet folder for the lines")
+    archive.add_argument("--after-id", type=int, default=0, help="highest line id used so far")
+
+    maintain = command("maintain", _maintain)
+    maintain.add_argument("name", choices=_TABLE_JOBS)
+    maintain.add_argument("data", help="folder with one <table>.parquet per input table")
+    maintain.add_argument("target", help="folder of the stored table")
+
+    train, score = command("train", _train), command("score", _score)
+    for using_a_model in (train, score):
+        using_a_model.add_argument("input", help="Parquet sensor series")
+        using_a_model.add_argument("model", help="folder of the stored model")
+        using_a_model.add_argument("--zone", default=UTC, help="time zone of the labels")
+    train.add_argument("--label", choices=_LABELS, required=True)
+    train.add_argument("--features", choices=FEATURE_SETS, default="all")
+    score.add_argument("target", help="folder of the stored predictions")
+
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("input", help="folder in which files arrive")

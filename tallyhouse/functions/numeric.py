@@ -16,6 +16,11 @@ def nan_to_null(name: str) -> Column:
     return F.nanvl(name, F.lit(None).cast("double"))
 
 
+def none_null(*names: str) -> Column:
+    """True if all of the columns have a value. Unlike ``dropna``, this reaches the scan."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def all_present(names: Iterable[str]) -> Column:
     """True if none of the floating-point columns is null or NaN; never null itself."""
     return reduce(and_, (F.col(name).isNotNull() & ~F.isnan(name) for name in names))

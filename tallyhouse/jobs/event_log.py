@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.loading import Validated, merge_into, store_validated
-from tallyhouse.operators.joins import broadcast_if_small, key_filter
+from tallyhouse.operators import merging
+from tallyhouse.operators.joins import key_filter
 from tallyhouse.operators.league.audits import with_reject_reasons
 from tallyhouse.operators.league.matches import LEAGUE_SEASON, MATCH, match_results
 from tallyhouse.operators.league.standings import season_records
-from tallyhouse.operators.merging import newest_per_key
 from tallyhouse.sources import folders
 from tallyhouse.sources.schemas import MATCH_EVENTS
 from tallyhouse.sources.store import StoredTable
 from tallyhouse.workspace import materialize, persisted
 
+_EVENT = ["event_id"]
 _FOLDERS = ["season", "competition"]
 
 
@@ -42,7 +43,7 @@ def merge_feed(initial: DataFrame, feed: DataFrame, path: str) -> StoredTable:
 
     Every fed event ends up as its newest message states it.
     """
-    table = StoredTable(feed.sparkSession, path, key=["event_id"])
+    table = StoredTable(feed.sparkSession, path, key=_EVENT)
     merge_into(table, initial, feed.drop("sent_at"), "message_id")
     return table
 
@@ -52,30 +53,33 @@ def records_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, key=LEAGUE_SEASON)
 
 
-def store_records(events: DataFrame, records: StoredTable) -> None:
-    """Count the season records of the whole log."""
-    records.write(season_records(match_results(events)))
+def store_records(events: DataFrame, path: str) -> None:
+    """Count the season records of the whole log into the ``records_table`` at ``path``."""
+    records_table(events.sparkSession, path).write(season_records(match_results(events)))
 
 
-def refresh_records(events: DataFrame, feed: DataFrame, records: StoredTable) -> DataFrame:
+def refresh_records(events: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     """Recount the league seasons that the feed changes in ``events``, and return which they were.
 
     A correction affects the league season that it states and the one that its event was in. So
     ``events`` is the log as it was before this feed was merged into it.
     """
-    needed = ["event_id", *MATCH, "event_team", "tags"]
-    messages = newest_per_key(feed, ["event_id"], "message_id")
-    filed = events.select("event_id", *LEAGUE_SEASON)
+    records = records_table(events.sparkSession, path)
+    if records.version() is None:
+        raise FileNotFoundError(f"No season records to refresh under {path}")
+    filing = ["event_id", "message_id", *LEAGUE_SEASON]
+    counted = ["event_id", "message_id", *MATCH, "event_team", "tags"]
+    log = merging.as_merged(events, "message_id")
     with (
-        persisted(messages.select(*needed)) as newest,
-        persisted(key_filter(newest.select("event_id"))(filed)) as replaced,
+        persisted(merging.newest_per_key(feed.select(*counted), _EVENT, "message_id")) as newest,
+        persisted(key_filter(newest.select(*_EVENT))(log.select(*filing))) as filed,
+        persisted(merging.accepted_changes(filed, newest, _EVENT, "message_id")) as accepted,
     ):
-        touched = newest.select(*LEAGUE_SEASON).union(replaced.select(*LEAGUE_SEASON))
+        touched = accepted.select(*LEAGUE_SEASON).union(filed.select(*LEAGUE_SEASON))
         affected = materialize(touched.distinct(), "affected-seasons")
-        outdated = broadcast_if_small(replaced.select("event_id"))
-        untouched = key_filter(affected)(events).join(outdated, "event_id", "left_anti")
-        current = untouched.select(*needed).unionByName(newest)
-        records.replace(season_records(match_results(current)), cleared=affected)
+        before = key_filter(affected)(log.select(*counted, "action"))
+        after = merging.with_changes(before, accepted, _EVENT)
+        records.replace(season_records(match_results(after)), cleared=affected)
     return affected
 
 

@@ -39,6 +39,6 @@ def merge_into(table: StoredTable, initial: DataFrame, changes: DataFrame, seque
             stored = table.read(keys=newest.select(*key))
             table.replace(merging.accepted_changes(stored, newest, key, sequence))
             return
-        stored = merging.as_unchanged(initial, sequence)
+        stored = merging.as_merged(initial, sequence)
         with persisted(merging.accepted_changes(stored, newest, key, sequence)) as accepted:
             table.write(merging.with_changes(stored, accepted, key))

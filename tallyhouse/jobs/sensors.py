@@ -36,21 +36,20 @@ def train_and_store(
     models.save_model(readings.sparkSession, forest, model_path)
 
 
-def score_with_stored(
-    readings: DataFrame, model_path: str, cycle: Cycle, zone: str = UTC
-) -> DataFrame:
+def score_with_stored(readings: DataFrame, model_path: str, zone: str = UTC) -> DataFrame:
     """Every reading with its true label and the stored model's verdict. Also works on a stream.
 
     A reading that lacks one of the model's features is kept, with ``scored`` false.
     """
     model = models.load_model(readings.sparkSession, model_path)
+    cycle = models.cycle_of(model)
     scored = all_present(models.features_of(model)).alias("scored")
     verdicts = models.classify(model, with_labels(readings, zone), cycle)
     return verdicts.select(*READING, cycle.name, scored, "prediction", "top_probability")
 
 
 def write_predictions(
-    readings: DataFrame, model_path: str, cycle: Cycle, target: StoredTable, zone: str = UTC
+    readings: DataFrame, model_path: str, target: StoredTable, zone: str = UTC
 ) -> None:
     """Store the result of ``score_with_stored``. Nothing is trained."""
-    target.write(score_with_stored(readings, model_path, cycle, zone))
+    target.write(score_with_stored(readings, model_path, zone))

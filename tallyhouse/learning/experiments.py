@@ -22,7 +22,7 @@ from tallyhouse.operators.readings import (
     is_usable,
     with_labels,
 )
-from tallyhouse.workspace import persisted, run_side_by_side, summary_table
+from tallyhouse.workspace import persisted, summary_table
 
 _RESULT_SCHEMA = """
     case_id int, model string, label_name string, feature_set string, usable_rows long,
@@ -82,7 +82,7 @@ def run_cases(
                 **_TRIALS[case.model](rows, feature_sets[case.feature_set], case.label, seed),
             }
 
-        results = run_side_by_side(readings.sparkSession, run, range(len(cases)))
+        results = models.train_each(examples, run, range(len(cases)))
     return summary_table(readings.sparkSession, results, _RESULT_SCHEMA)
 
 

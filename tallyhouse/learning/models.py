@@ -5,7 +5,7 @@ no rows to learn from there is no model: the fitting functions return None, and
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -16,11 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cyclic import Cycle, probability_at
+from tallyhouse.functions.cyclic import CYCLES, Cycle, probability_at
 from tallyhouse.functions.numeric import all_present
 from tallyhouse.learning.splits import SEED
 from tallyhouse.sources.versions import VersionedFolder
-from tallyhouse.workspace import persisted
+from tallyhouse.workspace import Item, Result, persisted, run_side_by_side
 
 TREES = 20
 DEPTH = 5
@@ -37,6 +37,19 @@ def cached_examples(rows: DataFrame, models_at_once: int = 1) -> AbstractContext
     return persisted(rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows)
 
 
+def train_each(
+    examples: DataFrame, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run one training on ``examples`` per item, as many at once as it takes to keep cores busy.
+
+    Each training caches a copy of the examples of its own, so on large inputs they take turns.
+    """
+    spark = examples.sparkSession
+    partitions = max(examples.rdd.getNumPartitions(), 1)
+    at_once = math.ceil(4 * spark.sparkContext.defaultParallelism / partitions)
+    return run_side_by_side(spark, work, items, at_once)
+
+
 def fit_forest(
     examples: DataFrame,
     features: Sequence[str],
@@ -68,6 +81,11 @@ def features_of(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
+def cycle_of(model: PipelineModel) -> Cycle:
+    """The label that the model predicts."""
+    return next(cycle for cycle in CYCLES if cycle.name == model.stages[-1].getLabelCol())
+
+
 def predict(model: Model, rows: DataFrame) -> DataFrame:
     """Add ``prediction``, which is null where a feature is missing. Also works on a stream."""
     if model is None:

@@ -4,7 +4,7 @@ All of them use the complete readings and all seven measurements.
 """
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,11 @@ from tallyhouse.learning import models
 from tallyhouse.learning.splits import SEED, held_out_part, training_part, with_split
 from tallyhouse.operators.metrics import ScoreColumns, hit_rates
 from tallyhouse.operators.readings import MEASUREMENTS, READING, labelled
-from tallyhouse.workspace import run_side_by_side, summary_table
+from tallyhouse.workspace import summary_table
 
 
 def feature_importance(readings: DataFrame, cycles: Sequence[Cycle] = CYCLES) -> DataFrame:
     """Each measurement's share of a forest's decrease in impurity, and its rank, per label."""
-    spark = readings.sparkSession
     with models.cached_examples(labelled(readings), len(cycles)) as examples:
 
         def rank_features(cycle: Cycle) -> list[dict]:
@@ -33,9 +32,9 @@ def feature_importance(readings: DataFrame, cycles: Sequence[Cycle] = CYCLES) ->
                 for pos, (feature, share) in enumerate(ranked, start=1)
             ]
 
-        rankings = run_side_by_side(spark, rank_features, cycles)
+        rankings = models.train_each(examples, rank_features, cycles)
     schema = "label_name string, feature string, importance double, pos int"
-    return summary_table(spark, [row for ranking in rankings for row in ranking], schema)
+    return summary_table(readings.sparkSession, list(chain(*rankings)), schema)
 
 
 def tune_forest(
@@ -50,7 +49,6 @@ def tune_forest(
     The validation rows are a fifth of the rows outside the test part, so test rows play no part
     in the choice. A tie goes to the shallower forest, then to the smaller one.
     """
-    spark = readings.sparkSession
     candidates = sorted(product(depths, tree_counts))
 
     def accuracy_of(candidate: tuple[int, int], rows: DataFrame) -> float | None:
@@ -62,8 +60,8 @@ def tune_forest(
     # The deepest forests take most of the time, so it is they that have to fill the cores.
     with models.cached_examples(prepared, len(tree_counts)) as examples:
         usable_rows = examples.count()
-        for_choosing = with_split(training_part(examples), READING, seed=seed + 1)
-        scores = run_side_by_side(spark, lambda each: accuracy_of(each, for_choosing), candidates)
+        tuning = with_split(training_part(examples), READING, seed=seed + 1)
+        scores = models.train_each(examples, lambda each: accuracy_of(each, tuning), candidates)
         winner, _ = max(zip(candidates, scores), key=lambda entry: entry[1] or 0)
         test_accuracy = accuracy_of(winner, examples)
     rows = [
@@ -79,7 +77,7 @@ def tune_forest(
     ]
     schema = """num_trees int, max_depth int, usable_rows long, validation_accuracy double,
         chosen boolean, test_accuracy double"""
-    return summary_table(spark, rows, schema)
+    return summary_table(readings.sparkSession, rows, schema)
 
 
 def compare_split_units(readings: DataFrame, cycle: Cycle = MONTH, seed: int = SEED) -> DataFrame:
@@ -87,7 +85,6 @@ def compare_split_units(readings: DataFrame, cycle: Cycle = MONTH, seed: int = S
 
     Neighbouring minutes are nearly equal, so holding out single readings flatters a model.
     """
-    spark = readings.sparkSession
     day = date_of(F.col("unix_time"))
     units = {"row": READING, "day": [day]}
     with models.cached_examples(labelled(readings), len(units)) as examples:
@@ -111,15 +108,14 @@ def compare_split_units(readings: DataFrame, cycle: Cycle = MONTH, seed: int = S
                 "accuracy": _accuracy(forest, held_out_part(rows), cycle),
             }
 
-        results = run_side_by_side(spark, try_unit, units)
+        results = models.train_each(examples, try_unit, units)
     schema = """split_unit string, usable_rows long, train_rows long, test_rows long,
         shared_days long, accuracy double"""
-    return summary_table(spark, results, schema)
+    return summary_table(readings.sparkSession, results, schema)
 
 
 def compare_classifiers(readings: DataFrame, cycle: Cycle = HOUR, seed: int = SEED) -> DataFrame:
     """A forest, a logistic regression and the commonest label, judged on one shared split."""
-    spark = readings.sparkSession
     with models.cached_examples(with_split(labelled(readings), READING, seed=seed)) as examples:
         usable_rows = examples.count()
         train, test = training_part(examples), held_out_part(examples)
@@ -141,10 +137,10 @@ def compare_classifiers(readings: DataFrame, cycle: Cycle = HOUR, seed: int = SE
             )
             return {"model": name, "usable_rows": usable_rows, **metrics.first().asDict()}
 
-        results = run_side_by_side(spark, measure, contenders)
+        results = models.train_each(examples, measure, contenders)
     schema = """model string, usable_rows long, test_rows long, exact_pct double,
         within1_pct double, within2_pct double, true_prob_pct double"""
-    return summary_table(spark, results, schema)
+    return summary_table(readings.sparkSession, results, schema)
 
 
 def _accuracy(model: models.Model, rows: DataFrame, cycle: Cycle) -> float | None:

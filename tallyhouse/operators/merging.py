@@ -19,8 +19,10 @@ def newest_per_key(changes: DataFrame, key: Sequence[str], sequence: str) -> Dat
     return top_per_group(changes, key, [F.desc(sequence)], 1, "_newness").drop("_newness")
 
 
-def as_unchanged(stored: DataFrame, sequence: str) -> DataFrame:
-    """Rows that have never been merged, in the form of a merged table."""
+def as_merged(stored: DataFrame, sequence: str) -> DataFrame:
+    """Stored rows in the form of a merged table, whether or not they have ever been merged."""
+    if sequence in stored.columns:
+        return stored
     return stored.withColumns({sequence: F.lit(None).cast("long"), "action": F.lit("kept")})
 
 
@@ -31,16 +33,18 @@ def accepted_changes(
 
     Only the key and the sequence of ``stored`` are read. ``newest`` should be cached.
     """
+    # Spark moves a broadcast join ahead of the aggregation. A shuffled one stays behind it, where
+    # a key with very many stored rows has already shrunk to one.
     held = (
-        stored.join(broadcast_if_small(newest.select(*key)), list(key), "left_semi")
-        .groupBy(*key)
+        stored.groupBy(*key)
         .agg(F.max(sequence).alias("_held"), F.lit("updated").alias("action"))
+        .join(broadcast_if_small(newest.select(*key)), list(key), "left_semi")
     )
     return (
         newest.join(held, list(key), "left")
         .where(F.isnull("_held") | (F.col("_held") < F.col(sequence)))
         .fillna({"action": "inserted"})
-        .select(*stored.columns)
+        .select(*newest.columns, "action")
     )
 
 

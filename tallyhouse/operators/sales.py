@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import percent, round_half_up
+from tallyhouse.functions.numeric import none_null, percent, round_half_up
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.ranking import top_per_group
 
@@ -32,7 +32,7 @@ def released_in(sales: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
 
 def leader(totals: DataFrame, name: str, total: str) -> DataFrame:
     """The named row with the largest total at two decimals, if any; the first name wins a tie."""
-    contenders = totals.where(F.isnotnull(name) & F.isnotnull(total))
+    contenders = totals.where(none_null(name, total))
     return contenders.orderBy(round_half_up(F.col(total)).desc(), name).limit(1)
 
 
@@ -145,8 +145,7 @@ def market_shares(sales: DataFrame) -> DataFrame:
     have two decimals, so there are few of them however long the tail of small publishers gets.
     """
     totals = (
-        sales.dropna(subset=["publisher", "release_date"])
-        .where(F.isnotnull("total_sales"))
+        sales.where(none_null("publisher", "release_date", "total_sales"))
         .groupBy("publisher", F.year("release_date").alias("year"))
         .agg(round_half_up(F.sum("total_sales")).alias("global_total"))
     )
@@ -173,8 +172,7 @@ def market_shares(sales: DataFrame) -> DataFrame:
 def best_selling_titles(sales: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` titles with the highest worldwide sales on each platform."""
     totals = (
-        sales.dropna(subset=["platform", "title"])
-        .where(F.isnotnull("total_sales"))
+        sales.where(none_null("platform", "title", "total_sales"))
         .groupBy("platform", "title")
         .agg(round_half_up(F.sum("total_sales")).alias("global_total"))
     )

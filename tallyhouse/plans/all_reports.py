@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.all_reports import Inputs, run_all
 from tallyhouse.jobs.reports import ReportFolder
-from tallyhouse.sources.deliveries import restored_deliveries
+from tallyhouse.sources.archive import restored_deliveries
 from tallyhouse.sources.tables import table_path
 from tallyhouse.workspace import new_folder
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import sales as jobs
 from tallyhouse.jobs.reports import ReportFolder
-from tallyhouse.sources.deliveries import parse_lines, read_sales_files, restored_deliveries
+from tallyhouse.sources.archive import restored_deliveries
+from tallyhouse.sources.deliveries import parse_lines, read_sales_files
 from tallyhouse.sources.store import StoredTable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import new_folder

@@ -82,12 +82,12 @@ def event_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_records_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the season records, apply the feed to them, and mark those that were recounted."""
-    events = _events(spark, data_dir)
-    records = jobs.records_table(spark, new_folder(spark, "season-records"))
-    jobs.store_records(events, records)
-    affected = jobs.refresh_records(events, read_table(spark, data_dir, "event_feed"), records)
+    events, path = _events(spark, data_dir), new_folder(spark, "season-records")
+    jobs.store_records(events, path)
+    affected = jobs.refresh_records(events, read_table(spark, data_dir, "event_feed"), path)
+    records = jobs.records_table(spark, path).read()
     marks = affected.withColumn("refreshed", F.lit(True))
-    return records.read().join(marks, LEAGUE_SEASON, "left").fillna({"refreshed": False})
+    return records.join(marks, LEAGUE_SEASON, "left").fillna({"refreshed": False})
 
 
 def goal_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

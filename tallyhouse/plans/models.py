@@ -97,7 +97,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = new_folder(spark, "hour-model")
     predictions = StoredTable(spark, new_folder(spark, "hour-predictions"))
     jobs.train_and_store(series.where(time < HISTORY_END), MEASUREMENTS, HOUR, model_path)
-    jobs.write_predictions(series.where(time >= HISTORY_END), model_path, HOUR, predictions)
+    jobs.write_predictions(series.where(time >= HISTORY_END), model_path, predictions)
     return predictions.read()
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.models import HISTORY_END
-from tallyhouse.sources.deliveries import restored_deliveries, stream_sales_files
+from tallyhouse.sources.archive import restored_deliveries
+from tallyhouse.sources.deliveries import stream_sales_files
 from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.streaming import feed, rollups, scores, scoring
 from tallyhouse.workspace import new_folder

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType
 
 from tallyhouse.sources.schemas import GAME_SALES
-from tallyhouse.sources.tables import BATCH_BYTES, arrival_options, read_table
-from tallyhouse.workspace import new_folder
+from tallyhouse.sources.tables import BATCH_BYTES, arrival_options
 
 SEPARATOR = "|"
 
@@ -38,6 +37,11 @@ def stream_sales_files(
     return reader.csv(path).select(*map(_typed, GAME_SALES))
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """Archived lines that are neither a header nor blank."""
+    return lines.where((F.col("line_no") != 1) & F.col("line_text").rlike(r"[^\x00-\x20]"))
+
+
 def parse_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """The archived lines that hold a record, each with its typed cells and its ``fault``.
 
@@ -54,42 +58,17 @@ def parse_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
         .when(_has_unreadable(DoubleType()), "bad_number")
     )
     return (
-        _record_lines(lines)
+        record_lines(lines)
         # Filters cannot move below a generator, so they never cause a second parse of the line.
         .select("*", F.inline(F.array(cells)))
         .select(*lines.columns, *map(_typed, GAME_SALES), fault.alias("fault"))
     )
 
 
-def restore_files(lines: DataFrame, folder: str, separator: str = SEPARATOR) -> None:
-    """Write archived lines, unchanged, into a new folder as files that the file jobs can read.
-
-    Every task writes its own file under its own header. Nothing is shuffled, and a very large
-    delivery comes back as several files.
-    """
-    # The lower 33 bits of this id count the rows within a task.
-    opens_file = F.monotonically_increasing_id() % 2**33 == 0
-    header = F.when(opens_file, separator.join(GAME_SALES.names))
-    texts = _record_lines(lines).select(F.concat_ws("\n", header, "line_text"))
-    texts.write.option("maxRecordsPerFile", 0).text(folder)
-
-
-def restored_deliveries(spark: SparkSession, data_dir: str) -> str:
-    """Restore the line archive of a data folder under the shared folder, and return where."""
-    folder = new_folder(spark, "deliveries")
-    restore_files(read_table(spark, data_dir, "game_sales_lines"), folder)
-    return folder
-
-
 def _dialect(separator: str) -> dict[str, str]:
     return {"sep": separator, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def _record_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are neither a header nor blank."""
-    return lines.where((F.col("line_no") != 1) & F.col("line_text").rlike(r"[^\x00-\x20]"))
-
-
 def _typed(field: StructField) -> Column:
     cell = F.col(field.name)
     if field.dataType not in _CELL_PATTERNS:

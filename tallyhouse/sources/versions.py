@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
-_NAME = re.compile(r"v(\d+)-([a-z]+)-[0-9a-f]+")
+_LISTED_NAME = re.compile(r"/(v(\d+)-([a-z]+)-[0-9a-f]+)[,}]")
 
 
 @dataclass(frozen=True, order=True)
@@ -28,7 +28,8 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._hadoop_path = self._java.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def since_last(self, kind: str, before: int | None = None) -> list[Version]:
@@ -66,9 +67,10 @@ class VersionedFolder:
         folder = self._hadoop_path(self.path)
         if not self._files.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(folder))
+        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(folder))
+        # Fetching the listing as one text, {a,b,...}, saves calls into the JVM for every entry.
+        listing = self._java.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return [
-            Version(int(parts[1]), parts[2], f"{self.path}/{parts[0]}")
-            for parts in map(_NAME.fullmatch, names)
-            if parts
+            Version(int(number), kind, f"{self.path}/{name}")
+            for name, number, kind in _LISTED_NAME.findall(listing)
         ]

@@ -5,14 +5,14 @@ folder, it goes on where it stopped, and neither loses nor repeats a row. Withou
 works off what has arrived and ends; with an interval such as ``"1 minute"`` it keeps running.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.store import StoredTable
+from tallyhouse.workspace import default_settings
 
 # Rows count however late they come, so state never expires and belongs on disk, not on the heap.
 _STATE_ON_DISK = {
@@ -76,18 +76,6 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _defaults(spark, _STATE_ON_DISK):
+    # A stream copies the session's settings when it starts.
+    with default_settings(spark, _STATE_ON_DISK):
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

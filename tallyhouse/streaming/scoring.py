@@ -27,4 +27,4 @@ def score_readings(
     model_path = f"{folder}/model"
     if not has_model(readings.sparkSession, model_path):
         train_and_store(history, features, cycle, model_path)
-    return append_rows(score_with_stored(readings, model_path, cycle), folder, every)
+    return append_rows(score_with_stored(readings, model_path), folder, every)

@@ -5,7 +5,8 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.jobs.reports import ReportFolder
 from tallyhouse.plans.catalog import QUERIES
-from tests.rows import GOAL, bag, deliver, event, message
+from tallyhouse.sources.store import StoredTable
+from tests.rows import GOAL, bag, deliver, event, message, reading, sale
 
 
 @pytest.fixture
@@ -47,6 +48,24 @@ def test_the_league_report_takes_a_league_and_a_season(run, spark, tmp_path):
     assert bag(table, "pos", "team") == [(1, "B"), (2, "A")]
 
 
+def test_delivered_files_are_archived_and_merged(run, spark, tmp_path):
+    (tmp_path / "new.csv").write_text("header\nt|First|d||PC|||||||\nt|Last|d||PC|||||||\n")
+    deliver(tmp_path, "game_sales", [sale("Stored", None), sale("Other", None, platform="TV")])
+    run("archive-sales", tmp_path / "new.csv", tmp_path / "game_sales_lines.parquet")
+    run("maintain", "merge-sales", tmp_path, tmp_path / "merged")
+    merged = StoredTable(spark, str(tmp_path / "merged")).read()
+    assert bag(merged, "publisher", "action") == [("Last", "updated"), ("Other", "kept")]
+
+
+def test_a_trained_model_scores_its_own_label(run, spark, tmp_path):
+    rows = [reading(n % 2 * 3_600, temperature=float(n % 2)) for n in range(40)]
+    series = deliver(tmp_path, "sensor_minutes", rows)
+    run("train", series, tmp_path / "model", "--label", "hour", "--features", "weather")
+    run("score", series, tmp_path / "model", tmp_path / "predictions")
+    predictions = StoredTable(spark, str(tmp_path / "predictions")).read()
+    assert set(bag(predictions, "hour", "prediction")) == {(0, 0.0), (1, 1.0)}
+
+
 def test_a_stream_that_starts_from_stored_rows_asks_for_them(run, tmp_path):
     log = deliver(tmp_path, "match_events", [event("A", "Shot", GOAL)])
     inbox = deliver(tmp_path, "event_feed", [message(1, event("A", "Shot", GOAL))])

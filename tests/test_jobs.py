@@ -8,8 +8,8 @@ from tallyhouse.jobs import all_reports, event_log, league, sales
 from tallyhouse.jobs.loading import merge_into
 from tallyhouse.jobs.reports import ReportFolder
 from tallyhouse.operators.league.matches import within
-from tallyhouse.plans import league_sql, play_sql
-from tallyhouse.sources.deliveries import restored_deliveries
+from tallyhouse.plans import event_log_sql, league_sql, play_sql
+from tallyhouse.sources.archive import restored_deliveries
 from tallyhouse.sources.store import StoredTable
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.versions import VersionedFolder
@@ -108,9 +108,9 @@ def test_a_refresh_rewrites_only_the_affected_league_seasons(spark, tmp_path):
     events = frame(spark, "match_events", [misfiled, event(), event(competition="untouched")])
     feed = frame(spark, "event_feed", [message(1, {**misfiled, "competition": "L1"})])
     records = event_log.records_table(spark, str(tmp_path))
-    event_log.store_records(events, records)
+    event_log.store_records(events, str(tmp_path))
     for _ in range(2):
-        affected = event_log.refresh_records(events, feed, records)
+        affected = event_log.refresh_records(events, feed, str(tmp_path))
         assert bag(affected, "competition") == [("L1",), ("wrong",)]
         assert set(listed(records.written_in(records.version()), "competition")) == {("L1",)}
         assert bag(records.read(), "competition", "team", "points") == [
@@ -121,6 +121,17 @@ def test_a_refresh_rewrites_only_the_affected_league_seasons(spark, tmp_path):
         ]
 
 
+def test_refreshing_feed_by_feed_equals_a_full_recount(spark, awkward_dir, tmp_path):
+    log, feed = (read_table(spark, awkward_dir, name) for name in ("match_events", "event_feed"))
+    path = f"{tmp_path}/records"
+    event_log.store_records(log, path)
+    for newer_first in (feed.where("message_id > 450"), feed.where("message_id <= 450")):
+        event_log.refresh_records(log, newer_first, path)
+        log = event_log.merge_feed(log, newer_first, f"{tmp_path}/log").read()
+    recount = league_sql.records(f"({event_log_sql.MERGED_EVENTS})")
+    assert_matches_sql(event_log.records_table(spark, path).read(), recount, awkward_dir)
+
+
 def test_the_league_job_writes_every_report_and_releases_its_cache(spark, sample_dir, output):
     league.write_league_reports(read_table(spark, sample_dir, "match_events"), output)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

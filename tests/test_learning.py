@@ -150,7 +150,7 @@ def test_a_stored_model_predicts_what_the_trained_one_does(spark, awkward_dir, t
     models.save_model(spark, forest, str(tmp_path))
     assert models.features_of(models.load_model(spark, str(tmp_path))) == features
 
-    verdicts = jobs.score_with_stored(readings, str(tmp_path), HOUR)
+    verdicts = jobs.score_with_stored(readings, str(tmp_path))
     expected = listed(models.predict(forest, readings), *READING, "prediction")
     assert_same_rows(listed(verdicts, *READING, "prediction"), expected)
     outcomes = verdicts.select("scored", F.isnull("prediction"), F.isnull("top_probability"))

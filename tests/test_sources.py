@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from tallyhouse.sources import schemas
-from tallyhouse.sources.deliveries import parse_lines, read_sales_files, restore_files
+from tallyhouse.sources.archive import numbered_lines, restore_files
+from tallyhouse.sources.deliveries import parse_lines, read_sales_files
 from tallyhouse.sources.tables import read_event_log, read_sensor_series
+from tallyhouse.workspace import default_settings
 from tests.rows import bag, frame, lines, listed
 
 SOUND = '"Go | Stop"| Ärt, Ltd. |d|2011-02-28|PC|1.5|.5|||0|7|1e1'
@@ -46,6 +48,17 @@ def test_a_line_is_given_its_first_fault(spark, text, fault):
     assert listed(parse_lines(archive), "line_text", "fault") == [(text, fault)]
 
 
+def test_lines_are_numbered_in_file_order_across_the_blocks_of_a_file(spark, tmp_path):
+    files = {"a.csv": ["head", *(f"line {n}" for n in range(99))], "b.csv": ["head", "", SOUND]}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("\n".join(texts), encoding="utf-8")
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        archive = numbered_lines(spark, str(tmp_path), after_id=10)
+    expected = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)]
+    assert archive.schema.simpleString() == schemas.GAME_SALES_LINES.simpleString()
+    assert bag(archive) == [(line_id, *line) for line_id, line in enumerate(expected, 11)]
+
+
 def test_restored_files_hold_every_record_line_unchanged_under_a_header(spark, tmp_path):
     texts = [SOUND, SOUND, ' "odd" \\ quotes" ', *(f"t{n}|p" for n in range(20))]
     archive = frame(spark, "game_sales_lines", lines(*texts, "")).repartition(3)

@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.functions.cyclic import MONTH
 from tallyhouse.jobs.sensors import score_with_stored
 from tallyhouse.operators.league.feed import confirm_goals, goal_signals
 from tallyhouse.plans import streams, streams_sql
@@ -122,7 +121,7 @@ def test_restarts_keep_the_model_of_the_first_start(spark, awkward_dir, tmp_path
     live = in_instalments(
         "sensor_minutes", lambda rows, folder: scoring.score_readings(rows, next(histories), folder)
     )
-    in_one_batch = score_with_stored(readings, str(tmp_path / "job" / "model"), MONTH)
+    in_one_batch = score_with_stored(readings, str(tmp_path / "job" / "model"))
     assert_same_rows(listed(live), listed(in_one_batch))
 
 
