@@ -72,15 +72,20 @@ def test_quantile_estimates_are_values_within_one_percent_of_the_rank(spark, req
             assert (values <= row[name]).sum() >= (quantile - 0.01) * len(values) - 1
 
 
-def test_site_models_equal_numpy_least_squares(spark, sample_dir):
-    sites = series_of(sample_dir).groupby("site_id")
-    for row, (site_id, site) in zip(bag(site_linear_models(spark, sample_dir)), sites, strict=True):
+def least_squares(features: np.ndarray, target: np.ndarray) -> tuple:
+    design = np.column_stack([np.ones(len(target)), features])
+    fit, _, rank, _ = np.linalg.lstsq(design, target)
+    return (*fit, np.sqrt(np.mean((design @ fit - target) ** 2))) if rank == 4 else (None,) * 5
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_site_models_equal_numpy_least_squares(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    sites = series_of(data_dir).groupby("site_id")
+    for row, (site_id, site) in zip(bag(site_linear_models(spark, data_dir)), sites, strict=True):
         usable = site[[*WEATHER, "power_maintenance"]].dropna().to_numpy()
-        design = np.column_stack([np.ones(len(usable)), usable[:, :3]])
-        fit = np.linalg.lstsq(design, usable[:, 3])[0]
-        rmse = np.sqrt(np.mean((design @ fit - usable[:, 3]) ** 2))
         assert row[:2] == (site_id, len(usable))
-        assert row[2:] == pytest.approx((*fit, rmse), rel=1e-8)
+        assert row[2:] == pytest.approx(least_squares(usable[:, :3], usable[:, 3]), rel=1e-8)
 
 
 def test_a_site_gets_a_fit_only_if_it_is_unique(spark):
