@@ -3,9 +3,12 @@
 Plain iteration needs over a hundred shuffles of the whole network. But passes stay within a
 team and transfers mostly within a league, so the network falls into blocks with few links
 between them (Kamvar et al., 2003). A sweep settles each block inside one task, and Spark then
-carries only the flow between blocks. A network without such flow is finished after one sweep.
+carries only the flow between blocks. A network without such flow needs no second sweep.
 """
 
+import math
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,15 +19,18 @@ from tallyhouse.workspace import materialize
 
 DAMPING = 0.85
 
-# A task holds the players of one block and the links among them, at most the square of this.
-BLOCK_PLAYERS = 2_000
+# A block is closed once its players and their outgoing links add up to this many.
+BLOCK_SIZE = 500_000
+
+# Extrapolating is fast but has no guarantee. Sweeps after these are plain, and always converge.
+_EXTRAPOLATED_SWEEPS = 60
 
 
 def pass_centrality(
     links: DataFrame,
     damping: float = DAMPING,
     tolerance: float = 1e-9,
-    block_players: int = BLOCK_PLAYERS,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Each player's passes made and received and ``centrality``, from ``play.pass_links``.
 
@@ -35,17 +41,15 @@ def pass_centrality(
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     links = materialize(links, "pass-links")
-    players = materialize(_players_in_blocks(links, block_players), "players")
-    edges = materialize(_edges(links, players, damping), "pass-shares")
-    inner, crossing = edges.where(~F.col("crosses")), edges.where("crosses")
-
-    players = _settled(players, inner, tolerance)
-    unsettled = not crossing.isEmpty()
-    while unsettled:
-        players = _settled(_with_new_inflow(players, crossing), inner, tolerance)
-        unsettled = players.agg(F.max("change")).first()[0] > tolerance
-    mean = players.agg(F.avg("score")).first()[0]
-    return players.select(
+    players, inner, crossing = _in_blocks(links, block_size, damping)
+    if not crossing.isEmpty():
+        # The leagues are linked. Packing several into each block keeps more flow inside tasks.
+        pack = F.pmod("league", F.lit(math.ceil(2 * links.count() / block_size)))
+        players, inner, crossing = _in_blocks(links.withColumn("league", pack), block_size, damping)
+        players = _with_balanced_inflow(players, inner, crossing, tolerance)
+    scored = materialize(_settled(players, inner, tolerance), "scores")
+    mean = scored.agg(F.avg("score")).first()[0]
+    return scored.select(
         F.col("player").alias("event_player_id"),
         "passes_made",
         "passes_received",
@@ -53,22 +57,33 @@ def pass_centrality(
     )
 
 
-def _players_in_blocks(links: DataFrame, block_players: int) -> DataFrame:
-    """Every player with a link. Each league fills its blocks squad by squad."""
+def _in_blocks(
+    links: DataFrame, block_size: int, damping: float
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The players with their blocks, the edges within a block, and those between two."""
+    players = materialize(_players_in_blocks(links, block_size), "players")
+    edges = materialize(_edges(links, players, damping), "pass-shares")
+    return players, edges.where(~F.col("crosses")), edges.where("crosses")
+
+
+def _players_in_blocks(links: DataFrame, block_size: int) -> DataFrame:
+    """Every player with a link, and an ``inflow`` of 1. Leagues fill blocks squad by squad."""
     ends = links.select("*", F.posexplode(F.array("sender", "receiver")).alias("end", "player"))
+    sends = 1 - F.col("end")
     players = ends.groupBy("player").agg(
-        F.sum(F.col("passes") * (1 - F.col("end"))).alias("passes_made"),
+        F.sum(F.col("passes") * sends).alias("passes_made"),
         F.sum(F.col("passes") * F.col("end")).alias("passes_received"),
+        (1 + F.sum(sends)).alias("size"),
         F.min("league").alias("league"),
         F.min("squad").alias("squad"),
     )
-    numbered = with_running_totals(players, ["league"], ["squad", "player"], {"number": F.lit(1)})
-    return numbered.select(
-        F.xxhash64("league", F.ceil(F.col("number") / block_players)).alias("block"),
+    queued = with_running_totals(players, ["league"], ["squad", "player"], {"load": F.col("size")})
+    return queued.select(
+        F.xxhash64("league", F.ceil(F.col("load") / block_size)).alias("block"),
         "player",
         "passes_made",
         "passes_received",
-        *(F.lit(1.0).alias(name) for name in ("inflow", "change", "score")),
+        F.lit(1.0).alias("inflow"),
     )
 
 
@@ -89,30 +104,51 @@ def _edges(links: DataFrame, players: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _with_new_inflow(players: DataFrame, crossing: DataFrame) -> DataFrame:
-    """Update what each player gets from outside the block, and note the relative ``change``."""
-    arriving = (
-        crossing.join(players.select(F.col("player").alias("sender"), "score"), "sender")
-        .groupBy(F.col("receiver").alias("player"))
-        .agg(F.sum(F.col("share") * F.col("score")).alias("arriving"))
-    )
-    inflow = 1 + F.ifnull("arriving", F.lit(0.0))
-    updated = {"inflow": inflow, "change": 1 - F.col("inflow") / inflow}
-    return players.join(arriving, "player", "left").withColumns(updated).drop("arriving")
+def _with_balanced_inflow(
+    players: DataFrame, inner: DataFrame, crossing: DataFrame, tolerance: float
+) -> DataFrame:
+    """Sweep until each player's ``inflow`` is 1 plus what arrives from other blocks.
+
+    Each new guess extrapolates from the last two (Anderson, 1965), which saves the most sweeps
+    when one player links all blocks.
+    """
+    received, gap = F.col("received"), F.col("received") - F.col("inflow")
+    gap_change = gap - F.col("last_gap")
+    state = players.withColumns({"last_received": F.lit(0.0), "last_gap": F.lit(0.0)})
+    for sweep in count():
+        senders = _settled(state, inner, tolerance).select(F.col("player").alias("sender"), "score")
+        arriving = (
+            crossing.join(senders, "sender")
+            .groupBy(F.col("receiver").alias("player"))
+            .agg((1 + F.sum(F.col("share") * F.col("score"))).alias("received"))
+        )
+        state = state.join(arriving, "player", "left").fillna({"received": 1.0})
+        state = materialize(state, "inflow")
+        error, overshoot = state.agg(
+            F.max(F.abs(gap) / F.greatest(received, F.lit(1.0))),
+            F.try_divide(F.sum(gap * gap_change), F.sum(gap_change * gap_change)),
+        ).first()
+        if error <= tolerance:
+            return state.withColumn("inflow", received).select(*players.columns)
+        step_back = (overshoot or 0.0) if 0 < sweep < _EXTRAPOLATED_SWEEPS else 0.0
+        guess = received - step_back * (received - F.col("last_received"))
+        remembered = {"last_received": received, "last_gap": gap}
+        state = state.withColumns({**remembered, "inflow": guess}).drop("received")
 
 
 def _settled(players: DataFrame, inner: DataFrame, tolerance: float) -> DataFrame:
-    """Solve the scores within every block, for the inflow that its players have now."""
+    """Add the ``score`` that each block's own links give its players, for their present inflow."""
 
     def settle(block: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         place = pd.Index(block["player"]).get_indexer
         sender, receiver = place(edges["sender"]), place(edges["receiver"])
         share, inflow = edges["share"].to_numpy(), block["inflow"].to_numpy()
         score, moving = inflow.copy(), inflow
-        while moving.max() > tolerance / 100:
+        while np.abs(moving).max() > tolerance / 100:
             moving = np.bincount(receiver, share * moving[sender], len(block))
             score += moving
         return block.assign(score=score)
 
+    scored = players.withColumn("score", F.col("inflow"))
     blocks = players.groupBy("block").cogroup(inner.groupBy("block"))
-    return materialize(blocks.applyInPandas(settle, players.schema), "scores")
+    return blocks.applyInPandas(settle, scored.schema)

@@ -1,7 +1,8 @@
 """Ratings and centrality, checked against their equations worked out in plain Python."""
 
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tallyhouse.sources.tables import read_table
 from tests.rows import bag, frame, listed, match
 
 ALL_TABLES = pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+LINKS = "sender long, receiver long, passes long, league long, squad long"
 
 
 def assert_ratings_solve_their_equations(rated, results) -> None:
@@ -96,6 +98,20 @@ def test_centrality_flows_back_and_forth_between_blocks(spark):
     between = {(2, 3): 1, (4, 1): 2, (1, 5): 1, (6, 4): 3}
     links = Counter({**within, **between})
     rows = [(sender, receiver, n, 0, 0) for (sender, receiver), n in links.items()]
-    layout = "sender long, receiver long, passes long, league long, squad long"
-    ranked = centrality.pass_centrality(spark.createDataFrame(rows, layout), block_players=2)
+    ranked = centrality.pass_centrality(spark.createDataFrame(rows, LINKS), block_size=6)
     assert_centrality_of(links, ranked)
+
+
+@pytest.mark.parametrize("block_size", [41, centrality.BLOCK_SIZE])
+def test_one_player_who_links_all_leagues_needs_few_sweeps(spark, monkeypatch, block_size):
+    squads = {league: range(10 * league, 10 * league + 4) for league in range(1, 6)}
+    rows = [
+        (sender, receiver, 1 + (sender + 2 * receiver) % 5, league, 0)
+        for league, squad in squads.items()
+        for sender, receiver in permutations([0, *squad], 2)
+    ]
+    sweeps = Mock(wraps=centrality._settled)
+    monkeypatch.setattr(centrality, "_settled", sweeps)
+    ranked = centrality.pass_centrality(spark.createDataFrame(rows, LINKS), block_size=block_size)
+    assert_centrality_of(Counter({row[:2]: row[2] for row in rows}), ranked)
+    assert sweeps.call_count < 20

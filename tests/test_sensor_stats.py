@@ -10,6 +10,7 @@ from tallyhouse.operators.readings import MEASUREMENTS, WEATHER
 from tallyhouse.plans.models import site_linear_models
 from tallyhouse.plans.sensors import approx_sensor_quantiles
 from tallyhouse.sources.tables import table_path
+from tests.comparing import assert_same_rows
 from tests.rows import NAN, bag, frame, listed, reading
 
 
@@ -84,8 +85,8 @@ def test_site_models_equal_numpy_least_squares(spark, request, tables):
     sites = series_of(data_dir).groupby("site_id")
     for row, (site_id, site) in zip(bag(site_linear_models(spark, data_dir)), sites, strict=True):
         usable = site[[*WEATHER, "power_maintenance"]].dropna().to_numpy()
-        assert row[:2] == (site_id, len(usable))
-        assert row[2:] == pytest.approx(least_squares(usable[:, :3], usable[:, 3]), rel=1e-8)
+        fit = least_squares(usable[:, :3], usable[:, 3])
+        assert_same_rows([row], [(site_id, len(usable), *fit)])
 
 
 def test_a_site_gets_a_fit_only_if_it_is_unique(spark):
