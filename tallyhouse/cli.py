@@ -114,7 +114,13 @@ def _sensor_report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _all_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the sales, league and sensor jobs together."""
     inputs = Inputs(args.sales, args.events, args.sensors)
-    run_all(inputs, ReportFolder(spark, args.output, args.format), args.resume).show(truncate=False)
+    summary = run_all(inputs, ReportFolder(spark, args.output, args.format), args.resume)
+    summary.orderBy("report").show(truncate=False)
+
+
+def _load_sales(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load delimited sales files into a typed table."""
+    StoredTable(spark, args.target).write(read_sales_files(spark, args.input, args.separator))
 
 
 def _archive_sales(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -194,6 +200,11 @@ def _parser() -> argparse.ArgumentParser:
         everything.add_argument(f"--{source}", required=True)
     everything.add_argument("--resume", action="store_true", help="skip jobs done before a stop")
 
+    load = command("load-sales", _load_sales)
+    load.add_argument("input", help="sales file, or folder of them")
+    load.add_argument("target", help="folder of the stored table")
+    load.add_argument("--separator", default=SEPARATOR)
+
     archive = command("archive-sales", _archive_sales)
     archive.add_argument("input", help="sales file, or folder of them")
     archive.add_argument("target", help="new Parquet folder for the lines")

@@ -31,6 +31,10 @@ def is_finite(value: Column) -> Column:
     return (value > float("-inf")) & (value < float("inf"))
 
 
+def all_finite(names: Iterable[str]) -> Column:
+    return reduce(and_, (is_finite(F.col(name)) for name in names))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null if that is 0."""
     return F.try_divide(part * 100.0, whole)

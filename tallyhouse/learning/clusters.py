@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import all_present
+from tallyhouse.functions.numeric import all_finite
 from tallyhouse.learning.models import cached_examples
 from tallyhouse.learning.splits import SEED
 from tallyhouse.operators.readings import POWER
@@ -28,7 +28,7 @@ def operating_states(
     """
     spark = readings.sparkSession
     schema = ", ".join(["cluster_id int", "readings long", *(f"{n} double" for n in features)])
-    with cached_examples(readings.where(all_present(features)).select(*features)) as rows:
+    with cached_examples(readings.where(all_finite(features)).select(*features)) as rows:
         total, means, spreads = rows.agg(
             F.count("*"), F.array(*map(F.avg, features)), F.array(*map(_spread, features))
         ).first()

@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cyclic import CYCLES, Cycle, probability_at
-from tallyhouse.functions.numeric import all_present
+from tallyhouse.functions.numeric import all_finite, all_present
 from tallyhouse.learning.splits import SEED
 from tallyhouse.sources.versions import VersionedFolder
 from tallyhouse.workspace import Item, Result, persisted, run_side_by_side
@@ -134,7 +134,9 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(newest[-1].path)
 
 
-def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Model:
+def _fit(estimator: Predictor, examples: DataFrame, features: Sequence[str]) -> Model:
+    # Spark ML would abort the whole training on a single infinite value.
+    examples = examples.where(all_finite([*features, estimator.getLabelCol()]))
     if examples.isEmpty():
         return None
     packer = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.football import (
@@ -14,6 +14,7 @@ from tallyhouse.functions.football import (
     within_pitch,
 )
 from tallyhouse.functions.numeric import all_present, flag, percent
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.league.matches import LEAGUE_SEASON, MATCH
 
 MAX_INLINE_TAGS = 1_000
@@ -129,13 +130,14 @@ def tag_usage(events: DataFrame, tag_names: DataFrame) -> DataFrame:
     counts = (
         events.select("event_type", F.explode(entries).alias("tag"))
         .groupBy("event_type", "tag")
-        .agg(F.count("*").alias("events"))
+        .agg(F.count("*").alias("events"), (F.count("tag") == 0).alias("is_total"))
     )
-    of_type = F.max("events").over(Window.partitionBy("event_type"))
+    # Filters on an aggregate stay above the shuffle, so both sides share one scan.
+    totals = counts.where("is_total").select("event_type", F.col("events").alias("of_type"))
     allowed = tag_names.select(F.col("tag_name").alias("tag"), F.lit(True).alias("known"))
     return (
-        counts.withColumn("share_pct", percent(F.col("events"), of_type))
-        .where(F.isnotnull("tag"))
+        join_null_safe(counts.where("NOT is_total"), totals, ["event_type"], "left")
+        .withColumn("share_pct", percent(F.col("events"), F.col("of_type")))
         .join(allowed.distinct(), "tag", "left")
         .select("event_type", "tag", "events", "share_pct", F.isnotnull("known").alias("known"))
     )

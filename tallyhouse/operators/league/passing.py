@@ -1,6 +1,6 @@
 """How well teams and players pass, and where on the pitch."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.football import (
@@ -10,7 +10,8 @@ from tallyhouse.functions.football import (
     within_pitch,
     zone_of,
 )
-from tallyhouse.functions.numeric import percent, round_half_up
+from tallyhouse.functions.numeric import none_null, percent, round_half_up
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.league.matches import LEAGUE_SEASON
 from tallyhouse.operators.league.standings import TEAM_SEASON
 from tallyhouse.operators.ranking import top_per_group
@@ -55,14 +56,22 @@ def player_pass_accuracy(events: DataFrame, rules: EventRules = STANDARD_RULES)
 
     Passes by an unknown player count for the team but get no row.
     """
-    players = (
+    appearances = (
         events.where(rules.is_pass() & F.isnotnull("event_team"))
-        .groupBy(*LEAGUE_SEASON, F.col("event_team").alias("team"), "event_player_id")
-        .agg(F.count_distinct("match_id").alias("matches"), *pass_totals(rules))
+        .groupBy(*LEAGUE_SEASON, F.col("event_team").alias("team"), "event_player_id", "match_id")
+        .agg(*pass_totals(rules))
     )
-    squad = Window.partitionBy(*TEAM_SEASON)
-    of_team = percent(F.sum("successful_passes").over(squad), F.sum("total_passes").over(squad))
-    return players.withColumn("team_success_pct", of_team).where(F.isnotnull("event_player_id"))
+    attempted, successful = F.sum("total_passes"), F.sum("successful_passes")
+    pooled = percent(successful, attempted)
+    teams = appearances.groupBy(*TEAM_SEASON).agg(pooled.alias("team_success_pct"))
+    players = appearances.groupBy(*TEAM_SEASON, "event_player_id").agg(
+        F.count("event_player_id").alias("matches"),
+        attempted.alias("total_passes"),
+        successful.alias("successful_passes"),
+        pooled.alias("success_pct"),
+    )
+    # Unlike a test of the id, this filter stays above the shuffle that both sides share.
+    return join_null_safe(players.where(F.col("matches") > 0), teams, TEAM_SEASON, "left")
 
 
 def pass_zones(events: DataFrame, rules: EventRules = STANDARD_RULES) -> DataFrame:
@@ -77,4 +86,4 @@ def pass_zones(events: DataFrame, rules: EventRules = STANDARD_RULES) -> DataFra
 
 
 def _rated_teams(ratios: DataFrame) -> DataFrame:
-    return ratios.where(F.isnotnull("team") & F.isnotnull("pass_success_ratio"))
+    return ratios.where(none_null("team", "pass_success_ratio"))

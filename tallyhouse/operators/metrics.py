@@ -1,4 +1,4 @@
-"""How good predictions are. Each report is one aggregation, grouped by the columns in ``by``.
+"""How good predictions are. Each report is one scan, grouped by the columns in ``by``.
 
 Rows without a label or without a finite prediction are not judged.
 """
@@ -10,11 +10,12 @@ from operator import or_
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cyclic import CYCLES, Cycle, cyclic_distance, period_of, probability_at
 from tallyhouse.functions.numeric import is_finite, percent
+from tallyhouse.operators.joins import join_null_safe
 
 MODEL = ("model_name", "label_name")
 
@@ -153,13 +154,12 @@ def confusion_matrix(
         .groupBy(*by, columns.label, predicted)
         .agg(F.count("*").alias("scored_rows"))
     )
-
-    def share_of(margin: str) -> Column:
-        return F.col("scored_rows") / F.sum("scored_rows").over(Window.partitionBy(*by, margin))
-
-    return cells.withColumns(
-        {"share_of_true": share_of(columns.label), "share_of_predicted": share_of("predicted")}
-    )
+    matrix = cells
+    for share, margin in (("share_of_true", columns.label), ("share_of_predicted", "predicted")):
+        totals = cells.groupBy(*by, margin).agg(F.sum("scored_rows").alias("total"))
+        matrix = join_null_safe(matrix, totals, [*by, margin], "left")
+        matrix = matrix.withColumn(share, F.col("scored_rows") / F.col("total")).drop("total")
+    return matrix
 
 
 def calibration(

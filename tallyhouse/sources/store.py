@@ -36,7 +36,8 @@ class StoredTable:
     """A table in a folder of its own. Readers see a write either completely or not at all.
 
     Args:
-        key: The columns by which ``replace`` exchanges rows. Several rows may share a key.
+        key: The columns by which ``replace`` exchanges rows. Several rows may share a key. It is
+            stored with the changes, so a reader need not know it.
         partition_by: Text columns, never null, that get a folder for each value.
         schema: Lets the table read as empty before its first write. Text files and partitioned
             folders that another process wrote need it for their types.
@@ -112,7 +113,8 @@ class StoredTable:
         if cleared is not None:
             placeholders = cleared.select(*self.key, F.lit(True).alias("_placeholder"))
             changes = changes.unionByName(placeholders, allowMissingColumns=True)
-        self._save(changes.withColumn("_version", F.lit(number).cast("long")), number, _CHANGES)
+        stamp = F.lit(number).cast("long").alias("_version", metadata={"key": self.key})
+        self._save(changes.select("*", stamp), number, _CHANGES)
         if len(current) > self._compact_after:
             self._save(self.read(), number, _WHOLE)
 
@@ -129,10 +131,11 @@ class StoredTable:
         if len(current) == 1:
             return whole
         changes = wanted(self._load_changes(current[1:], whole.schema))
-        last_change = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        key = self.key or self._load_changes(current[-1:]).schema["_version"].metadata["key"]
+        last_change = changes.groupBy(*key).agg(F.max("_version").alias("_version"))
         last_change = broadcast_if_small(last_change)
         changed = join_null_safe(changes, last_change, last_change.columns, "left_semi")
-        unchanged = join_null_safe(whole, last_change, self.key, "left_anti")
+        unchanged = join_null_safe(whole, last_change, key, "left_anti")
         return unchanged.unionByName(_new_rows(changed))
 
     def written_in(self, number: int) -> DataFrame:
@@ -158,7 +161,9 @@ class StoredTable:
         rows = rows.withColumns({name: folder_text(name) for name in self._partition_by})
         return rows.select(*self._schema.names) if self._schema else rows
 
-    def _load_changes(self, versions: Sequence[Version], schema: StructType | None) -> DataFrame:
+    def _load_changes(
+        self, versions: Sequence[Version], schema: StructType | None = None
+    ) -> DataFrame:
         layout = StructType([*schema, *_CHANGE_FIELDS]) if schema else None
         return self._spark.read.load([version.path for version in versions], "parquet", layout)
 

@@ -48,6 +48,13 @@ def test_the_league_report_takes_a_league_and_a_season(run, spark, tmp_path):
     assert bag(table, "pos", "team") == [(1, "B"), (2, "A")]
 
 
+def test_delivered_files_are_loaded_in_place_of_an_earlier_load(run, spark, tmp_path):
+    for publisher in ("Earlier", "Later"):
+        (tmp_path / "sales.csv").write_text(f"header\nt|{publisher}\n")
+        run("load-sales", tmp_path / "sales.csv", tmp_path / "loaded")
+    assert bag(StoredTable(spark, str(tmp_path / "loaded")).read(), "publisher") == [("Later",)]
+
+
 def test_delivered_files_are_archived_and_merged(run, spark, tmp_path):
     (tmp_path / "new.csv").write_text("header\nt|First|d||PC|||||||\nt|Last|d||PC|||||||\n")
     deliver(tmp_path, "game_sales", [sale("Stored", None), sale("Other", None, platform="TV")])

@@ -23,7 +23,7 @@ from tallyhouse.plans import models as queries
 from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.sources.tables import read_table, table_path
 from tests.comparing import assert_same_rows
-from tests.rows import GOAL, NAN, bag, event, frame, listed, reading
+from tests.rows import GOAL, INFINITY, NAN, bag, event, frame, listed, reading
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +118,14 @@ def test_every_standard_case_keeps_its_own_rows_and_beats_guessing(spark, sample
         assert (case.true_prob_pct is not None, case.rmse is None) == (is_forest, is_forest)
 
 
+def test_the_linear_case_is_judged_by_its_own_predictions(spark, sample_dir):
+    readings = read_table(spark, sample_dir, "sensor_minutes")
+    case = experiments.run_cases(readings, experiments.STANDARD_CASES[-1:]).first()
+    test = queries.linear_month_predictions(spark, sample_dir).where("split = 'test'").toPandas()
+    assert case.exact_pct == pytest.approx(100 * test.eval("rounded_prediction == month").mean())
+    assert case.rmse == pytest.approx(math.sqrt(test.eval("(prediction - month) ** 2").mean()))
+
+
 def test_cases_can_be_made_to_share_the_complete_rows(spark):
     rows = [reading(n * 900_000, temperature=n, humidity=[1.0, NAN][n % 2]) for n in range(60)]
     case = experiments.Case("linear", MONTH, "warmth")
@@ -267,6 +275,13 @@ def test_having_nothing_to_learn_from_is_no_error(spark, empty_dir, name, rows):
     assert len(QUERIES[name](spark, empty_dir).collect()) == rows
 
 
+def test_an_infinite_value_or_an_absurd_time_does_not_abort_training(spark):
+    rows = [reading(0)] * 20 + [reading(0, humidity=INFINITY), reading(2**62)]
+    examples = labelled(frame(spark, "sensor_minutes", rows))
+    forest = models.fit_forest(examples, WEATHER, MONTH, trees=2)
+    assert listed(models.predict(forest, examples), "prediction") == [(1.0,)] * 22
+
+
 def test_storing_a_model_needs_rows_to_learn_from(spark, tmp_path):
     with pytest.raises(ValueError, match="to learn from"):
         jobs.train_and_store(frame(spark, "sensor_minutes", []), WEATHER, MONTH, str(tmp_path))

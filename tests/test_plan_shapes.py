@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.sources.deliveries import parse_lines
+from tallyhouse.sources.schemas import BY_TABLE
 from tallyhouse.sources.tables import read_table
 from tests.plans import final_plan, scan_details
 
@@ -14,6 +15,7 @@ from tests.plans import final_plan, scan_details
         "approx_distinct_players",
         "assemble_features",
         "best_teams",
+        "confusion_matrix",
         "cyclic_eval_month",
         "head_to_head",
         "league_table",
@@ -25,12 +27,14 @@ from tests.plans import final_plan, scan_details
         "sensor_correlations",
         "sensor_gaps",
         "site_linear_models",
+        "tag_usage",
         "top_publisher_yearly",
     ],
 )
-def test_the_input_is_scanned_once_and_stays_in_the_jvm(spark, small_dir, name):
-    plan = final_plan(QUERIES[name](spark, small_dir))
-    assert plan.count("FileScan") == 1
+def test_each_input_is_scanned_once_and_stays_in_the_jvm(spark, small_dir, name):
+    result = QUERIES[name](spark, small_dir)
+    files, plan = " ".join(result.inputFiles()), final_plan(result)
+    assert plan.count("FileScan") == sum(f"/{table}.parquet" in files for table in BY_TABLE)
     for slow_node in ("Python", "InPandas", "CartesianProduct", "NestedLoopJoin"):
         assert slow_node not in plan
 

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -28,8 +29,24 @@ def sql_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons in a pool. Each is mostly planning, and leaves cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir, name in ORDERED)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir, name in ORDERED)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -64,6 +64,12 @@ def test_replacing_exchanges_all_rows_of_a_key_and_no_others(table, rows):
     assert bag(table.read(keys=wanted)) == [(None, 7), ("b", 3), ("b", 3)]
 
 
+def test_a_reader_needs_only_the_path(spark, tmp_path, table, rows):
+    table.write(rows(("a", 1), ("b", 2)))
+    table.replace(rows(("a", 3)))
+    assert bag(StoredTable(spark, str(tmp_path)).read()) == [("a", 3), ("b", 2)]
+
+
 def test_a_repeated_version_is_not_written_again(table, rows):
     table.replace(rows(("a", 1)), version=1)
     table.replace(rows(("a", 2)), version=2)
