@@ -31,8 +31,11 @@ def month_hour_profile(readings: DataFrame, zone: str = UTC) -> DataFrame:
     return _per_measurement(readings, ["month", "hour"], zone, describe)
 
 
-def monthly_quantiles(readings: DataFrame, zone: str = UTC, accuracy: int = 1_000) -> DataFrame:
-    """The ``QUANTILES`` of each measurement per month, off by at most 1 / ``accuracy`` in rank."""
+def monthly_quantiles(readings: DataFrame, zone: str = UTC, accuracy: int = 250) -> DataFrame:
+    """The ``QUANTILES`` of each measurement per month, off by at most 1 / ``accuracy`` in rank.
+
+    One task merges all of a month's sketches, and their size grows with ``accuracy``.
+    """
 
     def describe(value: Column) -> list[Column]:
         estimates = F.percentile_approx(value, list(QUANTILES.values()), accuracy)

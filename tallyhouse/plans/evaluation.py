@@ -1,4 +1,4 @@
-"""Queries that judge the logged predictions of deployed models."""
+"""Queries that evaluate the logged predictions of deployed models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
