@@ -1,8 +1,8 @@
 """Parquet inputs, read in one batch or as a stream of arriving files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.sources import schemas
 
@@ -72,5 +72,12 @@ def read_sensor_series(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Match columns and nested fields by name. A missing column is an error, not a null."""
-    return rows.select(*schema.names).to(schema)
+    return rows.select(*(_as_field(F.col(field.name), field) for field in schema))
+
+
+def _as_field(value: Column, field: StructField) -> Column:
+    """Like a cast, except that the fields of a struct are matched by name, not by position."""
+    if not isinstance(field.dataType, StructType):
+        return value.cast(field.dataType).alias(field.name)
+    parts = (_as_field(value[part.name], part) for part in field.dataType)
+    return F.when(value.isNotNull(), F.struct(*parts)).alias(field.name)

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small, key_filter
+from tallyhouse.operators.merging import accepted_changes, as_merged
+from tallyhouse.sources.tables import read_table
 from tests.plans import has_broadcast_hint
 from tests.rows import bag
 
@@ -14,6 +16,14 @@ def test_long_text_counts_against_the_broadcast_limit(spark):
     assert not has_broadcast_hint(broadcast_if_small(long, max_bytes=5_000))
 
 
+def test_few_changed_keys_thin_out_the_stored_rows_before_they_are_grouped(spark, small_dir):
+    sales = read_table(spark, small_dir, "game_sales")
+    changes = sales.limit(5).withColumn("number", F.lit(1))
+    accepted = accepted_changes(as_merged(sales, "number"), changes, ["title"], "number")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_listed": 1}, {"max_listed": 1, "max_bytes": 1}])
 @pytest.mark.parametrize(
     "wanted", [[], [(1, "a"), (3, None), (3, None)], [(None, None), (2, None)]]

@@ -17,6 +17,7 @@ from tests.plans import final_plan, scan_details
         "best_teams",
         "confusion_matrix",
         "cyclic_eval_month",
+        "flat_events",
         "head_to_head",
         "league_table",
         "player_pass_accuracy",
@@ -35,7 +36,7 @@ def test_each_input_is_scanned_once_and_stays_in_the_jvm(spark, small_dir, name)
     result = QUERIES[name](spark, small_dir)
     files, plan = " ".join(result.inputFiles()), final_plan(result)
     assert plan.count("FileScan") == sum(f"/{table}.parquet" in files for table in BY_TABLE)
-    for slow_node in ("Python", "InPandas", "CartesianProduct", "NestedLoopJoin"):
+    for slow_node in ("Python", "InPandas", "lambdafunction", "CartesianProduct", "NestedLoopJoin"):
         assert slow_node not in plan
 
 
