@@ -82,10 +82,13 @@ class StoredTable:
         return [version.path for version in self._folder.since_last(_WHOLE)]
 
     def superseded_paths(self) -> list[str]:
-        """The folders that the table no longer needs, for a retention job to clear."""
-        current = self._folder.since_last(_WHOLE)
-        earlier = self._folder.attempts_up_to(current[-1].number) if current else []
-        return [version.path for version in earlier if version not in current]
+        """The folders that a retention job may clear.
+
+        The state before the newest write stays, for running readers and for a replayed batch.
+        """
+        previous = self._folder.since_last(_WHOLE, before=self.version())
+        older = self._folder.older_than(previous[0].number) if previous else []
+        return [version.path for version in older]
 
     def write(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

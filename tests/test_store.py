@@ -46,11 +46,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     assert bag(table.read()) == [("c", 3)]
 
 
-def test_files_that_were_there_before_are_left_alone(table, rows, tmp_path):
+def test_nothing_is_deleted_and_the_previous_state_is_not_superseded(table, rows, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     table.write(rows(("a", 1)))
     first = table.current_paths()
     table.write(rows(("b", 2)))
+    assert table.superseded_paths() == []
+    table.write(rows(("c", 3)))
     assert (tmp_path / "notes.txt").read_text() == "mine"
     assert table.superseded_paths() == first and Path(first[0]).exists()
 

@@ -1,7 +1,10 @@
 """Streams end with the batch result, however their input is cut and wherever they stop."""
 
 import os
+import shutil
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +106,25 @@ def test_a_stop_between_the_writes_of_a_batch_does_no_harm(
     assert table == [("L1", 1, "B", 1), ("L1", 2, "A", 0)]
 
 
+def test_a_replay_survives_compaction_and_retention(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scores, "StoredTable", partial(StoredTable, compact_after=0))
+    book, goal = scores.ScoreBook(spark, str(tmp_path)), event("A", "Shot", GOAL)
+
+    def credit_to(team: str, version: int) -> None:
+        correction = message(version, {**goal, "event_team": team})
+        book.apply(frame(spark, "event_feed", [correction]), version)
+
+    credit_to("B", 1)
+    credit_to("A", 2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(book, "_scores_after", Mock(side_effect=InterruptedError))
+        credit_to("B", 3)
+    (superseded,) = StoredTable(spark, f"{tmp_path}/ledger").superseded_paths()
+    shutil.rmtree(superseded)
+    credit_to("B", 3)
+    assert listed(book.results(), "home_team_goals", "away_team_goals") == [(0, 1)]
+
+
 def test_each_sales_file_counts_once_however_old_it_is(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
