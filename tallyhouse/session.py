@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a task write to a few folders at once instead of sorting its rows by folder first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Micro-batches and sweeps repeat their plans, and should find the compiled code still there.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
