@@ -2,6 +2,9 @@
 
 Many windows are run at once, as the columns of a ``(position, window)`` matrix of byte values in
 which ``PADDING`` fills up the shorter ones. Both directions advance in the same NumPy calls.
+
+The gates squash with ``x / sqrt(1 + x²)``. It has the shape of tanh at a quarter of the cost, and
+that cost is paid some fifty times for every byte of a corpus.
 """
 
 from typing import NamedTuple, Self
@@ -25,7 +28,7 @@ class ByteTagger(NamedTuple):
         inputs = random.normal(0, 0.2, (3, 2 * _SYMBOLS, units))
         # Update gates start out remembering, and padding shuts them so that it changes no state.
         inputs[0] += np.linspace(0, 1.5, units)
-        inputs[0, PADDING::_SYMBOLS] = 1000
+        inputs[0, PADDING::_SYMBOLS] = 1e9
         recurrent = random.normal(0, 0.5 / units**0.5, (3, 2, units, units))
         readout = random.normal(0, 1 / units**0.5, (2, labels, units))
         weights = inputs, recurrent, readout, np.zeros((labels, 1))
@@ -66,9 +69,9 @@ class ByteTagger(NamedTuple):
             before, ((update, reset, candidate), recalled) = states[position], traces[position]
             by_state = by_state + from_outputs[position]
             slopes = by_gate[:, position]
-            slopes[2] = by_state * (1 - update) * (1 - candidate * candidate)
-            slopes[1] = slopes[2] * recalled * 2 * reset * (1 - reset)
-            slopes[0] = by_state * (before - candidate) * 2 * update * (1 - update)
+            slopes[2] = by_state * (1 - update) * _steepness(candidate)
+            slopes[1] = slopes[2] * recalled * _steepness(2 * reset - 1) / 2
+            slopes[0] = by_state * (before - candidate) * _steepness(2 * update - 1) / 2
             by_carried = slopes.copy()
             by_carried[2] *= reset
             by_recurrent += before.swapaxes(1, 2) @ by_carried
@@ -91,15 +94,14 @@ class ByteTagger(NamedTuple):
         """The next state, the gates' values, and what the old state offered the candidate."""
         gates = self.inputs.take(symbols, axis=1)
         carried = state @ self.recurrent
-        # The logistic function of 2x is (1 + tanh x) / 2, which cannot overflow.
         switches = gates[:2]
         switches += carried[:2]
-        np.tanh(switches, out=switches)
+        _squash(switches)
         switches += 1
         switches *= 0.5
         update, reset, candidate = gates
         candidate += reset * carried[2]
-        np.tanh(candidate, out=candidate)
+        _squash(candidate)
         return candidate + update * (state - candidate), gates, carried[2]
 
 
@@ -134,6 +136,18 @@ def _both_ways(windows: np.ndarray) -> np.ndarray:
     return np.stack((windows, windows[::-1] + _SYMBOLS), axis=1).astype(np.intp)
 
 
+def _squash(values: np.ndarray) -> None:
+    scale = np.square(values)
+    scale += 1
+    values /= np.sqrt(scale, out=scale)
+
+
+def _steepness(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of ``_squash``, from its result."""
+    rest = np.maximum(1 - np.square(squashed), 0)
+    return rest * np.sqrt(rest)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)

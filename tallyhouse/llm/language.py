@@ -22,7 +22,7 @@ WINDOW_BYTES = 64
 
 _LETTER = r"\p{L}"
 # So many windows run side by side: enough to hide NumPy's overhead, few enough for the CPU cache.
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 _VERDICT = (
     "lang_pred string, score double, probabilities map<string, double>,"
     " byte_shares map<string, double>"
