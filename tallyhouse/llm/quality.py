@@ -7,7 +7,7 @@ applies only from a minimum length. Judging takes one pass and no shuffle.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import WORD, let, record, text_or_empty, with_fields, words_of
 
-# Classes of characters, besides lower-case or caseless letters and white space.
+# Classes of characters, besides lower-case or caseless letters and the blank.
 _RARE_CLASSES = {
+    "spaces": r"\x09-\x0D",
     "capitals": r"\p{Lu}\p{Lt}",
     "digits": r"\p{N}",
     "punctuation": r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}。、，""",
 }
-_PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_SPACES = r"\x20\x09-\x0D"
-CHARACTER_CLASSES = ("letters", "spaces", *_RARE_CLASSES, "symbols")
+_LETTERS_AND_BLANK = r"a-z\x20\p{Ll}\p{Lo}\p{Lm}\p{M}"
+CHARACTER_CLASSES = ("letters", *_RARE_CLASSES, "symbols")
 
 _PROFILES = "array<struct<lang: string, chars: array<double>, words: map<string, double>>>"
 
@@ -43,7 +43,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.22
+    max_char_distance: float = 0.2
     min_chars_to_compare: int = 200
     max_word_distance: float = 0.3
     min_words_to_compare: int = 150
@@ -125,8 +125,11 @@ def _common_word_shares(labelled: DataFrame, count: int) -> dict[str, dict[str,
         .groupBy("lang", "word")
         .agg(F.sum(weight).alias("uses"))
     )
+    # Signs can be as frequent as words in a corpus with many tables, but belong to no language.
+    standing = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]*$"), F.col("uses"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    leaders = uses.withColumn("place", place).where(F.col("place") <= count + 1).collect()
+    ranked = uses.withColumn("uses", standing).dropna().withColumn("place", place)
+    leaders = ranked.where(F.col("place") <= count + 1).collect()
     totals = {row.lang: row.uses for row in leaders if not row.word}
     return {
         name: {row.word: row.uses / total for row in leaders if row.lang == name and row.word}
@@ -176,19 +179,19 @@ def _char_shares(text: Column) -> Column:
     def without(chars: Column, members: str) -> Column:
         return F.regexp_replace(chars, f"[{members}]+", "")
 
-    # Each step looks only at what the one before has left over.
-    def counts(non_letters: Column, rare: Column) -> Column:
-        return F.array(
-            F.length(text) - F.length(non_letters),
-            F.length(non_letters) - F.length(rare),
-            *(F.length(rare) - F.length(without(rare, kind)) for kind in _RARE_CLASSES.values()),
-            F.length(without(rare, "".join(_RARE_CLASSES.values()))),
+    # One pass takes out the bulk of a text, and only what it leaves is searched class by class.
+    def counts(rare: Column, blanks: Column) -> Column:
+        breaks, *others = (
+            F.length(rare) - F.length(without(rare, kind)) for kind in _RARE_CLASSES.values()
         )
+        symbols = F.length(without(rare, "".join(_RARE_CLASSES.values())))
+        return F.array(F.length(text) - F.length(rare) - blanks, blanks + breaks, *others, symbols)
 
-    histogram = let(
-        without(text, _PLAIN_LETTERS),
-        lambda rest: let(without(rest, _SPACES), lambda rare: counts(rest, rare)),
+    parts = record(
+        rare=without(text, _LETTERS_AND_BLANK),
+        blanks=F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
     )
+    histogram = let(parts, lambda part: counts(part["rare"], part["blanks"]))
     return let(histogram, lambda bins: F.transform(bins, lambda count: count / _total(bins)))
 
 
@@ -221,20 +224,35 @@ def _word_distance(words: Column, profiles: Column, vocabulary: list[str]) -> Co
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting a text's three-word windows puts equal ones side by side, in n log n steps."""
-    count = F.array_size(words) - 2
+    """Sorting a text's three-word windows puts equal ones side by side, in n log n steps.
 
-    def window(first: Column, at: Column) -> Column:
-        return record(phrase=F.concat_ws(" ", first, words[at + 1], words[at + 2]), at=at)
+    Numbers sort far faster than texts. So windows are first sorted as one number each, with half
+    a hash above their place, and only those that share a hash are compared as texts.
+    """
+    count, place_bits = F.array_size(words) - 2, 32
+
+    def hashed(first: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, words[at + 1], words[at + 2]), place_bits) + at
+
+    def spelled(key: Column) -> Column:
+        at = key.bitwiseAND(2**place_bits - 1).cast("int")
+        return record(phrase=F.concat_ws(" ", words[at], words[at + 1], words[at + 2]), at=at)
+
+    keys = F.transform(F.slice(words, 1, count), hashed)
+    suspects = _with_twins(keys, lambda key: F.shiftright(key, place_bits))
+    starts = _with_twins(F.transform(suspects, spelled), lambda window: window["phrase"])["at"]
+    places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(count > 1, F.array_size(F.array_distinct(places))).otherwise(0)
+
+
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values that share with another the part by which they sort first."""
 
-    def covered(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
-            before, after = (F.get(ordered, i + step)["phrase"] for step in (-1, 1))
-            return (own["phrase"] == before) | (own["phrase"] == after)
+            before, after = (leading_part(F.get(ordered, i + step)) for step in (-1, 1))
+            return (leading_part(own) == before) | (leading_part(own) == after)
 
-        starts = F.filter(ordered, has_twin)["at"]
-        places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.array_size(F.array_distinct(places))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.slice(words, 1, count), window)
-    return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(values), twins)
