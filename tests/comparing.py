@@ -7,18 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.schemas import BY_TABLE
-from tallyhouse.sources.tables import table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with each table of the data folder as a view."""
     with duckdb.connect() as connection:
-        for table in BY_TABLE:
-            path = Path(table_path(data_dir, table))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
