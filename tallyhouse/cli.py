@@ -134,6 +134,12 @@ def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     job(*(read_table(spark, args.data, table) for table in tables), args.target)
 
 
+def _apply_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery of the feed into a stored event log, and refresh its season records."""
+    messages = spark.read.schema(schemas.EVENT_FEED).parquet(args.input)
+    event_log.apply_feed(messages, args.log, args.records)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a forest on a sensor series and store it."""
     readings, features = read_sensor_series(spark, args.input), FEATURE_SETS[args.features]
@@ -186,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     sales.add_argument("--separator", default=SEPARATOR)
 
     league = writing("league-report", _league_report)
-    league.add_argument("input", help="Parquet event log")
+    league.add_argument("input", help="event log: Parquet files, or a stored or merged log")
     league.add_argument("--season", default=REPORT_SEASON)
     league.add_argument("--competition", default=REPORT_COMPETITION)
 
@@ -215,6 +221,11 @@ def _parser() -> argparse.ArgumentParser:
     maintain.add_argument("data", help="folder with one <table>.parquet per input table")
     maintain.add_argument("target", help="folder of the stored table")
 
+    delivery = command("apply-feed", _apply_feed)
+    delivery.add_argument("input", help="Parquet messages")
+    delivery.add_argument("log", help="folder of a log from maintain load-events or merge-feed")
+    delivery.add_argument("--records", help="folder of the table from maintain store-records")
+
     train, score = command("train", _train), command("score", _score)
     for using_a_model in (train, score):
         using_a_model.add_argument("input", help="Parquet sensor series")

@@ -12,6 +12,7 @@ from tallyhouse.operators.league.standings import season_records
 from tallyhouse.sources import folders
 from tallyhouse.sources.schemas import MATCH_EVENTS
 from tallyhouse.sources.store import StoredTable
+from tallyhouse.sources.tables import read_event_log
 from tallyhouse.workspace import materialize, persisted
 
 _EVENT = ["event_id"]
@@ -19,14 +20,12 @@ _FOLDERS = ["season", "competition"]
 
 
 def store_by_league(events: DataFrame, path: str) -> None:
-    """Store the log with one folder per season and competition, in place of an earlier load."""
-    rows = folders.gathered_if_scattered(events.select(*MATCH_EVENTS.names), _FOLDERS)
-    _league_folders(events.sparkSession, path).write(rows)
-
+    """Store the log with one folder per season and competition, in place of an earlier load.
 
-def read_by_league(spark: SparkSession, path: str) -> DataFrame:
-    """The log of ``store_by_league``. A filter on season or competition skips the other folders."""
-    return _league_folders(spark, path).read()
+    ``read_event_log`` reads it, and ``apply_feed`` keeps it up to date.
+    """
+    rows = folders.gathered_if_scattered(events.select(*MATCH_EVENTS.names), _FOLDERS)
+    StoredTable(events.sparkSession, path, key=_EVENT, partition_by=_FOLDERS).write(rows)
 
 
 def validate_events(
@@ -83,5 +82,15 @@ def refresh_records(events: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     return affected
 
 
-def _league_folders(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, partition_by=_FOLDERS, schema=MATCH_EVENTS)
+def apply_feed(feed: DataFrame, log_path: str, records_path: str | None = None) -> None:
+    """Merge one delivery of the feed into a stored log, and keep its season records in step.
+
+    The records come first, because their refresh needs the log as it was. So running this again,
+    after a stop at any point or after it has finished, ends with the same values.
+    """
+    if StoredTable(feed.sparkSession, log_path).version() is None:
+        raise FileNotFoundError(f"No stored event log under {log_path}")
+    log = read_event_log(feed.sparkSession, log_path)
+    if records_path:
+        refresh_records(log, feed, records_path)
+    merge_feed(log, feed, log_path)

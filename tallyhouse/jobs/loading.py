@@ -36,7 +36,7 @@ def merge_into(table: StoredTable, initial: DataFrame, changes: DataFrame, seque
     key = table.key
     with persisted(merging.newest_per_key(changes, key, sequence)) as newest:
         if table.version() is not None:
-            stored = table.read(keys=newest.select(*key))
+            stored = merging.as_merged(table.read(keys=newest.select(*key)), sequence)
             table.replace(merging.accepted_changes(stored, newest, key, sequence))
             return
         stored = merging.as_merged(initial, sequence)

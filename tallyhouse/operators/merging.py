@@ -22,7 +22,7 @@ def newest_per_key(changes: DataFrame, key: Sequence[str], sequence: str) -> Dat
 def as_merged(stored: DataFrame, sequence: str) -> DataFrame:
     """Stored rows in the form of a merged table, whether or not they have ever been merged."""
     if sequence in stored.columns:
-        return stored
+        return stored.fillna({"action": "kept"})
     return stored.withColumns({sequence: F.lit(None).cast("long"), "action": F.lit("kept")})
 
 

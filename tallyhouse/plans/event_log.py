@@ -7,7 +7,7 @@ from tallyhouse.functions.football import STANDARD_RULES, has_tags
 from tallyhouse.jobs import event_log as jobs
 from tallyhouse.operators.league import audits
 from tallyhouse.operators.league.matches import LEAGUE_SEASON, MATCH
-from tallyhouse.sources.tables import read_event_log, read_table, table_path
+from tallyhouse.sources.tables import read_event_log, read_table
 from tallyhouse.workspace import new_folder
 
 
@@ -19,7 +19,7 @@ def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
         for axis in ("x", "y")
     ]
     tags = F.array_join("tags", ",").alias("tag_list")
-    events = read_event_log(spark, table_path(data_dir, "match_events"))
+    events = _events(spark, data_dir)
     return events.select("event_id", *MATCH, "event_type", "event_team", tags, *coordinates)
 
 
@@ -51,7 +51,7 @@ def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log by season and competition, and account for its rows from the stored copy."""
     path = new_folder(spark, "event-log")
     jobs.store_by_league(_events(spark, data_dir), path)
-    return audits.log_inventory(jobs.read_by_league(spark, path))
+    return audits.log_inventory(read_event_log(spark, path))
 
 
 def event_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,8 @@ EVENT_FEED = StructType(
     [*_columns(message_id=LongType(), sent_at=TimestampNTZType()), *MATCH_EVENTS]
 )
 
+MERGED_EVENTS = StructType([*MATCH_EVENTS, *_columns(message_id=LongType(), action=StringType())])
+
 EVENT_KINDS = _columns(kind_id=LongType(), event_type=StringType(), sub_event=StringType())
 
 TAG_NAMES = _columns(tag_id=LongType(), tag_name=StringType(), meaning=StringType())

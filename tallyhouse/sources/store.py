@@ -1,17 +1,21 @@
 """Result tables on plain files that change in one step, as a whole or key by key."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tallyhouse.operators.joins import broadcast_if_small, join_null_safe, key_filter
 from tallyhouse.sources.folders import folder_name, folder_text
 from tallyhouse.sources.versions import Version, VersionedFolder
 
-_WHOLE = "whole"
-_CHANGES = "changes"
+# A version holds some changed rows, some buckets with their changes folded in, or all rows.
+_CHANGES, _FOLDED, _WHOLE = "changes", "folded", "whole"
+_BUCKET = "_bucket"
 
 # A version of changes holds the new rows, and one placeholder row for every key that it clears.
 _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_placeholder", BooleanType())]
@@ -32,16 +36,56 @@ _FORMAT_OPTIONS = {
 FILE_FORMATS = tuple(_FORMAT_OPTIONS)
 
 
+def ranges_of(number: str, width: int, buckets: int = 1024) -> str:
+    """A ``bucket_by`` that keeps ``width`` neighbouring values together, in at most ``buckets``."""
+    return f"pmod({number} div {width}, {buckets})"
+
+
+class _Layout(NamedTuple):
+    """What a reader has to know about a version. It is stored beside the version's files."""
+
+    file_format: str
+    key: list[str]
+    partition_by: list[str]
+    bucket_by: str | None
+    columns: dict | None
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+    @property
+    def bucket(self) -> Column:
+        return F.ifnull(F.expr(self.bucket_by).cast("long"), F.lit(0))
+
+
+class _Part(NamedTuple):
+    """One bucket of a version, or the whole version if the table has no buckets."""
+
+    version: Version
+    bucket: int | None
+
+    @property
+    def path(self) -> str:
+        return self.version.path + ("" if self.bucket is None else f"/{_BUCKET}={self.bucket}")
+
+
 class StoredTable:
     """A table in a folder of its own. Readers see a write either completely or not at all.
 
+    The arguments and the columns' types are stored with every version, so a reader, or a job that
+    only replaces rows, needs nothing but the path.
+
     Args:
-        key: The columns by which ``replace`` exchanges rows. Several rows may share a key. It is
-            stored with the changes, so a reader need not know it.
-        partition_by: Text columns, never null, that get a folder for each value.
-        schema: Lets the table read as empty before its first write. Text files and partitioned
-            folders that another process wrote need it for their types.
-        compact_after: After this many replacements the table is rewritten, which bounds the
+        key: The columns by which ``replace`` exchanges rows, and by which files are sorted.
+            Several rows may share a key.
+        partition_by: Text columns, never null, that get a folder ``by_<column>=`` for each value.
+            The files hold those columns too, because folder names have to be encoded.
+        bucket_by: An SQL expression over key columns that gives a bounded number of integers. Each
+            gets a folder. A lookup then reads, and a compaction rewrites, only the buckets that it
+            touches, so keys that change at about the same time should share one.
+        schema: Lets the table read as empty before its first write.
+        compact_after: After this many replacements the changes are folded in, which bounds the
             number of folders that a reader has to combine.
     """
 
@@ -52,19 +96,19 @@ class StoredTable:
         *,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
         file_format: str = "parquet",
         schema: StructType | str | None = None,
         compact_after: int = 30,
     ):
         if file_format not in FILE_FORMATS:
             raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
-        if key and (partition_by or file_format != "parquet"):
-            raise ValueError("A table with a key is stored as Parquet, without partitions.")
+        if key and file_format != "parquet":
+            raise ValueError("A table with a key is stored as Parquet.")
         self.key = list(key)
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._partition_by = list(partition_by)
-        self._format = file_format
+        self._new_layout = _Layout(file_format, self.key, list(partition_by), bucket_by, None)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._compact_after = compact_after
 
@@ -78,8 +122,9 @@ class StoredTable:
         return number <= (self.version() or 0)
 
     def current_paths(self) -> list[str]:
-        """The folders that make up the table. After ``write`` that is one, readable by any tool."""
-        return [version.path for version in self._folder.since_last(_WHOLE)]
+        """The folders that make up the table. After ``write``, any tool can read them."""
+        settled, changes = self._parts(self._folder.since_last(_WHOLE))
+        return [part.path for part in settled + changes]
 
     def superseded_paths(self) -> list[str]:
         """The folders that a retention job may clear.
@@ -87,94 +132,182 @@ class StoredTable:
         The state before the newest write stays, for running readers and for a replayed batch.
         """
         previous = self._folder.since_last(_WHOLE, before=self.version())
-        older = self._folder.older_than(previous[0].number) if previous else []
-        return [version.path for version in older]
+        if not previous:
+            return []
+        needed = {part for parts in self._parts(previous) for part in parts}
+        in_use = {part.version for part in needed}
+        older = self._folder.older_than(previous[-1].number)
+        spare = {part for version in in_use for part in self._parts_of(version)} - needed
+        return sorted(item.path for item in [*(set(older) - in_use), *spare])
 
     def write(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._save(rows, (self.version() or 0) + 1, _WHOLE)
+        self._write_whole(rows, (self.version() or 0) + 1)
 
     def replace(
         self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
     ) -> None:
         """Exchange the stored rows of the keys in ``rows`` for these, and leave all others alone.
 
-        Only the changes are written. Keys in ``cleared`` lose their stored rows even if they get
-        no new ones. A caller that may repeat itself, such as a replayed micro-batch, passes its
-        own rising ``version``; one that the table has already reached is not written again.
+        Only the changes are written. Columns that they add are null in all other rows. Keys in
+        ``cleared`` lose their stored rows even if they get no new ones. A caller that may repeat
+        itself, such as a replayed micro-batch, passes its own rising ``version``; one that the
+        table has already reached is not written again.
         """
-        if not self.key:
-            raise ValueError("Rows can be replaced only in a table with a key.")
         current = self._folder.since_last(_WHOLE)
+        layout = self._layout(current[-1]) if current else self._new_layout
+        key = layout.key or self.key
+        if not key:
+            raise ValueError("Rows can be replaced only in a table with a key.")
         if not current:
-            self._save(rows, version or 1, _WHOLE)
+            self._write_whole(rows, version or 1)
             return
         number = version or current[-1].number + 1
         if number <= current[-1].number:
             return
+        added = [field for field in rows.schema if field.name not in layout.schema.names]
+        columns = StructType([*layout.schema, *added]).toNullable().jsonValue()
         changes = rows.withColumn("_placeholder", F.lit(False))
         if cleared is not None:
-            placeholders = cleared.select(*self.key, F.lit(True).alias("_placeholder"))
+            placeholders = cleared.select(*key, F.lit(True).alias("_placeholder"))
             changes = changes.unionByName(placeholders, allowMissingColumns=True)
-        stamp = F.lit(number).cast("long").alias("_version", metadata={"key": self.key})
-        self._save(changes.select("*", stamp), number, _CHANGES)
-        if len(current) > self._compact_after:
-            self._save(self.read(), number, _WHOLE)
+        changes = changes.withColumn("_version", F.lit(number).cast("long"))
+        self._save(changes, number, _CHANGES, layout._replace(key=key, columns=columns))
+        if len(_pending(current)) >= self._compact_after:
+            self._compact()
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The rows of the table, or only those that match a row of ``keys`` on key columns.
 
-        With ``before``, the table as it was before that version was written.
+        Those must include the columns of ``bucket_by``. With ``before``, the result is the table
+        as it was before that version was written.
         """
         current = self._folder.since_last(_WHOLE, before)
         if not current:
-            return self._empty()
-        wanted = key_filter(keys) if keys is not None else (lambda rows: rows)
-        whole = wanted(self._load_whole(current[0]))
-        if len(current) == 1:
-            return whole
-        changes = wanted(self._load_changes(current[1:], whole.schema))
-        key = self.key or self._load_changes(current[-1:]).schema["_version"].metadata["key"]
-        last_change = changes.groupBy(*key).agg(F.max("_version").alias("_version"))
-        last_change = broadcast_if_small(last_change)
-        changed = join_null_safe(changes, last_change, last_change.columns, "left_semi")
-        unchanged = join_null_safe(whole, last_change, key, "left_anti")
-        return unchanged.unionByName(_new_rows(changed))
+            return self._empty(self._schema)
+        layout = self._layout(current[-1])
+        settled, changes = self._parts(current)
+        if keys is None:
+            return self._combined(settled, changes, layout)
+        if len({part.bucket for part in settled + changes}) > 1:
+            touched = set(keys.select(layout.bucket).distinct().toArrow()[0].to_pylist())
+            settled, changes = _among(settled, touched), _among(changes, touched)
+        return self._combined(settled, changes, layout, key_filter(keys))
 
     def written_in(self, number: int) -> DataFrame:
         """The rows that one version wrote, without those that it left alone."""
         # A compaction shares its number with the changes that caused it, and sorts after them.
         version = self._folder.numbered(number)[0]
-        if version.kind == _WHOLE:
-            return self._load_whole(version)
-        return _new_rows(self._load_changes([version], self._schema))
+        parts, layout = self._parts_of(version), self._layout(version)
+        if version.kind == _CHANGES:
+            return _new_rows(self._load(parts, layout, _CHANGE_FIELDS))
+        return self._load_settled(parts, layout)
+
+    def _write_whole(self, rows: DataFrame, number: int) -> None:
+        columns = rows.schema.toNullable().jsonValue()
+        self._save(rows, number, _WHOLE, self._new_layout._replace(columns=columns))
 
-    def _save(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _compact(self) -> None:
+        current = self._folder.since_last(_WHOLE)
+        number, layout = current[-1].number, self._layout(current[-1])
+        settled, changes = self._parts(current)
+        touched = {part.bucket for part in changes}
+        rows = self._combined(_among(settled, touched), changes, layout)
+        if not layout.bucket_by:
+            self._save(rows, number, _WHOLE, layout)
+            return
+        gathered = rows.withColumn(_BUCKET, layout.bucket).hint("rebalance", _BUCKET)
+        # A bucket that has lost all its rows still needs a folder, to hide its earlier one.
+        self._save(gathered, number, _FOLDED, layout, [f"{_BUCKET}={n}" for n in touched])
+
+    def _save(
+        self, rows: DataFrame, number: int, kind: str, layout: _Layout, folders: Sequence[str] = ()
+    ) -> None:
+        places = {_BUCKET: layout.bucket} if layout.bucket_by else {}
+        if kind != _CHANGES:
+            places |= {f"by_{name}": folder_name(name) for name in layout.partition_by}
+        rows = rows.withColumns(places)
+        if layout.key:
+            rows = rows.sortWithinPartitions(*places, *layout.key)
         target = self._folder.begin(number, kind)
-        named = rows.withColumns({name: folder_name(name) for name in self._partition_by})
-        writer = named.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.partitionBy(*self._partition_by).save(target.path)
+        self._folder.prepare(target, json.dumps(layout._asdict()), folders)
+        options = _FORMAT_OPTIONS[layout.file_format]
+        rows.write.save(target.path, layout.file_format, "append", list(places), **options)
         self._folder.finish(target)
-        if kind == _WHOLE:
-            self._schema = rows.schema
 
-    def _load_whole(self, version: Version) -> DataFrame:
-        options = _FORMAT_OPTIONS[self._format]
-        rows = self._spark.read.load(version.path, self._format, self._schema, **options)
-        rows = rows.withColumns({name: folder_text(name) for name in self._partition_by})
-        return rows.select(*self._schema.names) if self._schema else rows
+    def _layout(self, version: Version) -> _Layout:
+        return _Layout(**json.loads(self._folder.description(version)))
+
+    def _parts_of(self, version: Version) -> list[_Part]:
+        if not self._layout(version).bucket_by:
+            return [_Part(version, None)]
+        return [_Part(version, number) for number in self._folder.subfolders(version, _BUCKET)]
+
+    def _parts(self, versions: list[Version]) -> tuple[list[_Part], list[_Part]]:
+        """The newest settled rows of each bucket, and the changes that are not folded in yet."""
+        bases = (version for version in versions if version.kind != _CHANGES)
+        settled = {part.bucket: part for version in bases for part in self._parts_of(version)}
+        changes = [part for version in _pending(versions) for part in self._parts_of(version)]
+        return list(settled.values()), changes
+
+    def _combined(
+        self,
+        settled: list[_Part],
+        pending: list[_Part],
+        layout: _Layout,
+        wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        rows = wanted(self._load_settled(settled, layout))
+        if not pending:
+            return rows
+        changes = wanted(self._load(pending, layout, _CHANGE_FIELDS))
+        last_change = changes.groupBy(*layout.key).agg(F.max("_version").alias("_version"))
+        last_change = broadcast_if_small(last_change)
+        changed = join_null_safe(changes, last_change, last_change.columns, "left_semi")
+        unchanged = join_null_safe(rows, last_change, layout.key, "left_anti")
+        return unchanged.unionByName(_new_rows(changed))
+
+    def _load_settled(self, parts: list[_Part], layout: _Layout) -> DataFrame:
+        """Partition columns are taken from the folder names, so filters on them skip folders."""
+        if not (parts and layout.partition_by):
+            return self._load(parts, layout)
+        folders = [StructField(f"by_{name}", StringType()) for name in layout.partition_by]
+        scans = (
+            self._reader(layout, folders)
+            .option("basePath", version.path)
+            .load([part.path for part in parts if part.version == version])
+            for version in {part.version for part in parts}
+        )
+        texts = {name: folder_text(f"by_{name}") for name in layout.partition_by}
+        return reduce(DataFrame.union, scans).withColumns(texts).select(*layout.schema.names)
 
-    def _load_changes(
-        self, versions: Sequence[Version], schema: StructType | None = None
+    def _load(
+        self, parts: list[_Part], layout: _Layout, extra: Sequence[StructField] = ()
     ) -> DataFrame:
-        layout = StructType([*schema, *_CHANGE_FIELDS]) if schema else None
-        return self._spark.read.load([version.path for version in versions], "parquet", layout)
+        if not parts:
+            return self._empty(StructType([*layout.schema, *extra]))
+        reader = self._reader(layout, extra).option("recursiveFileLookup", True)
+        return reader.load([part.path for part in parts])
+
+    def _reader(self, layout: _Layout, extra: Sequence[StructField]) -> DataFrameReader:
+        reader = self._spark.read.schema(StructType([*layout.schema, *extra]))
+        return reader.format(layout.file_format).options(**_FORMAT_OPTIONS[layout.file_format])
 
-    def _empty(self) -> DataFrame:
-        if self._schema is None:
+    def _empty(self, schema: StructType | None) -> DataFrame:
+        if schema is None:
             raise FileNotFoundError(f"No finished version under {self._folder.path}")
         # The limit tells the optimizer that there are no rows, so joins with them cost nothing.
-        return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.createDataFrame([], schema).limit(0)
+
+
+def _pending(versions: list[Version]) -> list[Version]:
+    """The versions of changes since the last one of another kind."""
+    bases = [place for place, version in enumerate(versions) if version.kind != _CHANGES]
+    return versions[max(bases, default=-1) + 1 :]
+
+
+def _among(parts: list[_Part], buckets: set[int | None]) -> list[_Part]:
+    return [part for part in parts if part.bucket in buckets]
 
 
 def _new_rows(changes: DataFrame) -> DataFrame:

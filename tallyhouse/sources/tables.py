@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.operators.merging import as_merged
 from tallyhouse.sources import schemas
+from tallyhouse.sources.store import StoredTable
+from tallyhouse.sources.versions import VersionedFolder
 
 # A stream takes about this much input per micro-batch, so a backlog is worked off in steps.
 BATCH_BYTES = 64 * 2**30
 
 # Column names of event logs exported in camel case, and what this library calls them.
-_CAMEL_CASE_EVENT_COLUMNS = {
+EVENT_EXPORT_NAMES = {
     "matchId": "match_id",
     "eventId": "event_id",
     "homeTeam": "home_team",
@@ -25,6 +28,7 @@ _CAMEL_CASE_EVENT_COLUMNS = {
     "enPosition": "end_position",
     "endPosition": "end_position",
 }
+SENSOR_EXPORT_NAMES = {"time": "unix_time", "site": "site_id"}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -32,8 +36,15 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a data folder, by its declared schema."""
-    return spark.read.schema(schemas.BY_TABLE[table]).parquet(table_path(data_dir, table))
+    """One table of a data folder, by its declared schema: plain Parquet, or a ``StoredTable``."""
+    path = table_path(data_dir, table)
+    if table == "match_events":
+        return read_event_log(spark, path)
+    if table == "sensor_minutes":
+        return read_sensor_series(spark, path)
+    if VersionedFolder(spark, path).is_in_use():
+        return _conformed(StoredTable(spark, path).read(), schemas.BY_TABLE[table], path)
+    return spark.read.schema(schemas.BY_TABLE[table]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -55,24 +66,50 @@ def arrival_options(batch_bytes: int) -> dict[str, str]:
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """An event log with snake-case or camel-case columns, brought to the declared schema."""
-    events = spark.read.parquet(path).withColumnsRenamed(_CAMEL_CASE_EVENT_COLUMNS)
-    return _conformed(events, schemas.MATCH_EVENTS)
+    """An event log brought to the declared schema. A missing column is an error.
+
+    ``path`` holds Parquet files with snake-case or camel-case columns, or a log that this library
+    has loaded or merged. In a loaded log, a filter on season or competition skips the other
+    folders. A merged one keeps ``message_id`` and ``action``, which the next merge needs.
+    """
+    events = _stored_or_plain(spark, path).withColumnsRenamed(EVENT_EXPORT_NAMES)
+    if "action" not in events.columns or "message_id" not in events.columns:
+        return _conformed(events, schemas.MATCH_EVENTS, path)
+    return _conformed(as_merged(events, "message_id"), schemas.MERGED_EVENTS, path)
 
 
 def read_sensor_series(spark: SparkSession, path: str) -> DataFrame:
-    """Sensor readings brought to the declared schema.
+    """Sensor readings brought to the declared schema. A missing column is an error.
 
-    The export of a single building calls its clock ``time`` and has no site; it becomes site 0.
+    An export calls its clock ``time`` and has no site column. Folders such as ``site=7`` tell the
+    site, and without them the readings are those of site 0.
     """
-    readings = spark.read.parquet(path).withColumnRenamed("time", "unix_time")
+    readings = _stored_or_plain(spark, path)
+    names = {old: new for old, new in SENSOR_EXPORT_NAMES.items() if new not in readings.columns}
+    readings = readings.withColumnsRenamed(names)
     if "site_id" not in readings.columns:
         readings = readings.withColumn("site_id", F.lit(0))
-    return _conformed(readings, schemas.SENSOR_MINUTES)
+    return _conformed(readings, schemas.SENSOR_MINUTES, path)
+
+
+def _stored_or_plain(spark: SparkSession, path: str) -> DataFrame:
+    if VersionedFolder(spark, path).is_in_use():
+        return StoredTable(spark, path).read()
+    return spark.read.parquet(path)
+
+
+def _conformed(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
+    found = {field.name.lower(): field for field in rows.schema.toNullable()}
+    if missing := [name for name in schema.names if name not in found]:
+        raise ValueError(f"{path} lacks the columns {', '.join(map(_with_export_name, missing))}.")
+    return rows.select(
+        *(f.name if found[f.name] == f else _as_field(F.col(f.name), f) for f in schema)
+    )
 
 
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*(_as_field(F.col(field.name), field) for field in schema))
+def _with_export_name(name: str) -> str:
+    pairs = (EVENT_EXPORT_NAMES | SENSOR_EXPORT_NAMES).items()
+    return next((f"{name} ({exported})" for exported, own in pairs if own == name), name)
 
 
 def _as_field(value: Column, field: StructField) -> Column:

@@ -8,11 +8,13 @@ writer at a time.
 
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
+_DESCRIPTION = "_layout.json"
 _LISTED_NAME = re.compile(r"/(v(\d+)-([a-z]+)-[0-9a-f]+)[,}]")
 
 
@@ -31,6 +33,14 @@ class VersionedFolder:
         self._java = spark._jvm
         self._hadoop_path = self._java.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # A finished version never changes, so a long-running stream asks about each only once.
+        self._finished: set[Version] = set()
+        self._descriptions: dict[Version, str] = {}
+        self._listings: dict[Version, str] = {}
+
+    def is_in_use(self) -> bool:
+        """Whether any version has been begun here, as opposed to plain files or nothing."""
+        return bool(self._attempts())
 
     def since_last(self, kind: str, before: int | None = None) -> list[Version]:
         """The newest finished version of ``kind`` and all finished ones after it, oldest first."""
@@ -51,6 +61,32 @@ class VersionedFolder:
         """A place to write a version to. Readers ignore it until it is finished."""
         return Version(number, kind, f"{self.path}/v{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
 
+    def prepare(self, version: Version, description: str, subfolders: Iterable[str] = ()) -> None:
+        """Create a version's folder with a text that describes it, ahead of its data."""
+        stream = self._files.create(self._hadoop_path(version.path, _DESCRIPTION), False)
+        try:
+            stream.write(description.encode())
+        finally:
+            stream.close()
+        for name in subfolders:
+            self._files.mkdirs(self._hadoop_path(version.path, name))
+
+    def description(self, version: Version) -> str:
+        """The text that a finished version was prepared with."""
+        if version not in self._descriptions:
+            stream = self._files.open(self._hadoop_path(version.path, _DESCRIPTION))
+            try:
+                self._descriptions[version] = stream.readAllBytes().decode()
+            finally:
+                stream.close()
+        return self._descriptions[version]
+
+    def subfolders(self, version: Version, column: str) -> list[int]:
+        """The numbers in a finished version's folders ``<column>=<number>``."""
+        if version not in self._listings:
+            self._listings[version] = self._listing(version.path)
+        return [int(n) for n in re.findall(rf"/{column}=(-?\d+)[,}}]", self._listings[version])]
+
     def finish(self, version: Version) -> None:
         """Mark a version as finished, unless Spark's own commit has already done so."""
         if not self._is_finished(version):
@@ -61,16 +97,22 @@ class VersionedFolder:
         return sorted(version for version in self._attempts() if version.number < number)
 
     def _is_finished(self, version: Version) -> bool:
-        return self._files.exists(self._hadoop_path(version.path, _MARKER))
+        if version in self._finished:
+            return True
+        if self._files.exists(self._hadoop_path(version.path, _MARKER)):
+            self._finished.add(version)
+        return version in self._finished
 
     def _attempts(self) -> list[Version]:
-        folder = self._hadoop_path(self.path)
-        if not self._files.exists(folder):
-            return []
-        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(folder))
-        # Fetching the listing as one text, {a,b,...}, saves calls into the JVM for every entry.
-        listing = self._java.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return [
             Version(int(number), kind, f"{self.path}/{name}")
-            for name, number, kind in _LISTED_NAME.findall(listing)
+            for name, number, kind in _LISTED_NAME.findall(self._listing(self.path))
         ]
+
+    def _listing(self, path: str) -> str:
+        """A folder's entries as one text, {a,b,...}, which saves calls into the JVM for each."""
+        folder = self._hadoop_path(path)
+        if not self._files.isDirectory(folder):
+            return ""
+        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(folder))
+        return self._java.org.apache.commons.lang3.ArrayUtils.toString(paths)

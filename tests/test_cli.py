@@ -1,11 +1,15 @@
 """The command line, run against the session of the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
 from tallyhouse.jobs.reports import ReportFolder
+from tallyhouse.plans import event_log_sql, league_sql
 from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.sources.store import StoredTable
+from tallyhouse.sources.tables import table_path
+from tests.comparing import assert_matches_sql
 from tests.rows import GOAL, bag, deliver, event, message, reading, sale
 
 
@@ -80,3 +84,28 @@ def test_a_stream_that_starts_from_stored_rows_asks_for_them(run, tmp_path):
         run("stream", "match-scores", inbox, tmp_path / "job")
     printed = run("stream", "match-scores", inbox, tmp_path / "job", "--history", log)
     assert "|A|B|2|0|" in printed.replace(" ", "")
+
+
+def test_a_log_that_was_loaded_twice_is_reported_on(run, spark, tmp_path):
+    league = "Nømüsk 1/2"
+    for winner in ("A", "B"):
+        deliver(tmp_path / winner, "match_events", [event(winner, "Shot", GOAL, competition=league)])
+        run("maintain", "load-events", tmp_path / winner, tmp_path / "log")
+    run("league-report", tmp_path / "log", "--competition", league, "--output", tmp_path / "out")
+    table = ReportFolder(spark, str(tmp_path / "out")).read("league_table")
+    assert bag(table, "pos", "team", "pts") == [(1, "B", 3), (2, "A", 0)]
+
+
+def test_feeds_applied_one_by_one_equal_a_full_recount(run, spark, awkward_dir, tmp_path):
+    log, records = table_path(tmp_path / "stored", "match_events"), str(tmp_path / "records")
+    run("maintain", "load-events", awkward_dir, log)
+    run("maintain", "store-records", tmp_path / "stored", records)
+    messages = pq.read_table(table_path(awkward_dir, "event_feed")).to_pylist()
+    halves = [deliver(tmp_path / str(half), "event_feed", messages[half::2]) for half in (0, 1)]
+    for delivery in (*halves, halves[0]):
+        run("apply-feed", delivery, log, "--records", records)
+    merged = f"({event_log_sql.MERGED_EVENTS})"
+    assert_matches_sql(StoredTable(spark, records).read(), league_sql.records(merged), awkward_dir)
+    results = QUERIES["match_results"](spark, str(tmp_path / "stored"))
+    assert_matches_sql(results, league_sql.results(merged), awkward_dir)
+    assert StoredTable(spark, log).written_in(4).isEmpty()

@@ -11,7 +11,7 @@ from tallyhouse.operators.league.matches import within
 from tallyhouse.plans import event_log_sql, league_sql, play_sql
 from tallyhouse.sources.archive import restored_deliveries
 from tallyhouse.sources.store import StoredTable
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import read_event_log, read_table, table_path
 from tallyhouse.sources.versions import VersionedFolder
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.plans import scan_details
@@ -86,10 +86,10 @@ def test_the_stored_log_is_an_exact_copy_also_after_a_second_load(spark, awkward
     events = read_table(spark, awkward_dir, "match_events")
     event_log.store_by_league(frame(spark, "match_events", [event(season="stale")]), str(tmp_path))
     event_log.store_by_league(events, str(tmp_path))
-    stored = event_log.read_by_league(spark, str(tmp_path))
+    stored = read_event_log(spark, str(tmp_path))
     assert stored.dtypes == events.dtypes
     assert_same_rows(listed(stored), listed(events))
-    assert list(tmp_path.glob("*/season=2017-2018/competition=English Premier League"))
+    assert list(tmp_path.glob("*/by_season=2017-2018/by_competition=English Premier League"))
     pruning = scan_details(within(stored, "2017-2018", "a=b"), "PartitionFilters")
     assert "2017-2018" in pruning and "a=b" in pruning
 
@@ -142,10 +142,12 @@ def test_the_league_job_writes_every_report_and_releases_its_cache(spark, sample
 
 def test_tables_are_published_as_csv_with_a_header_per_season(spark, tmp_path):
     league.publish_tables(frame(spark, "match_events", [event("A", "Shot", GOAL)]), str(tmp_path))
-    (published,) = tmp_path.glob("*/season=2017-2018/*.csv")
+    (published,) = tmp_path.glob("*/by_season=2017-2018/*.csv")
     header, first, _ = published.read_text().splitlines()
-    assert header == "competition,pos,team,pld,w,d,l,gf,ga,gd,pts,pass_ratio"
-    assert first.startswith("L1,1,A,1,1,0,0,1,0,+1,3,")
+    assert header == "competition,season,pos,team,pld,w,d,l,gf,ga,gd,pts,pass_ratio"
+    assert first.startswith("L1,2017-2018,1,A,1,1,0,0,1,0,+1,3,")
+    fresh = StoredTable(spark, str(tmp_path)).read()
+    assert bag(fresh, "season", "pos", "gd", "pts")[0] == ("2017-2018", 1, "+1", 3)
 
 
 def test_all_reports_can_be_resumed_and_run_again(spark, small_dir, output, monkeypatch):

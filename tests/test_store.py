@@ -1,12 +1,13 @@
 """Stored tables: complete writes, replacement by key, and replays."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import gathered_if_scattered
-from tallyhouse.sources.store import FILE_FORMATS, StoredTable
+from tallyhouse.sources.store import FILE_FORMATS, StoredTable, ranges_of
 from tests.plans import final_plan
 from tests.rows import bag
 
@@ -28,7 +29,7 @@ def test_awkward_text_survives_every_format(spark, tmp_path, rows, file_format):
     written = rows(("+5", 1), ("", 2), (None, None), (' a, "b"\n\\ ', 4), ("Ørn", 5))
     table = StoredTable(spark, str(tmp_path), file_format=file_format)
     table.write(written)
-    assert bag(table.read()) == bag(written)
+    assert bag(StoredTable(spark, str(tmp_path)).read()) == bag(written)
 
 
 def test_a_table_can_be_rewritten_from_itself(table, rows):
@@ -93,7 +94,8 @@ def test_any_text_can_name_a_folder_and_paths_stay_ascii(spark, tmp_path, rows):
     written = rows(*((key, 1) for key in ["", "007", "a/b=c", "50% + more", "%C3%98", "Ørn +1"]))
     table = StoredTable(spark, str(tmp_path), partition_by=["key"])
     table.write(written)
-    assert bag(table.read()) == bag(written)
+    assert bag(StoredTable(spark, str(tmp_path)).read()) == bag(written)
+    assert bag(spark.read.parquet(*table.current_paths()), "key", "value") == bag(written)
     assert all(path.name.isascii() for path in tmp_path.rglob("*"))
 
 
@@ -109,3 +111,37 @@ def test_an_unwritten_table_reads_as_empty_only_if_it_has_a_schema(spark, table,
     assert StoredTable(spark, str(tmp_path), schema=SCHEMA).read().isEmpty()
     with pytest.raises(FileNotFoundError):
         table.read()
+
+
+def test_changes_can_move_a_row_to_another_folder_and_add_columns(spark, tmp_path, rows):
+    first = StoredTable(spark, str(tmp_path), key=["value"], partition_by=["key"])
+    first.write(rows(("Ørn", 1), ("Ørn", 2)))
+    for compact_after in (30, 0):
+        later = StoredTable(spark, str(tmp_path), compact_after=compact_after)
+        later.replace(rows(("b", 1)).withColumn("note", F.lit("moved")))
+        assert bag(first.read()) == [("b", 1, "moved"), ("Ørn", 2, None)]
+
+
+def test_lookups_and_compaction_leave_other_buckets_alone(spark, tmp_path, rows):
+    def files(found) -> set[str]:
+        return set(found.inputFiles())
+
+    layout = {"key": ["value"], "bucket_by": ranges_of("value", 10)}
+    table = StoredTable(spark, str(tmp_path), compact_after=1, **layout)
+    table.write(rows(("old", None), ("old", 11), ("old", 12), ("old", 21), ("old", 31)))
+    untouched = files(table.read(keys=rows(("", 31)).select("value")))
+    assert len(untouched) == 1 and len(files(table.read())) == 4
+
+    table.replace(rows(("new", 11), ("new", None)), cleared=rows(("", 21)))
+    table.replace(rows(("new", 41)))
+    (folded,) = tmp_path.glob("*-folded-*")
+    assert sorted(path.name[-1] for path in folded.glob("_bucket=*")) == ["0", "1", "2", "4"]
+    assert {name for name in files(table.read()) if folded.name not in name} == untouched
+
+    table.replace(rows(("newer", 41)))
+    for path in table.superseded_paths():
+        shutil.rmtree(path)
+    fresh = StoredTable(spark, str(tmp_path))
+    expected = [("new", None), ("new", 11), ("newer", 41), ("old", 12), ("old", 31)]
+    assert bag(fresh.read()) == expected and ("new", 41) in bag(fresh.read(before=4))
+    assert len(list(tmp_path.glob("*-whole-*/_bucket=*"))) == 1
