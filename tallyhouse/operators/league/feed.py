@@ -10,14 +10,18 @@ from tallyhouse.operators.league.passing import pass_totals
 CONFIRMATION_SECONDS = 60
 
 
-def pass_windows(
-    messages: DataFrame, duration: str = "15 minutes", rules: EventRules = STANDARD_RULES
-) -> DataFrame:
-    """Each team's reported passes per match and window. This also works on a stream."""
+def reported_passes(messages: DataFrame, rules: EventRules = STANDARD_RULES) -> DataFrame:
+    """The messages that report a pass, narrowed to its ``team`` and whether it was ``accurate``."""
+    team, accurate = F.col("event_team").alias("team"), rules.is_successful_pass().alias("accurate")
+    passes = messages.where(rules.is_pass())
+    return passes.select("message_id", "sent_at", "match_id", team, accurate)
+
+
+def pass_windows(passes: DataFrame, duration: str = "15 minutes") -> DataFrame:
+    """Each team's ``reported_passes`` per match and window. This also works on a stream."""
     return (
-        messages.where(rules.is_pass())
-        .groupBy(F.window("sent_at", duration), "match_id", F.col("event_team").alias("team"))
-        .agg(*pass_totals(rules))
+        passes.groupBy(F.window("sent_at", duration), "match_id", "team")
+        .agg(*pass_totals(F.col("accurate")))
         .select(F.col("window.start").alias("window_start"), "*")
         .drop("window")
     )

@@ -19,9 +19,9 @@ from tallyhouse.operators.ranking import top_per_group
 _WORST_FIRST = ["pass_success_ratio", "competition", "team", "season"]
 
 
-def pass_totals(rules: EventRules = STANDARD_RULES) -> list[Column]:
+def pass_totals(is_successful: Column) -> list[Column]:
     """Aggregates over a group of passes: how many, how many arrived, and that as a percentage."""
-    attempted, successful = F.count("*"), F.count_if(rules.is_successful_pass())
+    attempted, successful = F.count("*"), F.count_if(is_successful)
     return [
         attempted.alias("total_passes"),
         successful.alias("successful_passes"),
@@ -59,7 +59,7 @@ def player_pass_accuracy(events: DataFrame, rules: EventRules = STANDARD_RULES)
     appearances = (
         events.where(rules.is_pass() & F.isnotnull("event_team"))
         .groupBy(*LEAGUE_SEASON, F.col("event_team").alias("team"), "event_player_id", "match_id")
-        .agg(*pass_totals(rules))
+        .agg(*pass_totals(rules.is_successful_pass()))
     )
     attempted, successful = F.sum("total_passes"), F.sum("successful_passes")
     pooled = percent(successful, attempted)
@@ -81,7 +81,7 @@ def pass_zones(events: DataFrame, rules: EventRules = STANDARD_RULES) -> DataFra
     return (
         events.where(rules.is_pass() & on_pitch("start_position"))
         .groupBy(*LEAGUE_SEASON, zone_of(start.x).alias("zone_x"), zone_of(start.y).alias("zone_y"))
-        .agg(*pass_totals(rules), F.avg(gain).alias("mean_gain"))
+        .agg(*pass_totals(rules.is_successful_pass()), F.avg(gain).alias("mean_gain"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.football import STANDARD_RULES, EventRules
 from tallyhouse.operators.league import feed as reports
-from tallyhouse.sources.store import StoredTable
+from tallyhouse.sources.store import StoredTable, ranges_of
 from tallyhouse.streaming.runner import LiveTable, append_rows, for_each_batch, keep_aggregate
 from tallyhouse.workspace import persisted
 
@@ -42,10 +42,9 @@ def pass_windows(
     feed: DataFrame, folder: str, every: str | None = None, rules: EventRules = STANDARD_RULES
 ) -> LiveTable:
     """Keep each team's passes per match and quarter of an hour."""
-    needed = ["message_id", "sent_at", "match_id", "event_team", "event_type", "tags"]
-    passes = first_deliveries(feed.where(rules.is_pass()).select(*needed))
-    windows = reports.pass_windows(passes, rules=rules)
-    return keep_aggregate(windows, ["window_start", "match_id", "team"], folder, every)
+    windows = reports.pass_windows(first_deliveries(reports.reported_passes(feed, rules)))
+    by_day = ranges_of("unix_date(date(window_start))", 1)
+    return keep_aggregate(windows, ["window_start", "match_id", "team"], folder, every, by_day)
 
 
 def goal_confirmations(
@@ -60,8 +59,19 @@ def goal_confirmations(
     spark = feed.sparkSession
     minute = F.floor(F.col("sent_micros") / (reports.CONFIRMATION_SECONDS * 1_000_000))
     arriving = reports.goal_signals(feed, rules).withColumn("minute", minute)
-    signals = StoredTable(spark, f"{folder}/signals", key=["match_id", "minute", "message_id"])
-    goals = StoredTable(spark, f"{folder}/table", key=["message_id"], schema=_CONFIRMATION_SCHEMA)
+    signals = StoredTable(
+        spark,
+        f"{folder}/signals",
+        key=["match_id", "minute", "message_id"],
+        bucket_by=ranges_of("minute", 24 * 60),
+    )
+    goals = StoredTable(
+        spark,
+        f"{folder}/table",
+        key=["message_id"],
+        bucket_by=ranges_of("message_id", 2**26),
+        schema=_CONFIRMATION_SCHEMA,
+    )
 
     def apply(batch: DataFrame, version: int) -> None:
         with persisted(batch.distinct()) as new:

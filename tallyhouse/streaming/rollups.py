@@ -6,7 +6,9 @@ each task before the shuffle, and its state is no larger than the stored result.
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.calendar import DAY_SECONDS
 from tallyhouse.operators import metrics, sales, sensor_stats
+from tallyhouse.sources.store import ranges_of
 from tallyhouse.streaming.runner import LiveTable, keep_aggregate
 
 
@@ -25,7 +27,8 @@ def publisher_totals(
 def hourly_means(readings: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each site's mean measurements per hour."""
     means = sensor_stats.hourly_means(readings)
-    return keep_aggregate(means, ["site_id", "hour_start"], folder, every)
+    by_week = ranges_of("hour_start", 7 * DAY_SECONDS)
+    return keep_aggregate(means, ["site_id", "hour_start"], folder, every, by_week)
 
 
 def model_monitor(score_log: DataFrame, folder: str, every: str | None = None) -> LiveTable:

@@ -45,10 +45,18 @@ def append_rows(rows: DataFrame, folder: str, every: str | None = None) -> LiveT
 
 
 def keep_aggregate(
-    aggregate: DataFrame, key: Sequence[str], folder: str, every: str | None = None
+    aggregate: DataFrame,
+    key: Sequence[str],
+    folder: str,
+    every: str | None = None,
+    bucket_by: str | None = None,
 ) -> LiveTable:
-    """Keep a streaming aggregation in ``<folder>/table``, writing only the groups that change."""
-    table = StoredTable(aggregate.sparkSession, f"{folder}/table", key=key, schema=aggregate.schema)
+    """Keep a streaming aggregation in ``<folder>/table``, writing only the groups that change.
+
+    A table that grows with time should be bucketed by it, so that its past is left alone.
+    """
+    spark, path = aggregate.sparkSession, f"{folder}/table"
+    table = StoredTable(spark, path, key=key, bucket_by=bucket_by, schema=aggregate.schema)
 
     def store(changed: DataFrame, version: int) -> None:
         if table.has_version(version):

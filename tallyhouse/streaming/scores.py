@@ -5,6 +5,8 @@ aggregation cannot undo. So a ledger remembers what each fed event counts for no
 the old entries of its events off the scores and adds the new ones; no match is counted twice.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +14,16 @@ from tallyhouse.functions.football import STANDARD_RULES, EventRules
 from tallyhouse.operators.joins import key_filter
 from tallyhouse.operators.league import standings
 from tallyhouse.operators.league.matches import GOALS, LEAGUE_SEASON, MATCH, goal_tallies, within
-from tallyhouse.operators.merging import newest_per_key
-from tallyhouse.sources.store import StoredTable
+from tallyhouse.operators.merging import as_merged, newest_per_key
+from tallyhouse.sources.folders import gathered_if_scattered
+from tallyhouse.sources.store import StoredTable, ranges_of
 from tallyhouse.streaming.runner import LiveTable, for_each_batch
 from tallyhouse.workspace import persisted
 
+BUCKET_ROWS = 1_000_000
+
+# A longer history gets larger buckets, so that its folders can still be listed in one call.
+_HISTORY_BUCKETS = 2**16
 _MATCH_AND_GOALS = """
     match_id long, competition string, season string, home_team string, away_team string,
     home_team_goals long, away_team_goals long
@@ -26,8 +33,9 @@ _MATCH_AND_GOALS = """
 class ScoreBook:
     """The ledger of fed events and the scores of the matches they touch, stored in one folder.
 
-    ``history`` is the log from before the feed. It is never copied: an event is looked up in it
-    when a message corrects it, and a match is counted from it when a message first touches it.
+    ``history`` is the log from before the feed. Only the first start reads it, to store its ledger
+    entries and its scores in buckets of about ``bucket_rows`` neighbouring ids. A batch then reads
+    just the buckets of the events that it corrects and of the matches that it first touches.
     """
 
     def __init__(
@@ -36,13 +44,14 @@ class ScoreBook:
         folder: str,
         history: DataFrame | None = None,
         rules: EventRules = STANDARD_RULES,
+        bucket_rows: int = BUCKET_ROWS,
     ):
         entry = f"event_id long, message_id long, {_MATCH_AND_GOALS}"
         score = f"{_MATCH_AND_GOALS}, events long, in_feed boolean"
-        self._ledger = StoredTable(spark, f"{folder}/ledger", key=["event_id"], schema=entry)
-        self._scores = StoredTable(spark, f"{folder}/scores", key=["match_id"], schema=score)
+        self._ledger = _by_id(spark, f"{folder}/ledger", "event_id", bucket_rows, entry)
+        self._scores = _by_id(spark, f"{folder}/scores", "match_id", bucket_rows, score)
         self._rules = rules
-        self._history = None if history is None else _History(history, rules)
+        self._history = None if history is None else _History(history, folder, rules, bucket_rows)
 
     def apply(self, messages: DataFrame, version: int) -> None:
         """Enter a batch of messages. Repeating a version, also a half-written one, is harmless."""
@@ -69,30 +78,27 @@ class ScoreBook:
         entries = self._ledger.read(keys=event_ids, before=version)
         if self._history is None:
             return entries
-        return _newest(entries.unionByName(self._history.entries_with(event_ids)))
+        return _newest(entries.unionByName(self._history.entries.read(keys=event_ids)))
 
     def _scores_after(self, changes: DataFrame, version: int) -> DataFrame:
         match_ids = changes.select("match_id")
         before = self._scores.read(keys=match_ids, before=version)
         if self._history is not None:
             first_touched = match_ids.join(before, "match_id", "left_anti")
-            before = before.unionByName(_postings(self._history.entries_with(first_touched), 1))
+            before = before.unionByName(self._history.scores.read(keys=first_touched))
         # A match id has one row for each spelling of its sides, and they share the flag.
         id_in_feed = F.bool_or("in_feed").over(Window.partitionBy("match_id"))
         return _summed(before.unionByName(changes)).withColumn("in_feed", id_in_feed)
 
 
 class _History:
-    """Lookups by event id or match id in the stored log."""
+    """The ledger entries and the scores of the log from before the feed. They never change."""
 
-    def __init__(self, events: DataFrame, rules: EventRules):
-        self._entries = _entries(events.withColumn("message_id", F.lit(None).cast("long")), rules)
-        self._highest = events.agg(*(F.max(n).alias(n) for n in ("event_id", "match_id"))).first()
-
-    def entries_with(self, ids: DataFrame) -> DataFrame:
-        # Most fed ids are newer than the log. Without them, the scan can skip nearly all of it.
-        (name,) = ids.columns
-        return key_filter(ids.where(F.col(name) <= F.lit(self._highest[name])))(self._entries)
+    def __init__(self, events: DataFrame, folder: str, rules: EventRules, bucket_rows: int):
+        entries = _entries(as_merged(events, "message_id"), rules)
+        self.entries = _stored_once(entries, f"{folder}/past-ledger", "event_id", bucket_rows)
+        with persisted(_summed(_postings(self.entries.read(), 1))) as scores:
+            self.scores = _stored_once(scores, f"{folder}/past-scores", "match_id", bucket_rows)
 
 
 def match_scores(
@@ -119,7 +125,10 @@ def league_tables(
     spark = feed.sparkSession
     book = ScoreBook(spark, folder, rules=rules)
     schema = standings.league_tables(book.results()).schema
-    tables = StoredTable(spark, f"{folder}/table", key=LEAGUE_SEASON, schema=schema)
+    by_season = ranges_of("xxhash64(season)", 1)
+    tables = StoredTable(
+        spark, f"{folder}/table", key=LEAGUE_SEASON, bucket_by=by_season, schema=schema
+    )
 
     def apply(batch: DataFrame, version: int) -> None:
         book.apply(batch, version)
@@ -130,6 +139,22 @@ def league_tables(
     return LiveTable(for_each_batch(feed, apply, folder, every), tables.read)
 
 
+def _by_id(spark: SparkSession, path: str, key: str, width: int, schema: str) -> StoredTable:
+    return StoredTable(spark, path, key=[key], bucket_by=ranges_of(key, width), schema=schema)
+
+
+def _stored_once(rows: DataFrame, path: str, key: str, bucket_rows: int) -> StoredTable:
+    """Unless that is done already, store the rows in even ranges of an id."""
+    spark = rows.sparkSession
+    if StoredTable(spark, path).version() is None:
+        count, lowest, highest = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+        buckets = min(math.ceil(count / bucket_rows), _HISTORY_BUCKETS)
+        bucket_by = f"{key} div {(highest - lowest) // buckets + 1 if count else 1}"
+        gathered = gathered_if_scattered(rows.withColumn("bucket", F.expr(bucket_by)), ["bucket"])
+        StoredTable(spark, path, key=[key], bucket_by=bucket_by).write(gathered.drop("bucket"))
+    return StoredTable(spark, path)
+
+
 def _entries(events: DataFrame, rules: EventRules) -> DataFrame:
     goals = (F.col(name).cast("long") for name in GOALS)
     return goal_tallies(events, rules).select("event_id", "message_id", *MATCH, *goals)

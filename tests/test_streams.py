@@ -179,3 +179,20 @@ def test_the_nearest_keeper_within_a_minute_confirms_a_goal(spark):
     confirmed = confirm_goals(signals.where("is_goal"), signals.where("NOT is_goal"))
     pairs = bag(confirmed, "message_id", "keeper_message_id")
     assert pairs == [(1, 11), (2, 13), (3, None), (4, 15), (5, 15)]
+
+
+def test_scattered_corrections_read_only_the_buckets_that_they_touch(spark, tmp_path):
+    log = [event("A", "Shot", GOAL, event_id=n, match_id=n // 100) for n in range(2000)]
+    corrected = [row for row in log if row["match_id"] in (0, 7, 19)]
+    scores.ScoreBook(spark, str(tmp_path), frame(spark, "match_events", log), bucket_rows=100)
+    # All other buckets are made unreadable, and the restart gets no usable log either.
+    ledger = list(tmp_path.glob("past-ledger/*/_bucket=*/*.parquet"))
+    for path in ledger:
+        if path.parent.name not in ("_bucket=0", "_bucket=7", "_bucket=19"):
+            path.write_bytes(b"unreadable")
+    book = scores.ScoreBook(spark, str(tmp_path), frame(spark, "match_events", []), bucket_rows=100)
+    batch = [message(n, {**row, "event_team": "B"}) for n, row in enumerate(corrected[1:])]
+    book.apply(frame(spark, "event_feed", batch), 1)
+    assert len({path.parent for path in ledger}) == 20
+    results = bag(book.results(), "match_id", "home_team_goals", "away_team_goals")
+    assert results == [(0, 1, 99), (7, 0, 100), (19, 0, 100)]
