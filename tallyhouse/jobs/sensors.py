@@ -28,8 +28,7 @@ def train_and_store(
     readings: DataFrame, features: Sequence[str], cycle: Cycle, model_path: str, zone: str = UTC
 ) -> None:
     """Train a forest on all usable readings and store it for later scoring."""
-    usable = labelled(readings, features, zone).select(*features, cycle.name)
-    with models.cached_examples(usable) as examples:
+    with models.cached_examples(labelled(readings, features, zone)) as examples:
         forest = models.fit_forest(examples, features, cycle)
     if forest is None:
         raise ValueError(f"No reading has a time and all of {', '.join(features)} to learn from.")

@@ -19,22 +19,35 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cyclic import CYCLES, Cycle, probability_at
 from tallyhouse.functions.numeric import all_finite, all_present
 from tallyhouse.learning.splits import SEED
+from tallyhouse.operators import copies
+from tallyhouse.sources.schemas import SENSOR_MINUTES
 from tallyhouse.sources.versions import VersionedFolder
 from tallyhouse.workspace import Item, Result, persisted, run_side_by_side
 
 TREES = 20
 DEPTH = 5
+PARTITIONS_SETTING = "tallyhouse.training.partitions"
 
 Model = PipelineModel | None
 
 
-def cached_examples(rows: DataFrame, models_at_once: int = 1) -> AbstractContextManager[DataFrame]:
-    """Cache rows for the many passes of training.
+def cached_examples(
+    rows: DataFrame, partitions: int | None = None
+) -> AbstractContextManager[DataFrame]:
+    """Cache rows for the many passes of training, in an order that follows from their values.
 
-    They are shuffled only if they have so few partitions that the models would leave cores idle.
+    A forest draws its bootstrap samples row by row within each partition. With rows dealt by a
+    hash and sorted, the same rows, seed and number of ``partitions`` give the same model, whatever
+    the files, the cores or the other models. That number defaults to the setting
+    ``tallyhouse.training.partitions``, and otherwise to ``spark.sql.shuffle.partitions``.
     """
-    tasks = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / models_at_once)
-    return persisted(rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows)
+    settings = rows.sparkSession.conf
+    default = settings.get(PARTITIONS_SETTING, settings.get("spark.sql.shuffle.partitions"))
+    # Labels and splits follow from the reading, so which of them a job adds must not move a row.
+    identity = [name for name in SENSOR_MINUTES.names if name in rows.columns] or rows.columns
+    lots = copies.in_lots(copies.counted(rows))
+    dealt = lots.repartition(partitions or int(default), *identity, copies.LOT)
+    return persisted(copies.expanded(dealt.sortWithinPartitions(*identity, *rows.columns)))
 
 
 def train_each(

@@ -135,7 +135,7 @@ def _examples(series: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _trained_forest(examples: DataFrame, features: Sequence[str], cycle: Cycle) -> models.Model:
-    with models.cached_examples(training_part(examples).select(*features, cycle.name)) as train:
+    with models.cached_examples(training_part(examples)) as train:
         return models.fit_forest(train, features, cycle)
 
 
