@@ -14,17 +14,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.workspace import materialize
 
 SLICE_ROWS = 1_000_000
 
-# Only the largest groups are sliced. Any other holds less than a thousandth of the rows.
-_MAX_SLICED_GROUPS = 1_000
-# Beyond this number the slices get longer, so a frame of one row per slice can be broadcast.
-_MAX_SLICES = 100_000
-
 Order = Sequence[Column | str]
 Combine = Callable[[str], Column]
 
@@ -47,7 +42,7 @@ def with_next(
         *slice_keys, F.lead(carried).over(_ordered(keys, ["_slice"])).alias("_next_head")
     )
     following = F.coalesce(F.lead(carried).over(_ordered(slice_keys, order)), F.col("_next_head"))
-    mended = join_null_safe(sliced, F.broadcast(next_heads), slice_keys, "left")
+    mended = join_null_safe(sliced, _measured(next_heads), slice_keys, "left")
     return result.unionByName(mended.withColumn("next", following).select(*result.columns))
 
 
@@ -78,7 +73,7 @@ def with_running_totals(
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(*slice_keys, *(F.sum(n).over(earlier).alias(f"_before_{n}") for n in amounts))
     )
-    mended = join_null_safe(sliced, F.broadcast(carried_in), slice_keys, "left").withColumns(
+    mended = join_null_safe(sliced, _measured(carried_in), slice_keys, "left").withColumns(
         {n: total + F.ifnull(f"_before_{n}", F.lit(0)) for n, total in totals(slice_keys).items()}
     )
     return result.unionByName(mended.select(*result.columns))
@@ -123,16 +118,21 @@ def _split(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of oversized ones, if any, with their ``_slice``."""
     group = F.xxhash64(F.lit(0), *keys)
-    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > slice_rows)
-    oversized = dict(sizes.orderBy(F.desc("count")).take(_MAX_SLICED_GROUPS))
-    if not oversized:
+    sizes = rows.groupBy(group.alias("_group")).count().where(F.col("count") > slice_rows)
+    oversized_rows = sizes.agg(F.sum("count")).first()[0]
+    if not oversized_rows:
         return rows, None
-    is_oversized = group.isin(list(oversized))
-    slices = min(math.ceil(sum(oversized.values()) / slice_rows), _MAX_SLICES)
-    ranges = rows.where(is_oversized).repartitionByRange(slices, *keys, *order)
+    oversized, is_listed = _measured(sizes.select("_group")), group == F.col("_group")
+    slices = math.ceil(oversized_rows / slice_rows)
+    ranges = rows.join(oversized, is_listed, "left_semi").repartitionByRange(slices, *keys, *order)
     # Range bounds come from a sample. Storing the slices makes every later read see the same ones.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
-    return rows.where(~is_oversized), sliced
+    return rows.join(oversized, is_listed, "left_anti"), sliced
+
+
+def _measured(summary: DataFrame) -> DataFrame:
+    """A row per group or slice, stored so that it is computed once, and broadcast if it fits."""
+    return broadcast_if_small(materialize(summary, "slice-summary"))
 
 
 def _merge_neighbours(

@@ -6,11 +6,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import sequences
 from tallyhouse.operators.sequences import collapse_runs, with_next, with_running_totals
 from tests.comparing import assert_same_rows
 from tests.rows import listed
 
-pytestmark = pytest.mark.parametrize("slice_rows", [9, 70, 10_000])
+ANY_SLICES = pytest.mark.parametrize("slice_rows", [9, 70, 10_000])
 
 
 def make_groups() -> dict[str | None, list[tuple]]:
@@ -36,6 +37,7 @@ def rows(spark):
     return spark.createDataFrame(shuffled, "group string, time int, id int, value string")
 
 
+@ANY_SLICES
 def test_next_row(rows, slice_rows):
     expected = [
         (*row, following and (following[2], following[3]))
@@ -46,6 +48,7 @@ def test_next_row(rows, slice_rows):
     assert_same_rows([(*row[:4], row[4] and tuple(row[4])) for row in listed(result)], expected)
 
 
+@ANY_SLICES
 def test_running_totals_in_descending_order(rows, slice_rows):
     expected = [
         (*row, total)
@@ -57,12 +60,14 @@ def test_running_totals_in_descending_order(rows, slice_rows):
     assert_same_rows(listed(result), expected)
 
 
+@ANY_SLICES
 def test_numbering_a_whole_table(rows, slice_rows):
     result = with_running_totals(rows, [], ["id", "group"], {"number": F.lit(1)}, slice_rows)
     numbers = listed(result.orderBy("id", "group"), "number")
     assert numbers == [(n + 1,) for n in range(sum(map(len, GROUPS.values())))]
 
 
+@ANY_SLICES
 def test_runs(rows, slice_rows):
     runs = [list(run) for group in GROUPS.values() for _, run in groupby(group, lambda r: r[3])]
     expected = [(run[0][0], run[0][3], *run[0][1:3], len(run), run[-1][2]) for run in runs]
@@ -70,3 +75,10 @@ def test_runs(rows, slice_rows):
     measures = {"length": F.sum, "last_id": F.max}
     result = collapse_runs(measured, ["group"], ["time", "id"], "value", measures, slice_rows)
     assert_same_rows(listed(result), expected)
+
+
+def test_every_one_of_very_many_oversized_groups_is_sliced(spark):
+    large = spark.range(1001 * 201).withColumn("group", F.col("id") % 1001)
+    rows = large.union(spark.range(200).withColumn("group", F.lit(-1)))
+    ordinary, sliced = sequences._split(rows, ["group"], ["id"], slice_rows=200)
+    assert (ordinary.count(), sliced.count()) == (200, 1001 * 201)
