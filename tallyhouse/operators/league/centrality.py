@@ -3,7 +3,8 @@
 Plain iteration needs over a hundred shuffles of the whole network. But passes stay within a
 team and transfers mostly within a league, so the network falls into blocks with few links
 between them (Kamvar et al., 2003). A sweep settles each block inside one task, and Spark then
-carries only the flow between blocks. A network without such flow needs no second sweep.
+carries only the flow between blocks. Later sweeps settle only the blocks whose inflow has moved,
+and a network without such flow needs no second sweep.
 """
 
 import math
@@ -11,11 +12,13 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.iteration import LoopState, Progress
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.sequences import with_running_totals
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, persisted
 
 DAMPING = 0.85
 
@@ -24,6 +27,7 @@ BLOCK_SIZE = 500_000
 
 # Extrapolating is fast but has no guarantee. Sweeps after these are plain, and always converge.
 _EXTRAPOLATED_SWEEPS = 60
+_PATIENCE = 5
 
 
 def pass_centrality(
@@ -110,30 +114,52 @@ def _with_balanced_inflow(
     """Sweep until each player's ``inflow`` is 1 plus what arrives from other blocks.
 
     Each new guess extrapolates from the last two (Anderson, 1965), which saves the most sweeps
-    when one player links all blocks.
+    when one player links all blocks. Plain sweeps must shrink the total gap; if they stop doing
+    so, the tolerance is out of reach and ``ArithmeticError`` is raised.
     """
     received, gap = F.col("received"), F.col("received") - F.col("inflow")
     gap_change = gap - F.col("last_gap")
     state = players.withColumns({"last_received": F.lit(0.0), "last_gap": F.lit(0.0)})
+    state = _settled(state, inner, tolerance)
+    stored, progress = LoopState("inflow"), Progress("Pass centrality", _PATIENCE)
     for sweep in count():
-        senders = _settled(state, inner, tolerance).select(F.col("player").alias("sender"), "score")
-        arriving = (
-            crossing.join(senders, "sender")
-            .groupBy(F.col("receiver").alias("player"))
-            .agg((1 + F.sum(F.col("share") * F.col("score"))).alias("received"))
-        )
-        state = state.join(arriving, "player", "left").fillna({"received": 1.0})
-        state = materialize(state, "inflow")
-        error, overshoot = state.agg(
-            F.max(F.abs(gap) / F.greatest(received, F.lit(1.0))),
+        with persisted(state):
+            state = stored.advance(_with_received(state, crossing))
+        error, total_gap, overshoot = state.agg(
+            F.max(_relative_gap(received)),
+            F.sum(F.abs(gap)),
             F.try_divide(F.sum(gap * gap_change), F.sum(gap_change * gap_change)),
         ).first()
         if error <= tolerance:
             return state.withColumn("inflow", received).select(*players.columns)
+        if sweep >= _EXTRAPOLATED_SWEEPS:
+            progress.record(total_gap)
         step_back = (overshoot or 0.0) if 0 < sweep < _EXTRAPOLATED_SWEEPS else 0.0
         guess = received - step_back * (received - F.col("last_received"))
-        remembered = {"last_received": received, "last_gap": gap}
-        state = state.withColumns({**remembered, "inflow": guess}).drop("received")
+        state = state.withColumns({"last_received": received, "last_gap": gap, "guess": guess})
+        state = _resettled(state.drop("received"), inner, tolerance)
+
+
+def _with_received(players: DataFrame, crossing: DataFrame) -> DataFrame:
+    arriving = (
+        crossing.join(players.select(F.col("player").alias("sender"), "score"), "sender")
+        .groupBy(F.col("receiver").alias("player"))
+        .agg((1 + F.sum(F.col("share") * F.col("score"))).alias("received"))
+    )
+    return players.join(arriving, "player", "left").fillna({"received": 1.0})
+
+
+def _relative_gap(target: Column) -> Column:
+    return F.abs(target - F.col("inflow")) / F.greatest(target, F.lit(1.0))
+
+
+def _resettled(players: DataFrame, inner: DataFrame, tolerance: float) -> DataFrame:
+    """Settle the blocks whose ``guess`` differs from their inflow. No other edge is shuffled."""
+    moved = players.where(_relative_gap(F.col("guess")) > tolerance / 10).select("block").distinct()
+    moved = broadcast_if_small(moved)
+    moving = players.join(moved, "block", "left_semi").withColumn("inflow", F.col("guess"))
+    settled = _settled(moving, inner.join(moved, "block", "left_semi"), tolerance)
+    return settled.unionByName(players.join(moved, "block", "left_anti")).drop("guess")
 
 
 def _settled(players: DataFrame, inner: DataFrame, tolerance: float) -> DataFrame:

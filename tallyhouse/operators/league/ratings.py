@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.iteration import LoopState, Progress
 from tallyhouse.operators.league.matches import LEAGUE_SEASON
 from tallyhouse.operators.league.standings import TEAM_SEASON, team_matches
 from tallyhouse.workspace import materialize
@@ -20,6 +21,8 @@ MAX_TEAMS_PER_TASK = 1_000
 
 _RECORD = ["games", "wins", "losses"]
 _TOLERANCE = 1e-10
+# The residual of conjugate gradients may rise for a while on its way down.
+_PATIENCE = 30
 
 
 def strength_ratings(results: DataFrame, max_teams_per_task: int = MAX_TEAMS_PER_TASK) -> DataFrame:
@@ -67,13 +70,15 @@ def _solve_by_joins(meetings: DataFrame) -> DataFrame:
         .withColumns({"rating": F.lit(0.5), "residual": surplus, "direction": surplus})
     )
     error = _total(teams, residual * residual)
+    state, progress = LoopState("ratings"), Progress("The ratings", _PATIENCE)
     while error > _TOLERANCE**2:
-        teams = materialize(_with_image(teams, meetings), "ratings")
+        teams = state.advance(_with_image(teams, meetings))
         step = error / _total(teams, direction * image)
         teams = teams.withColumns(
             {"rating": rating + step * direction, "residual": residual - step * image}
         )
         previous_error, error = error, _total(teams, residual * residual)
+        progress.record(error)
         teams = teams.withColumn("direction", residual + error / previous_error * direction)
     return teams.select(*TEAM_SEASON, *_RECORD, "rating")
 

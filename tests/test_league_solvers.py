@@ -2,16 +2,19 @@
 
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from tallyhouse.iteration import Progress
 from tallyhouse.operators.league import centrality, matches, play, ratings
 from tallyhouse.plans.league import match_results, team_strength_ratings
 from tallyhouse.plans.play import player_pass_rank
 from tallyhouse.sources.tables import read_table
-from tests.rows import bag, frame, listed, match
+from tallyhouse.workspace import shared_folder
+from tests.rows import NAN, bag, frame, listed, match
 
 ALL_TABLES = pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 LINKS = "sender long, receiver long, passes long, league long, squad long"
@@ -115,3 +118,32 @@ def test_one_player_who_links_all_leagues_needs_few_sweeps(spark, monkeypatch, b
     ranked = centrality.pass_centrality(spark.createDataFrame(rows, LINKS), block_size=block_size)
     assert_centrality_of(Counter({row[:2]: row[2] for row in rows}), ranked)
     assert sweeps.call_count < 20
+
+
+def test_a_block_whose_inflow_has_not_moved_is_not_settled_again(spark):
+    # The scores are wrong on purpose, which shows whether a block has been settled.
+    rows = [(1, 1, 1.0, 1.0, -1.0), (2, 2, 1.0, 2.0, -1.0), (2, 3, 1.0, 1.0, -1.0)]
+    players = spark.createDataFrame(rows, ["block", "player", "inflow", "guess", "score"])
+    inner = spark.createDataFrame([(2, 2, 3, 0.5)], ["block", "sender", "receiver", "share"])
+    scores = bag(centrality._resettled(players, inner, 1e-9), "player", "score")
+    assert scores == [(1, -1.0), (2, 2.0), (3, 2.0)]
+
+
+def test_sweeps_that_stall_raise_and_leave_one_state_behind(spark, monkeypatch):
+    monkeypatch.setattr(centrality, "_EXTRAPOLATED_SWEEPS", 0)
+    monkeypatch.setattr(centrality, "_resettled", lambda players, *_: players.drop("guess"))
+    links = spark.createDataFrame([(1, 2, 1, 0, 0), (2, 1, 1, 0, 0)], LINKS)
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("inflow-*"))
+    with pytest.raises(ArithmeticError, match="stalled"):
+        centrality.pass_centrality(links, block_size=2)
+    assert len(set(shared.glob("inflow-*")) - before) == 1
+
+
+@pytest.mark.parametrize("errors", [[3, 4, 2, 2, 5], [1, NAN]])
+def test_progress_allows_a_setback_but_no_stall(errors):
+    progress = Progress("The loop", patience=2)
+    for error in errors[:-1]:
+        progress.record(error)
+    with pytest.raises(ArithmeticError):
+        progress.record(errors[-1])
