@@ -8,6 +8,9 @@ HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 UTC = "UTC"
 
+# Timestamps count microseconds in 64 bits, and so end a little beyond this many seconds.
+_TIMESTAMP_SECONDS = 9 * 10**12
+
 
 def floor_to(seconds: Column, step: int) -> Column:
     """The last multiple of ``step`` at or before ``seconds``, also before 1970."""
@@ -30,7 +33,11 @@ def hour_of(seconds: Column, zone: str = UTC) -> Column:
 
 
 def _wall_clock(seconds: Column, zone: str) -> Column:
-    """Epoch seconds shifted by the zone's offset at that instant, daylight saving included."""
+    """Epoch seconds shifted by the zone's offset at that instant, daylight saving included.
+
+    A time that no timestamp can hold, such as one in the wrong unit, has no offset and gives null.
+    """
     if zone == UTC:
         return seconds
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+    possible = F.when(seconds.between(-_TIMESTAMP_SECONDS, _TIMESTAMP_SECONDS), seconds)
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(possible), zone))

@@ -13,6 +13,7 @@ from tallyhouse.workspace import summary_table
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+_SKETCH_MERGERS = 512
 _WATT_MINUTES_PER_KWH = 60_000
 _KWH_PER_MWH = 1_000
 
@@ -31,17 +32,27 @@ def month_hour_profile(readings: DataFrame, zone: str = UTC) -> DataFrame:
     return _per_measurement(readings, ["month", "hour"], zone, describe)
 
 
-def monthly_quantiles(readings: DataFrame, zone: str = UTC, accuracy: int = 250) -> DataFrame:
-    """The ``QUANTILES`` of each measurement per month, off by at most 1 / ``accuracy`` in rank.
+def monthly_quantiles(readings: DataFrame, zone: str = UTC, sketch_size: int = 800) -> DataFrame:
+    """The ``QUANTILES`` of each measurement per month, within about 3 / ``sketch_size`` in rank.
 
-    One task merges all of a month's sketches, and their size grows with ``accuracy``.
+    Each input task makes KLL sketches. Up to ``_SKETCH_MERGERS`` tasks per month merge those, and
+    only their results meet in one place.
     """
 
-    def describe(value: Column) -> list[Column]:
-        estimates = F.percentile_approx(value, list(QUANTILES.values()), accuracy)
-        return [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
+    def sketch(value: Column) -> list[Column]:
+        return [F.kll_sketch_agg_double(value, sketch_size).alias("sketch")]
 
-    return _per_measurement(readings, ["month"], zone, describe)
+    salted = readings.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    estimates = (
+        F.kll_sketch_get_quantile_double(merged, F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
+    )
+    return (
+        _per_measurement(salted, ["month", "merger"], zone, sketch)
+        .groupBy("month", "measurement")
+        .agg(F.sum("readings").alias("readings"), *estimates)
+    )
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from tallyhouse.learning.site_regression import fit_per_site
 from tallyhouse.operators import sensor_stats
 from tallyhouse.operators.readings import MEASUREMENTS, WEATHER
 from tallyhouse.plans.models import site_linear_models
-from tallyhouse.plans.sensors import approx_sensor_quantiles
+from tallyhouse.plans.sensors import approx_sensor_quantiles, calendar_labels_local
 from tallyhouse.sources.tables import table_path
 from tests.comparing import assert_same_rows
-from tests.rows import NAN, bag, frame, listed, reading
+from tests.plans import final_plan
+from tests.rows import NAN, bag, deliver, frame, listed, reading
 
 
 def series_of(data_dir: str) -> pd.DataFrame:
@@ -107,3 +108,17 @@ def test_a_site_gets_a_fit_only_if_it_is_unique(spark):
     exact, *others = bag(fit_per_site(frame(spark, "sensor_minutes", rows).repartition(3)))
     assert exact == pytest.approx((1, 4, 7, 2, -1, 3, 0), abs=1e-7)
     assert others == [(site, n, *[None] * 5) for site, n in [(2, 15), (3, 20), (4, 20), (5, 0)]]
+
+
+def test_quantile_sketches_are_merged_on_two_levels(spark, small_dir):
+    plan = final_plan(approx_sensor_quantiles(spark, small_dir))
+    last, first = (line for line in plan.splitlines() if "Exchange" in line)
+    assert "merger" in first and "merger" not in last
+
+
+def test_times_in_the_wrong_unit_get_no_local_labels(spark, tmp_path):
+    times = [-(2**63), -9 * 10**12, 1_700_000_000, 9 * 10**12, 1_700_000_000_000_000, 2**63 - 1]
+    deliver(tmp_path, "sensor_minutes", map(reading, times))
+    labels = bag(calendar_labels_local(spark, str(tmp_path)), "unix_time", "month", "hour")
+    assert [month is None for _, month, _ in labels] == [True, False, False, False, True, True]
+    assert labels[2] == (1_700_000_000, 11, 0)
