@@ -118,7 +118,7 @@ def releases_without_na_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_na_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each release's year, its sales outside North America and the percentage sold there."""
+    """Each release's year, its sales outside North America, and the percentage sold within it."""
     total, north_america = F.col("total_sales"), F.col("na_sales")
     return _sales(spark, data_dir).select(
         "title",
