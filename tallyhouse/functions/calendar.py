@@ -32,6 +32,11 @@ def hour_of(seconds: Column, zone: str = UTC) -> Column:
     return (F.pmod(_wall_clock(seconds, zone), F.lit(DAY_SECONDS)) / HOUR_SECONDS).cast("int")
 
 
+def weekday_of(seconds: Column, zone: str = UTC) -> Column:
+    """The day of the week, 0 for Monday to 6 for Sunday, on the wall clock of ``zone``."""
+    return F.weekday(date_of(seconds, zone))
+
+
 def _wall_clock(seconds: Column, zone: str) -> Column:
     """Epoch seconds shifted by the zone's offset at that instant, daylight saving included.
 

@@ -26,6 +26,9 @@ class Cycle:
 
 MONTH = Cycle("month", first=1, period=12)
 HOUR = Cycle("hour", first=0, period=24)
+WEEKDAY = Cycle("weekday", first=0, period=7)
+
+# The labels of deployed models. Experiments may also predict the weekday.
 CYCLES = (MONTH, HOUR)
 
 

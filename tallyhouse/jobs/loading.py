@@ -19,7 +19,7 @@ class Validated:
 
 
 def store_validated(rows: DataFrame, is_sound: Column, path: str) -> Validated:
-    """Write the folders ``verdict=accepted`` and ``verdict=quarantined`` in one pass and commit."""
+    """Write a folder for each ``verdict``, accepted and quarantined, in one pass and commit."""
     table = StoredTable(rows.sparkSession, path, partition_by=["verdict"])
     table.write(rows.withColumn("verdict", F.when(is_sound, "accepted").otherwise("quarantined")))
     stored = table.read()

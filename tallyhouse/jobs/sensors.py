@@ -1,27 +1,59 @@
-"""Jobs that train models on the sensor series and apply stored ones."""
+"""Jobs that clean the sensor series, train models on it and apply stored ones."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import UTC
 from tallyhouse.functions.cyclic import Cycle
 from tallyhouse.functions.numeric import all_present
+from tallyhouse.jobs.loading import Validated, store_validated
 from tallyhouse.jobs.reports import ReportFolder
-from tallyhouse.learning import models
-from tallyhouse.learning.experiments import run_cases
+from tallyhouse.learning import forecasts, models
+from tallyhouse.learning.experiments import Case, run_cases, standard_metrics
+from tallyhouse.operators import sensor_cleaning
 from tallyhouse.operators.readings import READING, labelled, with_labels
 from tallyhouse.sources.store import StoredTable
 
 SENSOR_REPORT = "sensor_experiment_job"
+OWN_EXPERIMENTS = "own_experiments"
+FORECASTS = "demand_forecasts"
+FORECAST_ERRORS = "forecast_errors"
 
 
 def write_experiment_report(
     readings: DataFrame, output: ReportFolder, zone: str = UTC, complete_rows_only: bool = False
 ) -> None:
     """Train and test the standard cases, and write their metrics as ``SENSOR_REPORT``."""
-    metrics = run_cases(readings, zone=zone, complete_rows_only=complete_rows_only)
-    output.write(SENSOR_REPORT, metrics)
+    output.write(SENSOR_REPORT, standard_metrics(readings, zone, complete_rows_only))
+
+
+def write_own_experiments(
+    readings: DataFrame, cases: Sequence[Case], output: ReportFolder, zone: str = UTC
+) -> None:
+    """Train and test any list of cases, and write their metrics as ``OWN_EXPERIMENTS``."""
+    output.write(OWN_EXPERIMENTS, run_cases(readings, cases, zone=zone))
+
+
+def write_forecasts(readings: DataFrame, since: int, output: ReportFolder) -> None:
+    """Backtest day-ahead demand ``FORECASTS`` from an epoch second on, with ``FORECAST_ERRORS``."""
+    output.write(FORECASTS, forecasts.demand_forecasts(readings, since))
+    output.write(FORECAST_ERRORS, forecasts.forecast_errors(output.read(FORECASTS)))
+
+
+def validate_readings(readings: DataFrame, path: str) -> Validated:
+    """Sort readings into plausible ones, to train on, and those that list their ``flags``."""
+    checked = sensor_cleaning.with_implausible_values(readings)
+    stored = store_validated(checked, F.array_size("flags") == 0, path)
+    return Validated(stored.accepted.drop("flags"), stored.quarantined)
+
+
+def store_repaired(readings: DataFrame, path: str) -> DataFrame:
+    """Store the series with one row per site and minute and short outages bridged, and read it."""
+    table = StoredTable(readings.sparkSession, path)
+    table.write(sensor_cleaning.repaired_series(readings))
+    return table.read()
 
 
 def train_and_store(

@@ -1,16 +1,17 @@
-"""A grid of experiments: which measurements tell the month or the hour, and how well."""
+"""Experiments: which measurements tell the month, the hour or the weekday, and how well."""
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import UTC
-from tallyhouse.functions.cyclic import HOUR, MONTH, Cycle
+from tallyhouse.functions.calendar import UTC, weekday_of
+from tallyhouse.functions.cyclic import HOUR, MONTH, WEEKDAY, Cycle
 from tallyhouse.learning import models
 from tallyhouse.learning.splits import SEED, held_out_part, training_part, with_split
 from tallyhouse.operators.metrics import ScoreColumns, hit_rates, root_mean_squared_error
@@ -24,20 +25,42 @@ from tallyhouse.operators.readings import (
 )
 from tallyhouse.workspace import persisted, summary_table
 
+LABELS = {label.name: label for label in (MONTH, HOUR, WEEKDAY)}
+MODELS = ("forest", "logistic", "linear")
+
 _RESULT_SCHEMA = """
-    case_id int, model string, label_name string, feature_set string, usable_rows long,
-    test_rows long, exact_pct double, within1_pct double, within2_pct double,
-    true_prob_pct double, rmse double
+    case_id int, model string, label_name string, feature_set string, num_trees int, max_depth int,
+    usable_rows long, test_rows long, exact_pct double, within1_pct double, within2_pct double,
+    true_prob_pct double, rmse double, baseline_pct double
 """
 
 
 @dataclass(frozen=True)
 class Case:
-    """One experiment: a kind of model that learns a label from a named set of features."""
+    """One experiment: a kind of model that learns a label from some features.
+
+    ``feature_set`` is the name of a set, or the columns themselves. Only a forest has ``trees``
+    and a ``depth``.
+    """
 
-    model: Literal["forest", "linear"]
+    model: Literal["forest", "logistic", "linear"]
     label: Cycle
-    feature_set: str
+    feature_set: str | Sequence[str]
+    trees: int = models.TREES
+    depth: int = models.DEPTH
+
+    def __post_init__(self):
+        if self.model not in MODELS:
+            raise ValueError(f"Unknown model {self.model!r}. Choose from {', '.join(MODELS)}.")
+        if self.label not in LABELS.values():
+            raise ValueError(f"Unknown label {self.label!r}. Choose from {', '.join(LABELS)}.")
+        if self.trees < 1 or not 0 <= self.depth <= 30:
+            raise ValueError("A forest needs at least one tree, and a depth from 0 to 30.")
+
+    @classmethod
+    def from_json(cls, fields: Mapping) -> Self:
+        """A case from its fields, with the label given by name."""
+        return cls(**{**fields, "label": LABELS.get(fields["label"], fields["label"])})
 
 
 STANDARD_CASES = (
@@ -55,40 +78,83 @@ def run_cases(
     complete_rows_only: bool = False,
     zone: str = UTC,
     seed: int = SEED,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Train and test every case, and return one row of metrics for each, numbered from 1.
 
     A case loses only the rows that lack one of its own features, unless ``complete_rows_only``
-    makes all cases share the rows that lack nothing. The readings are read, labelled and split
-    once, and the cases train side by side.
+    makes all cases share the rows that lack nothing. ``baseline_pct`` is what always guessing the
+    commonest training label scores. The readings are read, labelled and split once, and the cases
+    train side by side. A case's result depends only on the rows, ``seed`` and ``partitions``, which
+    ``models.cached_examples`` explains.
     """
-    usable = [
-        is_usable(MEASUREMENTS if complete_rows_only else feature_sets[case.feature_set])
-        for case in cases
-    ]
-    prepared = with_split(with_labels(readings, zone), READING, seed=seed).drop("site_id")
-    with models.cached_examples(prepared, len(cases)) as examples:
-        usable_rows = examples.agg(*map(F.count_if, usable)).first()
+    features = [_features(case, feature_sets, readings) for case in cases]
+    usable = [is_usable([*MEASUREMENTS, *own] if complete_rows_only else own) for own in features]
+    weekday = weekday_of(F.col("unix_time"), zone)
+    labelled = with_labels(readings, zone).withColumn(WEEKDAY.name, weekday)
+    with models.cached_examples(with_split(labelled, READING, seed=seed), partitions) as examples:
+        counts = F.array(*map(F.count_if, usable)).alias("rows")
+        by_label = examples.groupBy("split", *{case.label.name for case in cases})
+        # The calendar bounds this to a few thousand rows.
+        census = by_label.agg(counts).toArrow().to_pylist()
 
         def run(index: int) -> dict:
-            case = cases[index]
-            rows = examples.where(usable[index])
+            case, own = cases[index], features[index]
+            trial = _try_linear if case.model == "linear" else _try_classifier
             return {
                 "case_id": index + 1,
-                "model": case.model,
-                "label_name": case.label.name,
-                "feature_set": case.feature_set,
-                "usable_rows": usable_rows[index],
-                **_TRIALS[case.model](rows, feature_sets[case.feature_set], case.label, seed),
+                **_description(case),
+                **_row_counts(census, index, case.label),
+                **trial(examples.where(usable[index]), own, case, seed),
             }
 
         results = models.train_each(examples, run, range(len(cases)))
     return summary_table(readings.sparkSession, results, _RESULT_SCHEMA)
 
 
-def _try_forest(rows: DataFrame, features: Sequence[str], label: Cycle, seed: int) -> dict:
-    forest = models.fit_forest(training_part(rows), features, label, seed=seed)
-    scored = models.classify(forest, held_out_part(rows), label)
+def standard_metrics(
+    readings: DataFrame, zone: str = UTC, complete_rows_only: bool = False
+) -> DataFrame:
+    """The metrics of the ``STANDARD_CASES``, without the columns that only own cases need."""
+    metrics = run_cases(readings, zone=zone, complete_rows_only=complete_rows_only)
+    return metrics.drop("num_trees", "max_depth", "baseline_pct")
+
+
+def _features(case: Case, feature_sets: FeatureSets, readings: DataFrame) -> Sequence[str]:
+    is_named = isinstance(case.feature_set, str)
+    features = feature_sets.get(case.feature_set) if is_named else case.feature_set
+    if not features:
+        raise ValueError(f"Unknown or empty feature set {case.feature_set!r}.")
+    measured = [name for name, kind in readings.dtypes if kind == "double"]
+    if unknown := [name for name in features if name not in measured]:
+        raise ValueError(f"Unknown feature {unknown[0]!r}. Choose from {', '.join(measured)}.")
+    return features
+
+
+def _description(case: Case) -> dict:
+    is_named = isinstance(case.feature_set, str)
+    size = {"num_trees": case.trees, "max_depth": case.depth} if case.model == "forest" else {}
+    features = case.feature_set if is_named else ",".join(case.feature_set)
+    return {"model": case.model, "label_name": case.label.name, "feature_set": features, **size}
+
+
+def _row_counts(census: list[dict], index: int, label: Cycle) -> dict:
+    """A case's usable rows and baseline. Of equally common labels, the lowest is guessed."""
+    train, test = Counter(), Counter()
+    for group in census:
+        (train if group["split"] == "train" else test)[group[label.name]] += group["rows"][index]
+    commonest = max(range(label.first, label.last + 1), key=train.__getitem__)
+    baseline = 100 * test[commonest] / test.total() if train.total() and test.total() else None
+    return {"usable_rows": train.total() + test.total(), "baseline_pct": baseline}
+
+
+def _try_classifier(rows: DataFrame, features: Sequence[str], case: Case, seed: int) -> dict:
+    train, label = training_part(rows), case.label
+    if case.model == "forest":
+        model = models.fit_forest(train, features, label, case.trees, case.depth, seed)
+    else:
+        model = models.fit_logistic(train, features, label)
+    scored = models.classify(model, held_out_part(rows), label)
     return _measure(
         scored.select(label.name, "prediction", "true_probability"),
         label,
@@ -96,7 +162,8 @@ def _try_forest(rows: DataFrame, features: Sequence[str], label: Cycle, seed: in
     )
 
 
-def _try_linear(rows: DataFrame, features: Sequence[str], label: Cycle, seed: int) -> dict:
+def _try_linear(rows: DataFrame, features: Sequence[str], case: Case, seed: int) -> dict:
+    label = case.label
     line = models.fit_linear(training_part(rows), features, label.name)
     scored = models.predict(line, held_out_part(rows)).withColumnRenamed("prediction", "estimate")
     return _measure(
@@ -106,9 +173,6 @@ def _try_linear(rows: DataFrame, features: Sequence[str], label: Cycle, seed: in
     )
 
 
-_TRIALS = {"forest": _try_forest, "linear": _try_linear}
-
-
 def _measure(scored: DataFrame, label: Cycle, extra: Column) -> dict:
     """The metrics of one case, checked against the plain accuracy of Spark's own evaluator."""
     rates = hit_rates(label.period, ScoreColumns(label.name))

@@ -6,10 +6,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cyclic import HOUR, MONTH, Cycle, cyclic_distance
+from tallyhouse.functions.cyclic import HOUR, MONTH, WEEKDAY, Cycle, cyclic_distance
 from tallyhouse.jobs import sensors as jobs
 from tallyhouse.jobs.reports import ReportFolder
 from tallyhouse.learning import clusters, experiments, models, site_regression, studies
+from tallyhouse.learning.experiments import Case
 from tallyhouse.learning.splits import training_part, with_split
 from tallyhouse.operators.readings import MEASUREMENTS, POWER, READING, WEATHER, labelled
 from tallyhouse.sources.store import StoredTable
@@ -19,6 +20,12 @@ from tallyhouse.workspace import new_folder, summary_table
 # Stored models learn from the first twelve months of the series, which end here.
 HISTORY_END = int(datetime(2024, 5, 1, tzinfo=UTC).timestamp())
 
+EXAMPLE_CASES = (
+    Case("logistic", MONTH, ["temperature", "humidity", "power_solar_panels", "electricity_price"]),
+    Case("forest", HOUR, ["power_tenants", "power_solar_panels", "electricity_price"], 10, 10),
+    Case("forest", WEEKDAY, POWER, trees=30, depth=8),
+)
+
 
 def sensor_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test seven forests and a linear regression, and store their metrics."""
@@ -29,7 +36,23 @@ def sensor_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_row_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same eight cases on the complete readings only, so that all share the very same rows."""
-    return experiments.run_cases(_series(spark, data_dir), complete_rows_only=True)
+    return experiments.standard_metrics(_series(spark, data_dir), complete_rows_only=True)
+
+
+def custom_experiment_job(
+    spark: SparkSession, data_dir: str, cases: Sequence[Case] = EXAMPLE_CASES
+) -> DataFrame:
+    """Run a list of experiments that each choose their features, label, classifier and size."""
+    output = ReportFolder(spark, new_folder(spark, "own-experiments"))
+    jobs.write_own_experiments(_series(spark, data_dir), cases, output)
+    return output.read(jobs.OWN_EXPERIMENTS).drop("feature_set", "rmse").orderBy("case_id")
+
+
+def power_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's hourly demand in the last month, next to its forecast of the day before."""
+    output = ReportFolder(spark, new_folder(spark, "forecasts"))
+    jobs.write_forecasts(_series(spark, data_dir), HISTORY_END, output)
+    return output.read(jobs.FORECASTS)
 
 
 def forest_month_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

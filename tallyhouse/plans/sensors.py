@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import date_of
 from tallyhouse.functions.numeric import nan_to_null
+from tallyhouse.jobs import sensors as jobs
 from tallyhouse.learning.splits import with_split
-from tallyhouse.operators import readings, sensor_stats
+from tallyhouse.operators import readings, sensor_cleaning, sensor_stats
 from tallyhouse.operators.readings import MEASUREMENTS, READING, WEATHER
 from tallyhouse.sources.tables import read_table
+from tallyhouse.workspace import new_folder
 
 BUILDING_ZONE = "Europe/Helsinki"
 
@@ -82,5 +84,16 @@ def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_stats.correlations(_series(spark, data_dir))
 
 
+def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the plausible readings for training, and list every spike and impossible value."""
+    validated = jobs.validate_readings(_series(spark, data_dir), new_folder(spark, "readings"))
+    return sensor_cleaning.flagged_values(validated.quarantined)
+
+
+def sensor_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row per site and minute, with repeats averaged and short outages bridged."""
+    return jobs.store_repaired(_series(spark, data_dir), new_folder(spark, "repaired-series"))
+
+
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_minutes")

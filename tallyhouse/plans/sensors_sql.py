@@ -86,3 +86,56 @@ SENSOR_CORRELATIONS = "UNION ALL".join(
     """
     for a, b in combinations(sorted(MEASUREMENTS), 2)
 )
+
+_VALUES = f"sensor_minutes UNPIVOT (value FOR measurement IN ({', '.join(MEASUREMENTS)}))"
+
+IMPLAUSIBLE_READINGS = f"""
+WITH judged AS (
+    SELECT site_id, unix_time, measurement, value,
+           isinf(value) OR CASE measurement
+               WHEN 'temperature' THEN value < -273.15
+               WHEN 'humidity' THEN value NOT BETWEEN 0 AND 100
+               WHEN 'electricity_price' THEN false
+               ELSE value < 0
+           END AS impossible
+    FROM {_VALUES} WHERE NOT isnan(value)
+)
+SELECT * EXCLUDE (impossible), 'impossible' AS reason, NULL::DOUBLE AS local_median
+FROM judged WHERE impossible
+UNION ALL
+SELECT * EXCLUDE (impossible), 'spike', median(value) OVER nearby AS local_median
+FROM judged WHERE NOT impossible AND unix_time IS NOT NULL AND measurement <> 'electricity_price'
+WINDOW series AS (PARTITION BY site_id, measurement),
+       nearby AS (
+           PARTITION BY site_id, measurement ORDER BY unix_time
+           RANGE BETWEEN 300 PRECEDING AND 300 FOLLOWING
+       )
+QUALIFY count(*) OVER nearby >= 3 AND abs(value - local_median) > 2 * stddev_pop(value) OVER series
+"""
+
+_BY_NAME = ", ".join(f"max(value) FILTER (measurement = '{n}') AS {n}" for n in MEASUREMENTS)
+
+SENSOR_SERIES_REPAIR = f"""
+WITH observed AS (
+    SELECT site_id, {_MINUTE} AS minute_start, measurement, avg(value) AS value
+    FROM {_VALUES} WHERE unix_time IS NOT NULL AND isfinite(value) GROUP BY ALL
+),
+gaps AS (
+    SELECT *, lead(minute_start) OVER series - minute_start AS width,
+           lead(value) OVER series - value AS rise
+    FROM observed WINDOW series AS (PARTITION BY site_id, measurement ORDER BY minute_start)
+),
+steps AS (SELECT *, unnest(range(60, width, 60)) AS step FROM gaps WHERE width <= 16 * 60),
+parts AS (
+    SELECT site_id, {_MINUTE} AS minute_start, 1 AS delivered
+    FROM sensor_minutes WHERE unix_time IS NOT NULL
+    UNION ALL BY NAME SELECT * FROM observed
+    UNION ALL BY NAME
+    SELECT site_id, minute_start + step AS minute_start, measurement,
+           value + rise * step / width AS value, 1 AS filled
+    FROM steps
+)
+SELECT site_id, minute_start, count(delivered) AS readings, {_BY_NAME},
+       count(filled)::INT AS filled_values
+FROM parts GROUP BY ALL
+"""

@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if table == "sensor_minutes":
         return read_sensor_series(spark, path)
     if VersionedFolder(spark, path).is_in_use():
-        return _conformed(StoredTable(spark, path).read(), schemas.BY_TABLE[table], path)
+        return _conformed(_stored_or_plain(spark, path), schemas.BY_TABLE[table], path)
     return spark.read.schema(schemas.BY_TABLE[table]).parquet(path)
 
 
@@ -93,9 +93,11 @@ def read_sensor_series(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stored_or_plain(spark: SparkSession, path: str) -> DataFrame:
-    if VersionedFolder(spark, path).is_in_use():
-        return StoredTable(spark, path).read()
-    return spark.read.parquet(path)
+    """The rows at a path. Of the output of a validation, only the accepted ones count."""
+    if not VersionedFolder(spark, path).is_in_use():
+        return spark.read.parquet(path)
+    rows = StoredTable(spark, path).read()
+    return rows.where(F.col("verdict") == "accepted") if "verdict" in rows.columns else rows
 
 
 def _conformed(rows: DataFrame, schema: StructType, path: str) -> DataFrame:

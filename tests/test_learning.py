@@ -83,8 +83,9 @@ def test_the_hour_forest(spark, sample_dir, series):
     assert (scored["distance"] == np.minimum(apart, 24 - apart)).all()
 
 
-def test_the_weather_forest(spark, sample_dir):
+def test_the_weather_forest(spark, sample_dir, series):
     scored = queries.weather_month_predictions(spark, sample_dir).toPandas()
+    assert len(scored) == len(usable(series, WEATHER))
     assert_twice_as_good_as_guessing(scored, "month")
     trees = queries.weather_forest_trees(spark, sample_dir).toPandas()
     assert (len(trees), trees["depth"].max()) == (20, 5)
