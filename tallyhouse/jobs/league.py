@@ -51,6 +51,13 @@ def write_league_reports(
         )
 
 
+def write_best_teams(output: ReportFolder, season: str = REPORT_SEASON) -> None:
+    """Add each league's top two by points per game, from the written scores and pass counts."""
+    tables = standings.league_tables(within(output.read("match_results"), season))
+    ratios = passing.season_pass_ratios(within(output.read("match_passes"), season))
+    output.write("best_teams", standings.best_teams(tables, ratios).drop("season"))
+
+
 def publish_tables(events: DataFrame, path: str, rules: EventRules = STANDARD_RULES) -> DataFrame:
     """Write every league table, with pass ratios, as CSV files in one folder per season.
 

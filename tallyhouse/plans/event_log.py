@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.football import STANDARD_RULES, has_tags
 from tallyhouse.jobs import event_log as jobs
-from tallyhouse.operators.league import audits
+from tallyhouse.jobs import league
+from tallyhouse.jobs.reports import ReportFolder
+from tallyhouse.operators.league import audits, repeats
 from tallyhouse.operators.league.matches import LEAGUE_SEASON, MATCH
 from tallyhouse.sources.tables import read_event_log, read_table
 from tallyhouse.workspace import new_folder
 
+SECOND_DELIVERY = "2019-09-01"
+
 
 def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested log as flat columns, for tools that cannot read lists and structs."""
@@ -90,6 +94,38 @@ def season_records_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.join(marks, LEAGUE_SEASON, "left").fillna({"refreshed": False})
 
 
+def stored_log_report_job(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Load the log, merge two deliveries into it, and publish all tables after each ``stage``.
+
+    Every report reads the stored log by its path alone. The last stage writes all league reports.
+    """
+    folder = folder or new_folder(spark, "league-archive")
+    log, feed = f"{folder}/log", read_table(spark, data_dir, "event_feed")
+    is_early = F.col("sent_at") < F.lit(SECOND_DELIVERY).cast("timestamp_ntz")
+
+    def publish(stage: int) -> DataFrame:
+        path = f"{folder}/stage-{stage}/league_tables_all"
+        tables = league.publish_tables(read_event_log(spark, log), path)
+        return tables.select(F.lit(stage).alias("stage"), "*")
+
+    jobs.store_by_league(_events(spark, data_dir), log)
+    published = publish(0)
+    for stage, delivery in enumerate((feed.where(is_early), feed.where(~is_early)), start=1):
+        jobs.apply_feed(delivery, log)
+        published = published.union(publish(stage))
+    output = ReportFolder(spark, f"{folder}/stage-{stage}")
+    league.write_league_reports(read_event_log(spark, log), output)
+    league.write_best_teams(output)
+    return published
+
+
+def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that were entered twice under two ids, with the scores that they inflate."""
+    return repeats.repeats_with_scores(_events(spark, data_dir))
+
+
 def goal_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches in which the scorers' and the keepers' events give different scores."""
     return audits.goal_log_mismatches(_events(spark, data_dir))

@@ -1,7 +1,8 @@
 """DuckDB statements of the results in ``event_log``."""
 
 from tallyhouse.plans.common_sql import tagged
-from tallyhouse.plans.league_sql import MATCH, credited, records
+from tallyhouse.plans.league_sql import MATCH, credited, published_tables, records, results
+from tallyhouse.sources.schemas import MATCH_EVENTS
 
 _TAG_LIST = "CASE WHEN tags IS NOT NULL THEN coalesce(list_aggr(tags, 'string_agg', ','), '') END"
 
@@ -116,3 +117,32 @@ SELECT e.event_type, tag, count(*) AS events, 100 * count(*) / total AS share_pc
 FROM entries e JOIN kinds k ON e.event_type IS NOT DISTINCT FROM k.event_type
 WHERE tag IS NOT NULL GROUP BY e.event_type, tag, total
 """
+
+_AFTER_FIRST_DELIVERY = """(
+    SELECT * FROM (
+        SELECT * FROM match_events
+        UNION ALL BY NAME SELECT * FROM event_feed WHERE sent_at < '2019-09-01'
+    )
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY message_id DESC NULLS LAST) = 1
+)"""
+
+STORED_LOG_REPORT_JOB = " UNION ALL ".join(
+    f"SELECT {stage} AS stage, * FROM ({published_tables(events)})"
+    for stage, events in enumerate(["match_events", _AFTER_FIRST_DELIVERY, f"({MERGED_EVENTS})"])
+)
+
+REPEATED_EVENTS = f"""
+WITH marked AS (
+    SELECT *, min(event_id) OVER alike AS original_event_id
+    FROM match_events WINDOW alike AS (PARTITION BY {", ".join(MATCH_EVENTS.names[1:])})
+),
+originals AS (SELECT * FROM marked WHERE event_id = original_event_id)
+SELECT event_id, original_event_id, {MATCH}, home_team_goal + away_team_goal > 0 AS inflates_score,
+       logged.home_team_goals, logged.away_team_goals,
+       corrected.home_team_goals AS corrected_home_goals,
+       corrected.away_team_goals AS corrected_away_goals
+FROM ({credited("marked")})
+JOIN ({results()}) logged USING ({MATCH})
+JOIN ({results("originals")}) corrected USING ({MATCH})
+WHERE event_id <> original_event_id
+"""

@@ -60,89 +60,30 @@ def tables(events: str = "match_events") -> str:
     )"""
 
 
-PASS_COUNTS = f"""
-SELECT match_id, event_team AS team, competition, season,
-       count(*) FILTER (event_type = 'Pass' AND {tagged("Accurate")}) AS successful_passes,
-       count(*) FILTER (event_type = 'Pass') AS total_passes
-FROM match_events GROUP BY ALL
-"""
-
-PASS_RATIOS = f"""
-SELECT competition, season, team,
-       {rounded("avg(100 * successful_passes / nullif(total_passes, 0))")} AS pass_ratio
-FROM ({PASS_COUNTS}) GROUP BY ALL
-"""
-
-GOAL_ATTRIBUTION = f"""
-SELECT event_id, match_id, event_team, goal, own_goal, home_team_goal, away_team_goal
-FROM ({credited()})
-"""
-
-MATCH_RESULTS = results()
-
-CAMEL_CASE_RESULTS = f"""
-SELECT * FROM ({MATCH_RESULTS})
-    renamed(matchId, competition, season, homeTeam, awayTeam, homeTeamGoals, awayTeamGoals)
-"""
-
-MATCH_OUTCOMES = f"""
-SELECT {MATCH}, ['away', 'draw', 'home'][2 + sign(home_team_goals - away_team_goals)] AS outcome
-FROM ({MATCH_RESULTS})
-"""
-
-RESULTS_BY_MARGIN = f"""
-SELECT * FROM ({MATCH_RESULTS})
-ORDER BY abs(home_team_goals - away_team_goals) DESC, home_team_goals + away_team_goals DESC,
-         {MATCH}
-"""
-
-TEAM_MATCH_ROWS = f"""
-SELECT competition, season, team, scored AS goals_scored, conceded AS goals_conceded, points,
-       1 AS games, (scored > conceded)::INT AS wins, (scored = conceded)::INT AS draws,
-       (scored < conceded)::INT AS losses
-FROM ({sides()})
-"""
-
-SEASON_RECORDS = f"{records()} ORDER BY season, competition, team"
-
-GOAL_DIFFERENCES = f"""
-SELECT competition, season, team, gf - ga AS goal_difference, gd FROM ({tables()})
-"""
-
-TEAM_RATES = f"""
-SELECT competition, season, team, avg(points) AS points_per_game,
-       avg(scored - conceded) AS margin_per_game, 100 * avg((scored > conceded)::INT) AS win_pct
-FROM ({sides()}) GROUP BY ALL
-"""
-
-HEAD_TO_HEAD = f"""
-SELECT competition, team, opponent, {_RECORD},
-       sum(if(at_home, points, 0))::BIGINT AS home_points,
-       sum(if(at_home, 0, points))::BIGINT AS away_points
-FROM ({sides()}) GROUP BY ALL
-"""
+def pass_counts(events: str = "match_events") -> str:
+    return f"""
+    SELECT match_id, event_team AS team, competition, season,
+           count(*) FILTER (event_type = 'Pass' AND {tagged("Accurate")}) AS successful_passes,
+           count(*) FILTER (event_type = 'Pass') AS total_passes
+    FROM {events} GROUP BY ALL"""
 
-LEAGUE_TABLE = f"""
-SELECT * EXCLUDE (competition, season) FROM ({tables()})
-WHERE competition = 'English Premier League' AND season = '2017-2018' ORDER BY pos
-"""
 
-LEAGUE_POSITIONS = f"SELECT competition, season, team, pos, pts FROM ({tables()})"
+def pass_ratios(events: str = "match_events") -> str:
+    return f"""
+    SELECT competition, season, team,
+           {rounded("avg(100 * successful_passes / nullif(total_passes, 0))")} AS pass_ratio
+    FROM ({pass_counts(events)}) GROUP BY ALL"""
 
-CHAMPIONS_AND_RUNNERS_UP = f"{LEAGUE_POSITIONS} WHERE pos <= 2"
 
-ALL_TIME_TABLE = f"""
-SELECT row_number() OVER standing AS pos, * EXCLUDE (pos) FROM ({tables()})
-WINDOW standing AS (ORDER BY pts DESC, gf - ga DESC, gf DESC, team, competition, season)
-"""
+def published_tables(events: str = "match_events") -> str:
+    return f"""
+    SELECT * FROM ({tables(events)})
+    LEFT JOIN ({pass_ratios(events)}) USING (competition, season, team)"""
 
-RECORDS_WITH_PASS_RATIO = f"""
-SELECT * FROM ({records()}) LEFT JOIN ({PASS_RATIOS}) USING (competition, season, team)
-"""
 
-LEAGUE_TABLES_ALL = f"""
-SELECT * FROM ({tables()}) LEFT JOIN ({PASS_RATIOS}) USING (competition, season, team)
-"""
+PASS_COUNTS = pass_counts()
+PASS_RATIOS = pass_ratios()
+LEAGUE_TABLES_ALL = published_tables()
 
 
 def _two_per_league(order: str) -> str:
