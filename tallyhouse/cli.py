@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,7 @@ from tallyhouse.functions.calendar import UTC
 from tallyhouse.functions.cyclic import CYCLES
 from tallyhouse.jobs import event_log
 from tallyhouse.jobs.all_reports import Inputs, run_all
+from tallyhouse.jobs.imports import import_exports
 from tallyhouse.jobs.league import LEAGUE_REPORT, publish_tables, write_league_reports
 from tallyhouse.jobs.reports import ReportFolder
 from tallyhouse.jobs.sales import (
@@ -19,11 +22,16 @@ from tallyhouse.jobs.sales import (
     write_sales_reports,
 )
 from tallyhouse.jobs.sensors import (
+    OWN_EXPERIMENTS,
     SENSOR_REPORT,
+    store_repaired,
     train_and_store,
+    validate_readings,
     write_experiment_report,
+    write_own_experiments,
     write_predictions,
 )
+from tallyhouse.learning.experiments import Case
 from tallyhouse.operators.league.matches import REPORT_COMPETITION, REPORT_SEASON
 from tallyhouse.operators.readings import FEATURE_SETS
 from tallyhouse.operators.sales import REGIONS, REPORT_YEARS
@@ -50,6 +58,8 @@ _TABLE_JOBS = {
     "store-records": (event_log.store_records, ["match_events"]),
     "refresh-records": (event_log.refresh_records, ["match_events", "event_feed"]),
     "publish-tables": (publish_tables, ["match_events"]),
+    "validate-readings": (validate_readings, ["sensor_minutes"]),
+    "repair-series": (store_repaired, ["sensor_minutes"]),
 }
 
 # For each stream: how to start it, the schema of its Parquet input (None for delimited sales
@@ -111,6 +121,19 @@ def _sensor_report(spark: SparkSession, args: argparse.Namespace) -> None:
     output.read(SENSOR_REPORT).orderBy("case_id").show(truncate=False)
 
 
+def _experiments(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and test your own list of models on a sensor series."""
+    cases = [Case.from_json(fields) for fields in json.loads(Path(args.cases).read_text())]
+    output = ReportFolder(spark, args.output, args.format)
+    write_own_experiments(read_sensor_series(spark, args.input), cases, output, args.zone)
+    output.read(OWN_EXPERIMENTS).orderBy("case_id").show(truncate=False)
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Import an exported event log and sensor series into a data folder."""
+    import_exports(spark, args.events, args.sensors, args.data).show(100, truncate=False)
+
+
 def _all_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the sales, league and sensor jobs together."""
     inputs = Inputs(args.sales, args.events, args.sensors)
@@ -201,6 +224,16 @@ def _parser() -> argparse.ArgumentParser:
     sensors.add_argument("--zone", default=UTC, help="time zone of the month and hour labels")
     sensors.add_argument("--complete-rows-only", action="store_true")
 
+    experiments = writing("experiments", _experiments)
+    experiments.add_argument("input", help="Parquet sensor series")
+    experiments.add_argument("cases", help="JSON list of model, label, feature_set, trees, depth")
+    experiments.add_argument("--zone", default=UTC, help="time zone of the labels")
+
+    importing = command("import", _import)
+    importing.add_argument("events", help="Parquet event export")
+    importing.add_argument("sensors", help="Parquet sensor export, with folders such as site=7")
+    importing.add_argument("data", help="data folder to store both tables in")
+
     everything = writing("all-reports", _all_reports)
     for source in ("sales", "events", "sensors"):
         everything.add_argument(f"--{source}", required=True)

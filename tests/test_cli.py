@@ -89,7 +89,8 @@ def test_a_stream_that_starts_from_stored_rows_asks_for_them(run, tmp_path):
 def test_a_log_that_was_loaded_twice_is_reported_on(run, spark, tmp_path):
     league = "Nømüsk 1/2"
     for winner in ("A", "B"):
-        deliver(tmp_path / winner, "match_events", [event(winner, "Shot", GOAL, competition=league)])
+        goal = event(winner, "Shot", GOAL, competition=league)
+        deliver(tmp_path / winner, "match_events", [goal])
         run("maintain", "load-events", tmp_path / winner, tmp_path / "log")
     run("league-report", tmp_path / "log", "--competition", league, "--output", tmp_path / "out")
     table = ReportFolder(spark, str(tmp_path / "out")).read("league_table")
@@ -109,3 +110,12 @@ def test_feeds_applied_one_by_one_equal_a_full_recount(run, spark, awkward_dir,
     results = QUERIES["match_results"](spark, str(tmp_path / "stored"))
     assert_matches_sql(results, league_sql.results(merged), awkward_dir)
     assert StoredTable(spark, log).written_in(4).isEmpty()
+
+
+def test_own_experiments_come_from_a_file(run, tmp_path):
+    rows = [reading(n * 86_400, temperature=float(n % 7)) for n in range(140)]
+    cases = tmp_path / "cases.json"
+    cases.write_text('[{"model": "forest", "label": "weekday", "feature_set": ["temperature"]}]')
+    series = deliver(tmp_path, "sensor_minutes", rows)
+    printed = run("experiments", series, cases, "--output", tmp_path / "out")
+    assert "|1|forest|weekday|temperature|20|5|140|" in printed.replace(" ", "")
