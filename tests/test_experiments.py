@@ -29,7 +29,8 @@ def test_a_case_scores_the_same_alone_among_others_and_as_a_query(spark, small_d
     scored = queries.forest_hour_predictions(spark, small_dir).toPandas()
     train, test = (scored[scored["split"] == side] for side in ("train", "test"))
     assert alone.exact_pct == pytest.approx(100 * test.eval("prediction == hour").mean())
-    assert alone.baseline_pct == pytest.approx(100 * test["hour"].eq(train["hour"].mode()[0]).mean())
+    guessed = test["hour"] == train["hour"].mode()[0]
+    assert alone.baseline_pct == pytest.approx(100 * guessed.mean())
 
 
 def test_a_flood_of_one_reading_is_spread_over_the_partitions(spark):

@@ -17,7 +17,8 @@ def export(spark, tmp_path):
         log = frame(spark, "match_events", match("A", "B", 2, 1))
         log.drop(without).withColumnsRenamed(EXPORTED).write.parquet(events)
         series = frame(spark, "sensor_minutes", [reading(9), reading(3600), reading(None)])
-        series.drop("site_id", without).withColumnsRenamed(EXPORTED).write.parquet(f"{sensors}/site=7")
+        series = series.drop("site_id", without).withColumnsRenamed(EXPORTED)
+        series.write.parquet(f"{sensors}/site=7")
         return events, sensors
 
     return write
@@ -35,7 +36,7 @@ def test_queries_read_an_export_and_its_import_alike(spark, tmp_path, export):
     assert bag(labelled, "site_id", "hour") == [(7, 0), (7, 1)]
 
 
-@pytest.mark.parametrize(("absent", "named"), [("event_team", "eventTeam"), ("humidity", "humidity")])
+@pytest.mark.parametrize(("absent", "named"), [("event_team", "eventTeam"), ("unix_time", "time")])
 def test_an_absent_column_is_named_and_nothing_is_imported(spark, tmp_path, export, absent, named):
     with pytest.raises(ValueError, match=named):
         import_exports(spark, *export(absent), f"{tmp_path}/imported")

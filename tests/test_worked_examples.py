@@ -27,7 +27,8 @@ def from_to(start_x: int, end_x: int | None) -> dict:
 def test_pitch_threat_values(check):
     log = [event("A", "Shot", tags, **from_to(100, 100)) for tags in (GOAL, [])]
     log += [event("A", "Pass", tags, **from_to(55, 95)) for tags in (ACCURATE, [], [], [])]
-    log += [event("A", "Shot", GOAL, **from_to(0, 0)), event("A", "Pass", ACCURATE, **from_to(0, 9))]
+    log += [event("A", "Shot", GOAL, **from_to(0, 0))]
+    log += [event("A", "Pass", ACCURATE, **from_to(0, 9))]
     # Zone 0 scores half the time and otherwise keeps the ball, for ten tries in all.
     expected = [("L1", 9, 0, 2, 1, 0.5), ("L1", 5, 0, 4, 0, 0.125), ("L1", 0, 0, 2, 1, 1 - 0.5**10)]
     check("pitch_threat_values", expected, match_events=log)
@@ -62,7 +63,8 @@ def test_top_scorers(check):
 
 
 def test_player_pass_accuracy(check):
-    log = [event(tags=ACCURATE), event(tags=None, match_id=2), event(None), event("A", "Shot", GOAL)]
+    log = [event(tags=ACCURATE), event(tags=None, match_id=2)]
+    log += [event(None), event("A", "Shot", GOAL)]
     log += [event(tags=ACCURATE, event_player_id=None) for _ in range(2)]
     check("player_pass_accuracy", [(*LEAGUE, "A", 1, 2, 2, 1, 50.0, 75.0)], match_events=log)
 
@@ -85,14 +87,16 @@ def test_tag_usage(check):
 def test_repeated_events(check):
     goal = event("A", "Shot", [*GOAL, None], event_time=NAN, end_position={"x": None, "y": None})
     variants = [{}, {}, {}, {"end_position": None}, {"tags": [None, *GOAL]}, *[{"tags": None}] * 2]
-    log = [{**goal, **variant, "event_id": n} for n, variant in enumerate([*variants, {"tags": []}])]
+    variants += [{"tags": []}]
+    log = [{**goal, **variant, "event_id": n} for n, variant in enumerate(variants)]
     found = [(1, 0, True), (2, 0, True), (6, 5, False)]
     expected = [(n, first, 1, *LEAGUE, "A", "B", scores, 5, 0, 3, 0) for n, first, scores in found]
     check("repeated_events", expected, match_events=log)
 
 
 def test_confusion_matrix(check):
-    log = [score(1, 1.4), score(1, 1.5), score(1, 2.0), score(2, 2.0), score(2, NAN), score(None, 1)]
+    log = [score(1, 1.4), score(1, 1.5), score(1, 2.0), score(2, 2.0)]
+    log += [score(2, NAN), score(None, 1)]
     cells = [(1, 1, 1, 1 / 3, 1.0), (1, 2, 2, 2 / 3, 2 / 3), (2, 2, 1, 1.0, 1 / 3)]
     check("confusion_matrix", [("m", "month", *cell) for cell in cells], model_scores=log)
 
@@ -143,4 +147,4 @@ def test_assemble_features(check):
     values = {"humidity": 0.0, "wind_speed": NAN, "power_tenants": 7.0, "electricity_price": -3.0}
     rows = [reading(-1, **values), reading(-1, **values), reading(None)]
     sets = [("power", [7.0, 1.0, 1.0]), ("humidity_price", [0.0, -3.0])] * 2
-    check("assemble_features", [(1, -1, *listed, 12, 23) for listed in sets], sensor_minutes=rows)
+    check("assemble_features", [(1, -1, *named, 12, 23) for named in sets], sensor_minutes=rows)
