@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import valid_text
+from tallyhouse.llm.files import ship_library
 from tallyhouse.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<u4")
@@ -127,6 +128,7 @@ def _ids(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 def _token_ids(spark: SparkSession, tokenizer_path: str, text: Column, end_id: int) -> Column:
+    ship_library(spark)
     # A worker keeps a broadcast value between tasks, and with it the words that it has met.
     encoder = spark.sparkContext.broadcast(WordEncoder(Path(tokenizer_path).read_text("utf-8")))
 

@@ -2,27 +2,43 @@
 
 import gzip
 import io
+from pathlib import Path
 from typing import BinaryIO
+from weakref import WeakSet
+from zipfile import ZipFile
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import tallyhouse
 from tallyhouse.workspace import new_folder
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_file(spark: SparkSession, content: bytes, purpose: str) -> str:
     """Give every executor, present or future, a local copy. Returns its name in ``SparkFiles``."""
-    path, system = _hadoop_path(spark, new_folder(spark, purpose))
-    stream = system.create(path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    spark.sparkContext.addFile(system.makeQualified(path).toString())
-    return path.getName()
+    location = _write_new(spark, new_folder(spark, purpose), content)
+    spark.sparkContext.addFile(location)
+    return location.rpartition("/")[2]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library, even where it is not installed."""
+    if spark.sparkContext in _SUPPLIED:
+        return
+    package, packed = Path(tallyhouse.__file__).parent, io.BytesIO()
+    # A library that runs from an archive was handed to spark-submit, which has shipped it.
+    if package.is_dir():
+        with ZipFile(packed, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        location = f"{new_folder(spark, package.name)}.zip"
+        spark.sparkContext.addPyFile(_write_new(spark, location, packed.getvalue()))
+    _SUPPLIED.add(spark.sparkContext)
 
 
 def write_gzip_members(
@@ -64,6 +80,16 @@ def open_content(content: bytes) -> BinaryIO:
     return gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream
 
 
+def _write_new(spark: SparkSession, location: str, content: bytes) -> str:
+    path, system = _hadoop_path(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return system.makeQualified(path).toUri().toString()
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

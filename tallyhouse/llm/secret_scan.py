@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 
 from tallyhouse.llm import spans
 from tallyhouse.llm.columns import record, scratch_name, text_or_empty
+from tallyhouse.llm.files import ship_library
 from tallyhouse.llm.guess_cost import cheapest_segments
 
 MASK = "[SECRET]"
@@ -100,6 +101,7 @@ def mask_secrets(
 
 
 def _scanned(docs: DataFrame, text: str, dictionary: Sequence[str], output: str) -> DataFrame:
+    ship_library(docs.sparkSession)
     content, found = text_or_empty(text), scratch_name()
     values = F.zip_with(
         *(F.regexp_extract_all(content, F.lit(_CREDENTIAL), group) for group in (1, 2)),

@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import valid_text, with_fields
+from tallyhouse.llm.files import ship_library
 from tallyhouse.llm.word_cache import WordCache
 
 UNKNOWN = -1
@@ -84,6 +85,7 @@ def with_token_counts(docs: DataFrame, automaton: PieceAutomaton, text: str = "t
     spell is unknown and counts as one token. A null or empty text has zero of all three. Each row
     is counted alone, so repeated rows agree.
     """
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     @F.arrow_udf("n_words long, n_tokens long, n_unknown long")
