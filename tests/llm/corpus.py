@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -86,4 +87,4 @@ def sample_texts(data_dir: str) -> list[str]:
 def in_order(result: DataFrame, *columns: str) -> list:
     """The values of one column, or tuples of several, by ``doc_id``."""
     rows = sorted(result.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
-    return [row[columns[0]] if len(columns) == 1 else tuple(row[c] for c in columns) for row in rows]
+    return list(map(itemgetter(*columns), rows))

@@ -34,12 +34,13 @@ def test_backpropagation_agrees_with_finite_differences(tagger):
     windows[4:, :2] = gru.PADDING
 
     def loss(weights) -> float:
-        right = gru.ByteTagger(*weights).probabilities(windows)[:, labels, np.arange(6)]
+        right = weights.probabilities(windows)[:, labels, np.arange(6)]
         return -np.log(right[windows != gru.PADDING]).mean()
 
     for part, slope in enumerate(tagger.gradient(windows, labels)):
         nudge = random.normal(0, 1e-6, slope.shape)
-        up, down = ([*tagger[:part], tagger[part] + n, *tagger[part + 1 :]] for n in (nudge, -nudge))
+        name = tagger._fields[part]
+        up, down = (tagger._replace(**{name: tagger[part] + n}) for n in (nudge, -nudge))
         assert (loss(up) - loss(down)) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4)
 
 
@@ -85,13 +86,14 @@ def test_the_filter_drops_other_languages_and_mixtures(spark, model):
 
 def test_the_model_depends_on_neither_layout_nor_ids(training):
     shuffled = training.repartition(5).drop("doc_id")
-    fit = (language.fit_language_model(d, steps=3, docs_per_language=5) for d in (training, shuffled))
+    small = {"steps": 3, "docs_per_language": 5}
+    fit = (language.fit_language_model(docs, **small) for docs in (training, shuffled))
     assert all(map(np.array_equal, *(model.tagger for model in fit)))
 
 
 def test_without_labels_nothing_is_learned(spark, model):
     blank = language.fit_language_model(documents(spark, []))
-    assert in_order(language.with_language(documents(spark, ["abc"]), blank), "lang_pred") == ["und"]
+    assert language.with_language(documents(spark, ["abc"]), blank).first().lang_pred == "und"
     assert language.with_language(documents(spark, []), model).isEmpty()
 
 

@@ -36,7 +36,8 @@ def test_pairs_on_the_threshold_share_a_band_and_are_estimated_well(size):
     firsts = range(0, 200 * 10_000, 10_000)
     left, left_levels = sketched([numbered_words(n, size) for n in firsts])
     right, right_levels = sketched([numbered_words(n + size // 9, size) for n in firsts])
-    bands = (hyperminhash.band_keys(side, Similarity().registers_per_band) for side in (left, right))
+    per_band = Similarity().registers_per_band
+    bands = (hyperminhash.band_keys(side, per_band) for side in (left, right))
     assert np.equal(*bands).any(axis=1).all()
     estimates, _ = hyperminhash.jaccard(left, right, left_levels, right_levels)
     assert estimates.mean() == pytest.approx(0.8, abs=0.01) and estimates.std() < 0.03

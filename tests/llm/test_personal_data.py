@@ -29,7 +29,8 @@ KINDS = {
 
 def test_the_sure_kinds_match_plain_regular_expressions(spark, sample_dir, tmp_path):
     draw = random.Random(1)
-    bits = [*"..@ -+(_é😀٣", "a@b.c", "1.2", "0255", "256", "9" * 12, "4111 1111 1111 1111", " order "]
+    bits = [*"..@ -+(_é😀٣", "a@b.c", "1.2", "0255", "256", "9" * 12]
+    bits += ["4111 1111 1111 1111", " order "]
     texts = ["".join(draw.choices(bits, k=50)) for _ in range(1500)]
     texts += [*ODD_TEXTS, "a@b.com_x@c.org", "0" * 20 + "1.2.3.4", *sample_texts(sample_dir)]
     report = queries.personal_data_findings(spark, data_folder(tmp_path, table(texts)))
@@ -69,7 +70,8 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
 
 
 def test_masking_merges_overlaps_and_keeps_the_rest(spark):
-    cases = {"😀 u@10.0.0.1, +1 202 555 0142!": "😀 [EMAIL], [PHONE]!", None: None, "": "", "a1": "a1"}
+    cases = {"😀 u@10.0.0.1, +1 202 555 0142!": "😀 [EMAIL], [PHONE]!"}
+    cases |= {text: text for text in ODD_TEXTS}
     docs = documents(spark, cases)
     masked = mask_personal_data(docs)
     assert masked.columns == docs.columns and in_order(masked, "text") == list(cases.values())

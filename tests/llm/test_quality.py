@@ -23,7 +23,8 @@ def counts_by_loops(text: str) -> tuple:
     repeated = {n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(3)}
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
     symbols = sum(char in "#*$%&|<>" for char in text)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
 def test_counts_match_plain_loops(spark):

@@ -17,13 +17,15 @@ from tallyhouse.llm.secret_scan import mask_secrets, with_secrets
 from tests.llm.corpus import ODD_TEXTS, data_folder, documents, in_order, sample_texts, table
 
 RANKS = {"password": 1, "dragon": 2, "pass": 30, "word": 40}
+PARTS = [*"aQ1!İ", "pass", "word", "1999", "0102", "qwe", "rt"]
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
 def test_fixed_shapes_match_plain_regular_expressions(spark, sample_dir, tmp_path):
     draw = random.Random(1)
-    bits = [*"=:'\" \né😀", "Token", "toKen", "API_key", "secret", "AKIA", "ABCD1234", "c0ffee42" * 2]
+    bits = [*"=:'\" \né😀", "Token", "toKen", "API_key", "secret"]
+    bits += ["AKIA", "ABCD1234", "c0ffee42" * 2]
     texts = ["".join(draw.choices(bits, k=60)) for _ in range(400)]
     texts += [*ODD_TEXTS, "f" * 500_000, "é token=abcdef " * 20_000, *sample_texts(sample_dir)]
     report = queries.secret_findings(spark, data_folder(tmp_path, table(texts)))
@@ -55,7 +57,7 @@ def test_the_cheapest_segmentation(password, patterns):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"aQ1!İ", "pass", "word", "1999", "0102", "qwe", "rt"]), max_size=7))
+@given(st.lists(st.sampled_from(PARTS), max_size=7))
 def test_no_cover_is_cheaper(parts):
     password = "".join(parts)
     found = list(guess_cost.patterns_in(password, RANKS))

@@ -27,7 +27,8 @@ def word_piece_model(pieces: list[str]) -> WordPiece:
 def test_any_vocabulary_counts_as_longest_match_first(first, later, words):
     pieces = [*first, "a", *(f"##{piece}" for piece in [*later, "a", "b"])]
     automaton, model = PieceAutomaton(pieces), word_piece_model(pieces)
-    assert [automaton.count(w.encode()) for w in words] == [count_by_library(model, w) for w in words]
+    for word in words:
+        assert automaton.count(word.encode()) == count_by_library(model, word)
 
 
 def test_counts_by_hand(spark):
