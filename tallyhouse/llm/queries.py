@@ -76,7 +76,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document, with counts and a digest of those of a fixed shape."""
     scanned = with_secrets(read_documents(spark, data_dir))
-    return scanned.select("doc_id", *_span_report(F.col("secrets"), SHAPE_KINDS))
+    weakest = F.array_min("secrets.log10_guesses").alias("fewest_log10_guesses")
+    return scanned.select("doc_id", *_span_report(F.col("secrets"), SHAPE_KINDS), weakest)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -133,7 +134,8 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document, with counts and a digest of the sure kinds."""
     kinds = [recognizer.kind for recognizer in personal_data.SURE_RECOGNIZERS]
     scanned = personal_data.with_personal_data(read_documents(spark, data_dir))
-    return scanned.select("doc_id", *_span_report(F.col("personal_data"), kinds))
+    surest = F.array_max("personal_data.score").alias("top_score")
+    return scanned.select("doc_id", *_span_report(F.col("personal_data"), kinds), surest)
 
 
 def _span_report(found: Column, base_kinds: Sequence[str]) -> list[Column]:

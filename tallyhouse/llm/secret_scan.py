@@ -2,7 +2,7 @@
 
 Fixed shapes are found by regular expressions inside the JVM. So are the values that stand in a
 credential context, and only those go to Python, where the guesses that each would take tell a
-weak password from a strong one.
+weak password from a strong one, and a real key from a stand-in.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyhouse.llm import spans
-from tallyhouse.llm.columns import record, scratch_name, text_or_empty
+from tallyhouse.llm.columns import let, record, scratch_name, text_or_empty
 from tallyhouse.llm.files import ship_library
 from tallyhouse.llm.guess_cost import cheapest_segments
 
@@ -33,13 +33,18 @@ _SHAPES = {
 }
 SHAPE_KINDS = tuple(_SHAPES)
 
-# A value after a name for a password, after a command-line option or between user and host.
+# Names for passwords, which people choose, and for keys, which machines make.
+_PASSWORD_NAMES = "pass(?:word|wort|wd|phrase|code)|pwd|mot de passe|contraseña"
+_KEY_NAMES = "secret|token|api_?key"
+# A value after such a name, after a command-line option or between user and host.
 _CREDENTIAL = (
-    r"(?i:(?:pass(?:word|wort|wd|phrase|code)|pwd|mot de passe|contraseña)"
-    r"""(?:["']?\x20*+(?:=>|:=|[:=])\x20*+|\x20(?:is|was|ist|est|es):?\x20)|--password\x20)"""
+    rf"""(?i:(?:{_PASSWORD_NAMES}|{_KEY_NAMES})["']?\x20*+(?:=>|:=|[:=])\x20*+"""
+    rf"|(?:{_PASSWORD_NAMES})\x20(?:is|was|ist|est|es):?\x20|--password\x20)"
     r"""["']?((?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"']*[^\s"'.,;)])"""
     r"|://[^\s/:@]++:([^\s/@]++)(?=@)"
 )
+# Every such context and every assignment holds one of these, which are far cheaper to look for.
+_CUES = ["pass", "pwd", "contrase", "secret", "token", "key", "://"]
 _SHORTEST_PASSWORD = 4
 # A variable, a template slot or an earlier mask.
 _PLACEHOLDER = r"^(?:\$[A-Z_]+|\$?\{.*\}|<.*>|\[.*\]|%.*%|\*+|[xX]+)$"
@@ -71,8 +76,9 @@ def with_secrets(
 
     - ``assign``, ``access`` and ``hex``: an assignment to a telling name, a cloud access key and
       a long hexadecimal number.
-    - ``weak_password`` and ``strong_password``: a value in a credential context, with its
-      ``log10_guesses`` and the ``patterns`` of its cheapest segmentation, such as ``word+date``.
+    - ``credential``, a value in a credential context that takes ``STRONG_LOG10_GUESSES`` or more,
+      and ``weak_password``, a password that takes fewer. A key that takes fewer is not real. Both
+      have ``log10_guesses`` and the ``patterns`` of the cheapest segmentation, as in ``word+date``.
       ``dictionary`` holds the words that a guesser would try, likeliest first.
 
     A null or empty text has no spans. Each row is scanned alone, so repeated rows agree.
@@ -102,7 +108,8 @@ def mask_secrets(
 
 def _scanned(docs: DataFrame, text: str, dictionary: Sequence[str], output: str) -> DataFrame:
     ship_library(docs.sparkSession)
-    content, found = text_or_empty(text), scratch_name()
+    content, has_cue, found = text_or_empty(text), scratch_name(), scratch_name()
+    cued = F.when(F.col(has_cue), content).otherwise("")
     values = F.zip_with(
         *(F.regexp_extract_all(content, F.lit(_CREDENTIAL), group) for group in (1, 2)),
         lambda named, in_address: F.concat(named, in_address),
@@ -110,11 +117,16 @@ def _scanned(docs: DataFrame, text: str, dictionary: Sequence[str], output: str)
     ratings = _ratings(F.when(F.array_size(found) > 0, values).otherwise(F.array()), dictionary)
     rated = F.zip_with(found, ratings, _password_span)
     passwords = F.filter(rated, lambda span: span["kind"].isNotNull())
-    shapes = (_shape_spans(content, kind) for kind in SHAPE_KINDS)
+    shapes = (_shape_spans(cued if kind == "assign" else content, kind) for kind in SHAPE_KINDS)
     # The sort is stable, so spans with one start keep the order of their kinds.
     ordered = F.array_sort(F.concat(*shapes, passwords), lambda a, b: a["start"] - b["start"])
-    rows = docs.withColumn(found, spans.matches(content, _CREDENTIAL))
-    return rows.withColumn(output, ordered).drop(found)
+    rows = docs.withColumn(has_cue, let(F.lower(content), _holds_a_cue))
+    rows = rows.withColumn(found, spans.matches(cued, _CREDENTIAL))
+    return rows.withColumn(output, ordered).drop(has_cue, found)
+
+
+def _holds_a_cue(lower: Column) -> Column:
+    return F.exists(F.lit(_CUES), lambda cue: lower.contains(cue))
 
 
 def _span(kind: Column, match: Column, length: Column, cost: Column, patterns: Column) -> Column:
@@ -142,7 +154,8 @@ def _shape_spans(text: Column, kind: str) -> Column:
 def _password_span(match: Column, rating: Column) -> Column:
     value, cost = rating["value"], rating["cost"]
     is_remark = F.lower(value).isin(*_REMARKS) | value.rlike(_PLACEHOLDER)
-    strength = F.when(cost >= STRONG_LOG10_GUESSES, "strong_password").otherwise("weak_password")
+    is_key = match["value"].rlike(f"^(?i:{_KEY_NAMES})")
+    strength = F.when(cost >= STRONG_LOG10_GUESSES, "credential").when(~is_key, "weak_password")
     kind = F.when((F.length(value) >= _SHORTEST_PASSWORD) & ~is_remark, strength)
     return _span(kind, match, F.length(value), cost, rating["patterns"])
 

@@ -34,7 +34,7 @@ def test_the_sure_kinds_match_plain_regular_expressions(spark, sample_dir, tmp_p
     texts = ["".join(draw.choices(bits, k=50)) for _ in range(1500)]
     texts += [*ODD_TEXTS, "a@b.com_x@c.org", "0" * 20 + "1.2.3.4", *sample_texts(sample_dir)]
     report = queries.personal_data_findings(spark, data_folder(tmp_path, table(texts)))
-    for text, row in zip(texts, in_order(report, *report.columns[1:]), strict=True):
+    for text, row in zip(texts, in_order(report, *report.columns[1:7]), strict=True):
         found = [
             [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(form, text or "") if valid(m[0])]
             for kind, (form, valid) in KINDS.items()

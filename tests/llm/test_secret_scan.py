@@ -29,7 +29,7 @@ def test_fixed_shapes_match_plain_regular_expressions(spark, sample_dir, tmp_pat
     texts = ["".join(draw.choices(bits, k=60)) for _ in range(400)]
     texts += [*ODD_TEXTS, "f" * 500_000, "é token=abcdef " * 20_000, *sample_texts(sample_dir)]
     report = queries.secret_findings(spark, data_folder(tmp_path, table(texts)))
-    for text, row in zip(texts, in_order(report, *report.columns[1:]), strict=True):
+    for text, row in zip(texts, in_order(report, *report.columns[1:6]), strict=True):
         found = sorted(
             (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(SHAPES)
@@ -38,7 +38,8 @@ def test_fixed_shapes_match_plain_regular_expressions(spark, sample_dir, tmp_pat
         )
         counts = [sum(span[1] == order for span in found) for order in range(3)]
         listed = ",".join(span[2] for span in found)
-        assert row == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        assert row[:4] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+        assert ",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", row[4])) == listed
 
 
 @pytest.mark.parametrize(
@@ -78,7 +79,8 @@ def test_no_cover_is_cheaper(parts):
 def test_values_in_a_credential_context_are_rated(spark):
     cases = {
         "😀 My password is Dragon1987.": [("weak_password", "Dragon1987", "word+date")],
-        'pwd => "k9 #Lm2$vQx!"': [("strong_password", "k9 #Lm2$vQx!", "brute")],
+        'pwd => "k9 #Lm2$vQx!"': [("credential", "k9 #Lm2$vQx!", "brute")],
+        "token: x!9Qm#2z, secret: abc1": [("credential", "x!9Qm#2z", "brute")],
         "db://me:qwertyui@host": [("weak_password", "qwertyui", "walk")],
         "run --password " + "xy" * 20_000: [("weak_password", "xy" * 20_000, "repeat")],
         "A password is required. pwd=${PWD_FILE} pwd: ****": [],
