@@ -18,9 +18,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are not clearly in one of the corpus's labelled languages.
 
     Texts that are null, empty or without a letter go. A document's own label plays no part in its
-    verdict, so one without a label can stay. A corpus with no label at all keeps nothing.
+    verdict, so one without a label can stay. With no label at all to learn from, all stay.
     """
-    return keep_languages(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
