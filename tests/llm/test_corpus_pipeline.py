@@ -46,3 +46,8 @@ def test_a_stage_takes_nulls_repeats_long_texts_and_extra_columns(spark, tmp_pat
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, table([]))).isEmpty()
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark, tmp_path):
+    docs = documents(spark, ["some text", None], [None, None])
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 2
