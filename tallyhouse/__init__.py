@@ -1,3 +1,3 @@
-"""Spark jobs for game sales, football event logs and building sensor data."""
+"""Spark jobs for game sales, football event logs, building sensors and text corpora."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,13 +9,14 @@ from tallyhouse.jobs.loading import merge_into
 from tallyhouse.jobs.reports import ReportFolder
 from tallyhouse.operators.league.matches import within
 from tallyhouse.plans import event_log_sql, league_sql, play_sql
+from tallyhouse.plans.event_log import stored_log_report_job
 from tallyhouse.sources.archive import restored_deliveries
 from tallyhouse.sources.store import StoredTable
 from tallyhouse.sources.tables import read_event_log, read_table, table_path
 from tallyhouse.sources.versions import VersionedFolder
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.plans import scan_details
-from tests.rows import GOAL, bag, event, frame, lines, listed, message, sale
+from tests.rows import GOAL, bag, deliver, event, frame, lines, listed, message, sale
 
 
 @pytest.fixture
@@ -172,3 +173,18 @@ def test_all_reports_can_be_resumed_and_run_again(spark, small_dir, output, monk
     assert repeated == [(name, count, 2) for name, count, _ in resumed]
     for name, rows in contents.items():
         assert_same_rows(listed(output.read(name)), rows)
+
+
+def test_reports_follow_the_stored_log_through_two_deliveries(spark, tmp_path):
+    goal = event("A", "Shot", GOAL, competition="English Premier League")
+    played = event("B", competition="English Premier League")
+    later = message(2, {**goal, "event_team": "B"}, second=40 * 86_400)
+    deliver(tmp_path, "match_events", [goal, played])
+    deliver(tmp_path, "event_feed", [message(1, {**goal, "tags": None}), later])
+    tables = stored_log_report_job(spark, str(tmp_path), f"{tmp_path}/out")
+    leaders = bag(tables.where("pos = 1"), "stage", "team", "gd")
+    assert leaders == [(0, "A", "+1"), (1, "A", "0"), (2, "B", "+1")]
+    written = ReportFolder(spark, f"{tmp_path}/out/stage-2")
+    for name in ("league_tables_all", "league_table", "best_teams"):
+        assert bag(written.read(name), "pos", "team", "pts") == [(1, "B", 3), (2, "A", 0)]
+    assert listed(written.read("worst_passers_overall"), "team") == [("B",)]
