@@ -59,7 +59,8 @@ def fit_language_model(
     Raise ``units`` (per direction) and ``steps`` for many or closely related languages.
     """
     labelled = docs.select(F.col(lang).cast("string"), text_or_empty(text)).toDF("lang", "text")
-    sample = _sample(labelled.dropna(), docs_per_language, excerpt_chars, max_languages)
+    labelled = labelled.where(F.isnotnull("lang"))
+    sample = _sample(labelled, docs_per_language, excerpt_chars, max_languages)
     if not sample.num_rows:
         return LanguageModel()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
