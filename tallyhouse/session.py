@@ -37,5 +37,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.driver.memory": f"{cores}g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        # Unlike the shuffle partitions, this must not follow the cores, or the models would too.
+        "tallyhouse.training.partitions": "4",
     }
     return build_session(f"local[{cores}]", {**sizing, **(settings or {})})

@@ -101,6 +101,8 @@ def _stored_or_plain(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _conformed(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
+    if rows.schema == schema:
+        return rows
     found = {field.name.lower(): field for field in rows.schema.toNullable()}
     if missing := [name for name in schema.names if name not in found]:
         raise ValueError(f"{path} lacks the columns {', '.join(map(_with_export_name, missing))}.")
