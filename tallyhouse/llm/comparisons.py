@@ -44,6 +44,17 @@ class Similarity:
             if (1 - (self.percent / 100) ** size) ** (hyperminhash.BUCKETS // size) <= _MISS_RATE
         )
 
+    def may_hold(self, estimate: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether sets with these summed sizes could be similar, for all that an estimate says.
+
+        Each bucket draws one shingle of their union without replacement, so small sets, most of
+        whose shingles are drawn, are estimated more closely than large ones.
+        """
+        threshold = self.percent / 100
+        undrawn = np.maximum(1 - buckets * (1 + threshold) / sizes, 0)
+        error = np.sqrt(threshold * (1 - threshold) * undrawn / buckets)
+        return estimate + _STANDARD_ERRORS * error + 1 / buckets >= threshold
+
     def holds(self, one: set[bytes], other: set[bytes]) -> bool:
         if 100 * min(len(one), len(other)) < self.percent * max(len(one), len(other)):
             return False
@@ -55,17 +66,18 @@ def register_matrix(registers: pa.Array) -> np.ndarray:
     return arrays.flat_bytes(registers)[0].view(np.uint16).reshape(-1, hyperminhash.BUCKETS)
 
 
-def screen(seats: DataFrame, similarity: Similarity) -> DataFrame:
+def screen(seats: DataFrame, similarity: Similarity, by_band: bool) -> DataFrame:
     """The visits ``(cell, node, component)`` that the sketches cannot rule out.
 
     A seat places a node, with its ``component``, ``cell``, ``rank`` and sketch, in one ``block`` of
     the tile ``(bucket, low_block, high_block)``. A tile compares its low block with its high block,
     and of two nodes in different components, that with the lower rank visits the other's cell.
+    If the buckets are band keys, ``by_band`` compares two nodes only in the first that they share.
     """
 
     def screen_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, offsets in _whole_tiles(batches):
-            yield from _visits(tiles, offsets, similarity.percent / 100).to_batches()
+            yield from _visits(tiles, offsets, similarity, by_band).to_batches()
 
     tiles = seats.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
     return tiles.mapInArrow(screen_tiles, "cell long, node long, component long").distinct()
@@ -150,21 +162,27 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield rows, np.array([0, len(rows)])
 
 
-def _visits(seats: pa.RecordBatch, offsets: np.ndarray, threshold: float) -> pa.Table:
-    cell, node, component, rank = (seats[name].to_numpy() for name in (*_VISIT, "rank"))
+def _visits(
+    seats: pa.RecordBatch, offsets: np.ndarray, similarity: Similarity, by_band: bool
+) -> pa.Table:
+    numbers = (*_VISIT, "rank", "bucket", "n_shingles")
+    cell, node, component, rank, bucket, size = (seats[name].to_numpy() for name in numbers)
     registers = register_matrix(seats["registers"])
-    levels = hyperminhash.level_chances(seats["n_shingles"].to_numpy())
+    bands = hyperminhash.band_keys(registers, similarity.registers_per_band)
+    own_band = (bands == bucket[:, None]).argmax(axis=1)
+    levels = hyperminhash.level_chances(size)
     seniority = np.argsort(np.lexsort((node, rank)))
     cells, cell_number = np.unique(cell, return_inverse=True)
     found = []
     for one, other in _pairs(seats, offsets):
-        apart = component[one] != component[other]
-        one, other = one[apart], other[apart]
+        due = component[one] != component[other]
+        if by_band:
+            due &= (bands[one] == bands[other]).argmax(axis=1) == own_band[one]
+        one, other = one[due], other[due]
         estimate, buckets = hyperminhash.jaccard(
             registers[one], registers[other], levels[one], levels[other]
         )
-        error = np.sqrt(threshold * (1 - threshold) / buckets)
-        likely = estimate + _STANDARD_ERRORS * error + 1 / buckets >= threshold
+        likely = similarity.may_hold(estimate, buckets, size[one] + size[other])
         one, other = one[likely], other[likely]
         visitor, host = np.where(seniority[one] < seniority[other], (one, other), (other, one))
         found.append(np.unique(visitor * len(cells) + cell_number[host]))

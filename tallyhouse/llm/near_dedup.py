@@ -64,14 +64,14 @@ def near_duplicates(
     registers = worded.drop("digest").join(wanted, "node", "left_semi")
     followers = _with_pivots(memberships, weights)
 
-    def components(seats: DataFrame, residents: DataFrame) -> DataFrame:
-        visits = materialize(screen(seats.join(registers, "node"), similarity), "visits")
+    def components(seats: DataFrame, residents: DataFrame, by_band: bool) -> DataFrame:
+        visits = materialize(screen(seats.join(registers, "node"), similarity, by_band), "visits")
         return connected_components(confirm(visits, residents, suspects, similarity))
 
     loners = weights.withColumns({"component": node, "cell": node})
-    stars = components(_star_seats(followers), loners)
+    stars = components(_star_seats(followers), loners, by_band=False)
     labelled = _relabelled(followers.withColumn("component", node), stars)
-    mergers = components(*_remaining_seats(labelled, block_nodes, cell_shingles))
+    mergers = components(*_remaining_seats(labelled, block_nodes, cell_shingles), by_band=True)
     grouped = _relabelled(_relabelled(_identical_groups(sketches), stars), mergers)
     return grouped.select(
         node.alias(doc_id),
@@ -174,8 +174,8 @@ def _remaining_seats(
     )
     in_main = F.col("component") == F.col("main")
     block = F.when(in_main, outer + F.pmod(lot, main)).otherwise(F.pmod(lot, outer))
-    partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + main) - 1)
-    seats = unsettled.select("bucket", "node", block.alias("block"), F.explode(partners).alias("to"))
+    partner = F.explode(F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + main) - 1))
+    seats = unsettled.select("bucket", "node", block.alias("block"), partner.alias("to"))
     tile = {"low_block": F.least("block", "to"), "high_block": F.greatest("block", "to")}
     return seats.withColumns(tile).drop("to").join(homes, "node"), homes
 
