@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, hyperminhash
+from tallyhouse.workspace import materialize
 
 _TILE = ["bucket", "low_block", "high_block"]
 _VISIT = ["cell", "node", "component"]
 _PAIRS_AT_ONCE = 4096
+_ROOM_VISITORS = 256
 # A pair is dismissed only if its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
 # Banding misses a pair that lies exactly on the threshold at most this often.
@@ -89,16 +91,17 @@ def confirm(
     """Links between components whose texts prove similar on their full sets of shingles.
 
     ``visits`` and ``residents`` hold ``(cell, node, component)``, and ``texts`` holds
-    ``(node, text)``. Components that a cell has already connected are not compared again.
+    ``(node, text)``. Components that a cell has already connected are not compared again. A
+    cell with many visitors is copied into several *rooms*, each of which receives a share of them.
     """
 
-    def confirm_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, room = None, _Cell(similarity)
+    def confirm_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, room = None, _Room(similarity)
         for batch in batches:
             links = []
-            for cell, visiting, component, text in zip(*map(arrays.as_list, batch.columns)):
-                if cell != current:
-                    current, room = cell, _Cell(similarity)
+            for key, visiting, component, text in zip(*map(arrays.as_list, batch.columns)):
+                if key != current:
+                    current, room = key, _Room(similarity)
                 if visiting:
                     links += [{"one": component, "other": to} for to in room.visit(component, text)]
                 else:
@@ -106,19 +109,23 @@ def confirm(
             if links:
                 yield pa.RecordBatch.from_pylist(links)
 
-    hosts = residents.select(*_VISIT).join(visits.select("cell"), "cell", "left_semi")
+    rooms = visits.groupBy("cell").agg(F.ceil(F.count("*") / _ROOM_VISITORS).alias("rooms"))
+    rooms = materialize(rooms, "rooms")
+    every_room = F.explode(F.sequence(F.lit(0), F.col("rooms") - 1))
+    hosts = residents.select(*_VISIT).join(rooms, "cell").withColumn("room", every_room)
+    guests = visits.join(rooms, "cell").withColumn("room", F.pmod(F.hash("node"), "rooms"))
     return (
         hosts.withColumn("visiting", F.lit(False))
-        .unionByName(visits.withColumn("visiting", F.lit(True)))
+        .unionByName(guests.withColumn("visiting", F.lit(True)))
         .join(texts, "node")
-        .select("cell", "visiting", "component", "text")
-        .repartition("cell")
-        .sortWithinPartitions("cell", "visiting")
-        .mapInArrow(confirm_cells, "one long, other long")
+        .select(F.xxhash64("cell", "room").alias("room"), "visiting", "component", "text")
+        .repartition("room")
+        .sortWithinPartitions("room", "visiting")
+        .mapInArrow(confirm_rooms, "one long, other long")
     )
 
 
-class _Cell:
+class _Room:
     """The shingle sets of a cell's residents, and which components have been connected here."""
 
     def __init__(self, similarity: Similarity):
