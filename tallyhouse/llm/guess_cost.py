@@ -6,7 +6,7 @@ whatever no pattern explains. The work is linear in the length of the password.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain
 from math import inf, log10
 from typing import NamedTuple
@@ -42,7 +42,7 @@ _DATES = [
     )
 ]
 
-_WORD_LENGTHS = range(3, 21)
+_SHORTEST_WORD = 3
 _LONGEST_REPEATED_UNIT = 16
 # Every segment after the first multiplies the guesses by the five kinds that it could be.
 JOINT_COST = log10(5)
@@ -55,10 +55,16 @@ class Segment(NamedTuple):
     cost: float  # log10 of the guesses
 
 
+def ranked(words: Iterable[str]) -> dict[str, int]:
+    """Each word's place in a guesser's list, from 1, and 0 for what only begins a word."""
+    places = {word: place for place, word in enumerate(dict.fromkeys(map(str.lower, words)), 1)}
+    return {word[:end]: 0 for word in places for end in range(_SHORTEST_WORD, len(word))} | places
+
+
 def cheapest_segments(password: str, ranks: Mapping[str, int]) -> list[Segment]:
     """The cover of a password that takes the fewest guesses. Their ``cost`` adds up to its own.
 
-    ``ranks`` gives the place of each lower-case word in a guesser's list, from 1.
+    ``ranks`` is a dictionary made by ``ranked``.
     """
     ending: dict[int, list[Segment]] = {}
     for segment in patterns_in(password, ranks):
@@ -100,13 +106,15 @@ def char_cost(char: str) -> float:
 def _words(password: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
     lower = "".join(char.lower()[0] for char in password)
     for spelling in dict.fromkeys((lower, lower.translate(_LOOKALIKES))):
-        for length in _WORD_LENGTHS:
-            for start in range(len(password) - length + 1):
-                if rank := ranks.get(word := spelling[start : start + length]):
-                    typed = password[start : start + length]
+        for start in range(len(password)):
+            end = start + _SHORTEST_WORD
+            while end <= len(password) and (word := spelling[start:end]) in ranks:
+                if rank := ranks[word]:
+                    typed = password[start:end]
                     # Each capital or lookalike doubles the guesses; all capitals count as one.
                     changes = 1 if typed == word.upper() else sum(map(str.__ne__, typed, word))
-                    yield Segment("word", start, start + length, log10(rank * 2**changes))
+                    yield Segment("word", start, end, log10(rank * 2**changes))
+                end += 1
 
 
 def _dates(password: str) -> Iterator[Segment]:

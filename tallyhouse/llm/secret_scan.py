@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 from tallyhouse.llm import spans
 from tallyhouse.llm.columns import let, record, scratch_name, text_or_empty
 from tallyhouse.llm.files import ship_library
-from tallyhouse.llm.guess_cost import cheapest_segments
+from tallyhouse.llm.guess_cost import cheapest_segments, ranked
 
 MASK = "[SECRET]"
 STRONG_LOG10_GUESSES = 10
@@ -161,8 +161,7 @@ def _password_span(match: Column, rating: Column) -> Column:
 
 
 def _ratings(values: Column, dictionary: Sequence[str]) -> Column:
-    words = dict.fromkeys(word.lower() for word in (*dictionary, *_REMARKS))
-    ranks = {word: rank for rank, word in enumerate(words, 1)}
+    ranks = ranked([*dictionary, *_REMARKS])
     result = DataType.fromDDL("array<struct<value: string, cost: double, patterns: string>>")
     arrow_result = to_arrow_type(result)
 

@@ -16,7 +16,7 @@ from tallyhouse.llm import guess_cost, queries
 from tallyhouse.llm.secret_scan import mask_secrets, with_secrets
 from tests.llm.corpus import ODD_TEXTS, data_folder, documents, in_order, sample_texts, table
 
-RANKS = {"password": 1, "dragon": 2, "pass": 30, "word": 40}
+RANKS = guess_cost.ranked(["password", "dragon", "pass", "word"])
 PARTS = [*"aQ1!İ", "pass", "word", "1999", "0102", "qwe", "rt"]
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
