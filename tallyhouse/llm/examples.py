@@ -1,4 +1,4 @@
-"""Turning documents and conversations into tokenized examples, the input of packing.
+"""Turning texts and conversations into tokenized examples, the input of packing.
 
 An example's ``ids`` are little-endian unsigned 32-bit numbers in one binary value, as trainers
 read them. Its ``loss_mask`` has one byte per id, which is 1 if the model is to learn that id.
@@ -10,12 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.columns import valid_text
 from tallyhouse.llm.files import ship_library
 from tallyhouse.llm.word_cache import WordCache
 
@@ -28,15 +28,17 @@ _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 
 
-def document_examples(
-    docs: DataFrame, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """``(example_id, ids)`` for each row: its whole text, then ``end_id``. Null is an empty text.
+def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast:
+    """A ``WordEncoder`` for all workers. Each keeps it, and the words it has met, between tasks.
 
     The tokenizer file must describe one that drops white space and keeps words apart.
     """
-    ids = _token_ids(docs.sparkSession, tokenizer_path, valid_text(text), end_id)
-    return docs.select(F.col(doc_id).alias("example_id"), ids.alias("ids"))
+    ship_library(spark)
+    return spark.sparkContext.broadcast(WordEncoder(Path(tokenizer_path).read_text("utf-8")))
+
+
+def id_bytes(token_id: int) -> bytes:
+    return token_id.to_bytes(ID_BYTES, "little")
 
 
 def conversation_examples(
@@ -128,12 +130,10 @@ def _ids(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 def _token_ids(spark: SparkSession, tokenizer_path: str, text: Column, end_id: int) -> Column:
-    ship_library(spark)
-    # A worker keeps a broadcast value between tasks, and with it the words that it has met.
-    encoder = spark.sparkContext.broadcast(WordEncoder(Path(tokenizer_path).read_text("utf-8")))
+    encoder = shared_encoder(spark, tokenizer_path)
 
     @F.arrow_udf("binary")
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(encoder.value.encode, arrays.text_slices(batches))
 
-    return F.concat(encode_words(text), F.lit(np.array(end_id, ID_TYPE).tobytes()))
+    return F.concat(encode_words(text), F.lit(id_bytes(end_id)))

@@ -8,9 +8,9 @@ Every task packs its own rows out of a bounded pool, so no token is shuffled. Th
 whenever it is half empty, which leaves only the last sequences of a task short of choice.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from itertools import islice
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +22,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.examples import ID_BYTES
+from tallyhouse.llm.columns import valid_text
+from tallyhouse.llm.examples import ID_BYTES, id_bytes, shared_encoder
 
 POOL_PIECES = 4096
 
 _SEQUENCES_PER_BATCH = 512
 _TASK_SHIFT = 33
 
+_Example = tuple[object, bytes, bytes]
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -71,24 +74,37 @@ def pack(
     so the result is fixed by the partitions of the input and their order. Sequence ids are unique
     but not consecutive.
     """
-    segment = StructType().add("example_id", examples.select("example_id").schema[0].dataType)
-    for name in ("start", "offset", "length", "loss_tokens", "example_tokens"):
-        segment.add(name, "long")
-    schema = StructType.fromDDL("sequence_id long, ids binary, loss_mask binary, n_tokens long")
-    schema = schema.add("segments", ArrayType(segment)).toNullable()
-    arrow_schema = to_arrow_schema(schema)
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << _TASK_SHIFT
-        bins = enumerate(_filled(_pieces(batches, limits), limits, pool_pieces), first_id)
-        sequences = (_sequence(number, pieces, limits.tokens, pad_id) for number, pieces in bins)
-        while rows := list(islice(sequences, _SEQUENCES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    def given(batch: pa.RecordBatch) -> Iterable[_Example]:
+        return zip(*batch.to_pydict().values())
 
     mask = F.col("loss_mask") if "loss_mask" in examples.columns else F.lit(None)
     content = (F.ifnull(part.cast("binary"), F.lit(b"")) for part in (F.col("ids"), mask))
-    rows = examples.select("example_id", *content).toDF("example_id", "ids", "loss_mask")
-    return rows.mapInArrow(pack_partition, schema)
+    rows = examples.select("example_id", *content).toDF("example_id", "content", "loss_mask")
+    return _packed(rows, given, limits, pad_id, pool_pieces)
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    pad_id: int = 0,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Like ``pack``, with each whole text and then ``end_id`` as an example that all bears loss.
+
+    Null is an empty text. Tokenizing and packing share one Python worker, so no id travels twice.
+    """
+    encoder, end = shared_encoder(docs.sparkSession, tokenizer_path), id_bytes(end_id)
+
+    def tokenized(batch: pa.RecordBatch) -> Iterable[_Example]:
+        encoded = arrays.as_list(encoder.value.encode(batch["content"]))
+        return zip(batch["example_id"].to_pylist(), (ids + end for ids in encoded), repeat(b""))
+
+    rows = docs.select(doc_id, valid_text(text)).toDF("example_id", "content")
+    return _packed(rows, tokenized, limits, pad_id, POOL_PIECES)
 
 
 def placements(sequences: DataFrame) -> DataFrame:
@@ -101,15 +117,38 @@ def placements(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.inline(F.transform("segments", with_ids)))
 
 
-def _loss_tokens(mask: bytes) -> int:
-    return len(mask) - mask.count(0)
+def _packed(
+    rows: DataFrame,
+    examples_in: Callable[[pa.RecordBatch], Iterable[_Example]],
+    limits: Limits,
+    pad_id: int,
+    pool_pieces: int,
+) -> DataFrame:
+    segment = StructType([rows.schema["example_id"]])
+    for name in ("start", "offset", "length", "loss_tokens", "example_tokens"):
+        segment.add(name, "long")
+    schema = StructType.fromDDL("sequence_id long, ids binary, loss_mask binary, n_tokens long")
+    schema = schema.add("segments", ArrayType(segment)).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def pieces_in(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
+        for batch in batches:
+            for part in arrays.cuts(arrays.flat_bytes(batch["content"])[1], arrays.SLICE_BYTES):
+                for example in examples_in(batch[part]):
+                    yield from _cut(*example, limits)
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_id = TaskContext.get().partitionId() << _TASK_SHIFT
+        bins = enumerate(_filled(pieces_in(batches), limits, pool_pieces), first_id)
+        sequences = (_sequence(number, pieces, limits.tokens, pad_id) for number, pieces in bins)
+        while finished := list(islice(sequences, _SEQUENCES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(finished, arrow_schema)
+
+    return rows.mapInArrow(pack_partition, schema)
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], limits: Limits) -> Iterator[_Piece]:
-    for batch in batches:
-        for rows in arrays.cuts(arrays.flat_bytes(batch["ids"])[1], arrays.SLICE_BYTES):
-            for example in zip(*batch[rows].to_pydict().values()):
-                yield from _cut(*example, limits)
+def _loss_tokens(mask: bytes) -> int:
+    return len(mask) - mask.count(0)
 
 
 def _cut(example_id: object, ids: bytes, mask: bytes, limits: Limits) -> Iterator[_Piece]:
@@ -154,7 +193,7 @@ def _sequence(number: int, pieces: list[_Piece], length: int, pad_id: int) -> di
         size, _, losses = piece.demand
         segments.append((piece.example_id, piece.start, offset, size, losses, piece.example_tokens))
         offset += size
-    padding = pad_id.to_bytes(ID_BYTES, "little") * (length - offset)
+    padding = id_bytes(pad_id) * (length - offset)
     return {
         "sequence_id": number,
         "ids": b"".join(piece.ids for piece in pieces) + padding,

@@ -83,7 +83,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, and its ``ids``."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    sequences = packing.pack(examples.document_examples(docs, tokenizer, END_ID))
+    sequences = packing.pack_documents(docs, tokenizer, END_ID)
     return packing.placements(sequences).select(
         F.col("example_id").alias("doc_id"),
         "start",

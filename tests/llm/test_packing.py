@@ -49,7 +49,7 @@ def test_word_by_word_gives_the_ids_of_whole_texts(encoder, library, texts):
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="white space"):
         path = queries.tokenizer_file(queries.BYTE_TOKENIZER)
-        examples.document_examples(documents(spark, []), path, 1)
+        packing.pack_documents(documents(spark, []), path, 1)
 
 
 def test_pieces_cover_every_document_and_fill_the_sequences(spark, library, small_dir, tmp_path):
@@ -101,9 +101,9 @@ def test_all_limits_hold_across_pools_and_partitions(spark):
 
 def test_repeated_examples_and_null_ids_are_all_packed(spark, path):
     docs = documents(spark, ["a", "a"]).selectExpr("* EXCEPT (doc_id)", "bigint(NULL) AS doc_id")
-    placed = packing.placements(packing.pack(examples.document_examples(docs, path, 1)))
+    placed = packing.placements(packing.pack_documents(docs, path, 1))
     assert [(row.example_id, row.length) for row in placed.collect()] == [(None, 2)] * 2
-    assert packing.pack(examples.document_examples(documents(spark, []), path, 1)).isEmpty()
+    assert packing.pack_documents(documents(spark, []), path, 1).isEmpty()
 
 
 def test_only_answers_bear_loss(spark, library, path):
