@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.files import open_content, read_files, ship_library
+from tallyhouse.llm.files import open_content, prepare_workers, read_files
 
 MAX_LINE_BYTES = 2**24
 
@@ -28,7 +28,7 @@ def read_records(
     A file that breaks off or cannot be unpacked keeps its earlier records, and ends with a row
     that states the problem.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     schema = StructType.fromDDL(f"file string, {columns}, problem string")
     arrow_schema = to_arrow_schema(schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.byte_pairs import BytePairs
 from tallyhouse.llm.columns import valid_text
-from tallyhouse.llm.files import ship_file, ship_library
+from tallyhouse.llm.files import prepare_workers, ship_file
 from tallyhouse.llm.transducer import Lexicon, compile_lexicon
 from tallyhouse.workspace import materialize
 
@@ -72,7 +72,7 @@ def fit_codec(
     compiled. An empty table gives an empty lexicon, which encodes as exactly as any other.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rules = BytePairs(tokenizer_path)
     shared_rules = spark.sparkContext.broadcast(rules)
 

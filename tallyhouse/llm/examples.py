@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.files import ship_library
+from tallyhouse.llm.files import prepare_workers
 from tallyhouse.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<u4")
@@ -33,7 +33,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast:
 
     The tokenizer file must describe one that drops white space and keeps words apart.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(WordEncoder(Path(tokenizer_path).read_text("utf-8")))
 
 
@@ -70,7 +70,9 @@ def conversation_examples(
     def joined(name: str) -> Column:
         return F.aggregate(ordered[name], F.lit(b""), lambda a, b: F.concat(a, b)).alias(name)
 
-    return tokenized.groupBy("example_id").agg(joined("ids"), joined("loss_mask"))
+    # Packing follows the order of its input, which a shuffle alone would leave to chance.
+    examples = tokenized.groupBy("example_id").agg(joined("ids"), joined("loss_mask"))
+    return examples.sortWithinPartitions("example_id")
 
 
 class WordEncoder:
@@ -78,6 +80,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._cache = WordCache(pa.binary())
         tokenizer = _loaded(definition)
         apart = b"".join(_ids(tokenizer, part) for part in "a,b.c")
         if _ids(tokenizer, " a,  b.\nc") != apart or len(_ids(tokenizer, _SEPARATOR)) != ID_BYTES:
@@ -89,14 +92,11 @@ class WordEncoder:
         stops = np.flatnonzero(_IS_STOP.take(data[1:])) + 1
         stops = stops[_IS_LETTER[data[stops - 1]]]
         spaced = np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets)
-        by_word, first_words = self._cache.per_word(arrays.binary_array(*spaced).view(pa.string()))
+        texts = arrays.binary_array(*spaced).view(pa.string())
+        by_word, first_words = self._cache.per_word(texts, self._encode_words)
         ids, word_offsets = arrays.flat_bytes(by_word)
         return arrays.binary_array(ids, word_offsets[first_words])
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words, pa.binary())
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return _loaded(self._definition)

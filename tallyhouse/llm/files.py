@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tallyhouse
+from tallyhouse.llm.arrays import SLICE_BYTES
 from tallyhouse.workspace import new_folder
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
@@ -26,8 +28,14 @@ def ship_file(spark: SparkSession, content: bytes, purpose: str) -> str:
     return location.rpartition("/")[2]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the session's Python workers import this library, even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library, and send them small batches.
+
+    Several copies of a batch exist at once outside the JVM's heap, and the operators cut batches
+    up anyway. A size that the session's owner has chosen is left as it is.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
     if spark.sparkContext in _SUPPLIED:
         return
     package, packed = Path(tallyhouse.__file__).parent, io.BytesIO()

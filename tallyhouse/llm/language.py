@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, gru
 from tallyhouse.llm.columns import text_or_empty, valid_text, with_fields
-from tallyhouse.llm.files import ship_library
+from tallyhouse.llm.files import prepare_workers
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -81,7 +81,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     A text that is null or has no letter gets ``und``, score 0 and empty maps, and so does every
     text if the model knows no language. Each row is judged alone, so repeated rows agree.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return with_fields(docs, _verdict(model, text))
 
 
@@ -93,7 +93,7 @@ def keep_languages(
     text: str = "text",
 ) -> DataFrame:
     """The rows that are clearly in one of ``languages``, by default in any that was learned."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     wanted = list(model.languages if languages is None else languages)
     verdict = _verdict(model, text)
     return docs.where(F.when(verdict["lang_pred"].isin(wanted), verdict["score"]) >= min_score)

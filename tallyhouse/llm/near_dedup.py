@@ -21,7 +21,7 @@ from tallyhouse.llm import arrays, hyperminhash
 from tallyhouse.llm.columns import record, scratch_name, text_or_empty
 from tallyhouse.llm.comparisons import Similarity, confirm, register_matrix, screen
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.files import ship_library
+from tallyhouse.llm.files import prepare_workers
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.workspace import materialize
 
@@ -50,7 +50,7 @@ def near_duplicates(
 
     ``block_nodes`` and ``cell_shingles`` size what a task holds at once, and limit no search.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     node = F.col("node")
     texts = docs.select(F.col(doc_id).cast("long"), text_or_empty(text).cast("binary"))
     texts = texts.toDF("node", "text")

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from tallyhouse.llm import spans
 from tallyhouse.llm.columns import let, record, scratch_name, text_or_empty
-from tallyhouse.llm.files import ship_library
+from tallyhouse.llm.files import prepare_workers
 from tallyhouse.llm.guess_cost import cheapest_segments, ranked
 
 MASK = "[SECRET]"
@@ -107,7 +107,7 @@ def mask_secrets(
 
 
 def _scanned(docs: DataFrame, text: str, dictionary: Sequence[str], output: str) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     content, has_cue, found = text_or_empty(text), scratch_name(), scratch_name()
     cued = F.when(F.col(has_cue), content).otherwise("")
     values = F.zip_with(

@@ -7,7 +7,6 @@ that takes off is stored with the link, so no byte is ever read twice.
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -18,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import valid_text, with_fields
-from tallyhouse.llm.files import ship_library
+from tallyhouse.llm.files import prepare_workers
 from tallyhouse.llm.word_cache import WordCache
 
 UNKNOWN = -1
@@ -48,6 +47,7 @@ class PieceAutomaton:
             for byte, child in arcs.items()
         }
         self._links, self._pops = _failure_links(children, ends)
+        self._cache = WordCache(pa.int64())
 
     @classmethod
     def from_sentencepiece(cls, model_path: str) -> Self:
@@ -73,9 +73,9 @@ class PieceAutomaton:
             node, pieces = links[node], pieces + pops[node]
         return UNKNOWN if node == _NOWHERE else pieces
 
-    @cached_property
-    def cache(self) -> WordCache:
-        return WordCache(lambda words: list(map(self.count, words)), pa.int64())
+    def count_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The ``count`` of every word of the texts, and each text's offset in those."""
+        return self._cache.per_word(texts, lambda words: list(map(self.count, words)))
 
 
 def with_token_counts(docs: DataFrame, automaton: PieceAutomaton, text: str = "text") -> DataFrame:
@@ -85,13 +85,13 @@ def with_token_counts(docs: DataFrame, automaton: PieceAutomaton, text: str = "t
     spell is unknown and counts as one token. A null or empty text has zero of all three. Each row
     is counted alone, so repeated rows agree.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     @F.arrow_udf("n_words long, n_tokens long, n_unknown long")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays.text_slices(batches):
-            by_word, first_words = shared.value.cache.per_word(texts)
+            by_word, first_words = shared.value.count_words(texts)
             counts = by_word.to_numpy()
             unknown = counts == UNKNOWN
             terms = counts != 0, np.where(unknown, 1, counts), unknown

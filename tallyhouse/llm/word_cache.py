@@ -13,20 +13,19 @@ _LONGEST_KEPT_WORD = 40
 
 
 class WordCache:
-    """Remembers what ``compute`` gives for the first ``max_words`` short words that it meets.
+    """Remembers the results for the first ``max_words`` short words that it meets.
 
     Frequent words come early, so they are all remembered. That takes about 150 bytes a word.
     """
 
-    def __init__(
-        self, compute: Callable[[list[bytes]], list], result: pa.DataType, max_words: int = 650_000
-    ):
-        self._compute = compute
+    def __init__(self, result: pa.DataType, max_words: int = 340_000):
         self._result = result
         self._max_words = max_words
         self._known: dict[bytes, object] = {}
 
-    def per_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def per_word(
+        self, texts: pa.Array, compute: Callable[[list[bytes]], list]
+    ) -> tuple[pa.Array, np.ndarray]:
         """The result for each word between ASCII white space, and each text's offset in those.
 
         White space at either end of a text gives an empty word.
@@ -36,7 +35,7 @@ class WordCache:
         distinct = arrays.as_list(coded.dictionary.cast(pa.binary()))
         results = list(map(self._known.get, distinct))
         unseen = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(unseen, self._compute([distinct[place] for place in unseen])):
+        for place, result in zip(unseen, compute([distinct[place] for place in unseen])):
             results[place] = result
         short = (place for place in unseen if len(distinct[place]) <= _LONGEST_KEPT_WORD)
         for place in islice(short, self._max_words - len(self._known)):
