@@ -62,8 +62,11 @@ class ScoreBook:
             self._ledger.replace(_newest(old.unionByName(fed)), version=version)
             new = self._ledger.written_in(version)
             postings = _postings(new, 1).union(_postings(old, -1)).union(_postings(fed, 0, True))
-            with persisted(_summed(postings)) as changes:
-                self._scores.replace(self._scores_after(changes, version), version=version)
+            with (
+                persisted(_summed(postings)) as changes,
+                persisted(self._scores.read(changes.select("match_id"), version)) as before,
+            ):
+                self._scores.replace(self._scores_after(before, changes), version=version)
 
     def results(self, fed_only: bool = False) -> DataFrame:
         """The score of every touched match that has an event, or only of match ids in the feed."""
@@ -80,11 +83,9 @@ class ScoreBook:
             return entries
         return _newest(entries.unionByName(self._history.entries.read(keys=event_ids)))
 
-    def _scores_after(self, changes: DataFrame, version: int) -> DataFrame:
-        match_ids = changes.select("match_id")
-        before = self._scores.read(keys=match_ids, before=version)
+    def _scores_after(self, before: DataFrame, changes: DataFrame) -> DataFrame:
         if self._history is not None:
-            first_touched = match_ids.join(before, "match_id", "left_anti")
+            first_touched = changes.select("match_id").join(before, "match_id", "left_anti")
             before = before.unionByName(self._history.scores.read(keys=first_touched))
         # A match id has one row for each spelling of its sides, and they share the flag.
         id_in_feed = F.bool_or("in_feed").over(Window.partitionBy("match_id"))
