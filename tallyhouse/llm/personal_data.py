@@ -20,6 +20,45 @@ _DOUBT = 0.2
 # Words that introduce numbers and addresses which belong to no person.
 _DOUBTFUL_WORDS = "version|release|build|isbn|serial|order|invoice|tracking|sku|example|dummy"
 _PHONE_WORDS = "phone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono"
+_EMAIL_WORDS = "e-?mail|mail|contact|write|from"
+_IP_WORDS = "ip|address|host|client|server|login"
+_CARD_WORDS = "cards?|visa|mastercard|amex|credit|debit|karte|carte|tarjeta"
+
+# The countries of the IBAN registry, by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+# Knowing its length keeps a number apart from a bank code or an amount that follows it.
+_LISTED_IBAN = "|".join(
+    rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+# The 16 digits of Visa, Mastercard and Discover, and the 15 of American Express.
+_ISSUED_CARD = (
+    r"(?:(?:4[0-9]|5[1-5]|2[2-7]|6[05])[0-9]{2}(?:[\x20-]?[0-9]{4}){3}"
+    r"|3[47][0-9]{2}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5})"
+)
+# Digits and the Latin, Greek and Cyrillic letters. In scripts that are written without blanks, an
+# address would take its whole sentence with it.
+_ALPHABETS = r"A-Za-z0-9À-ɏͰ-ӿ"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
 
 
 @dataclass(frozen=True)
@@ -30,6 +69,7 @@ class Recognizer:
         is_valid: Given the matched text, whether to keep it. A failed match is not tried again.
         score: The confidence in a valid match that has no telling word nearby.
         context_words: Lower-case words, separated by ``|``, that raise the score.
+        cue: Characters that every match holds. A text without them is not searched.
     """
 
     kind: str
@@ -37,6 +77,7 @@ class Recognizer:
     is_valid: Callable[[Column], Column]
     score: float
     context_words: str
+    cue: str = ""
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -72,6 +113,12 @@ def _is_ip(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_ipv6(value: Column) -> Column:
+    """A shortened address needs three groups and a digit, unlike a scoped name in program code."""
+    groups = F.regexp_count(value, F.lit(_HEXTET))
+    return value.rlike("[0-9]") & (~value.contains("::") | groups.between(3, 7))
+
+
 def _is_iban(value: Column) -> Column:
     compact = F.replace(value, F.lit(" "))
     return F.length(compact).between(15, 34) & passes_mod_97(compact)
@@ -90,21 +137,22 @@ SURE_RECOGNIZERS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
         0.8,
-        "e-?mail|mail|contact|write|from",
+        _EMAIL_WORDS,
+        cue="@",
     ),
     Recognizer(
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         _is_ip,
         0.6,
-        "ip|address|host|client|server|login",
+        _IP_WORDS,
     ),
     Recognizer(
         "card",
         r"[0-9](?:[\x20-]?[0-9])++",
         _is_card,
         0.65,
-        "card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta",
+        _CARD_WORDS,
     ),
     Recognizer(
         "phone",
@@ -112,13 +160,15 @@ SURE_RECOGNIZERS = (
         lambda value: F.length(_digits(value)).between(9, 15),
         0.65,
         _PHONE_WORDS,
+        cue="+",
     ),
 )
 RECOGNIZERS = (
     *SURE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
+        rf"(?<!\w)(?=..[0-9]{{2}})(?:(?i:{_LISTED_IBAN})"
+        r"|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?!\w)",
         _is_iban,
         0.8,
         "iban|account|bank|transfer|konto|compte|cuenta",
@@ -138,6 +188,41 @@ RECOGNIZERS = (
         0.2,
         _PHONE_WORDS,
     ),
+    Recognizer(
+        "unicode_email",
+        rf"(?<![{_ALPHABETS}._%+-])[{_ALPHABETS}._%+-]++"
+        rf"@[{_ALPHABETS}-]++(?:\.[{_ALPHABETS}-]++)++",
+        lambda value: F.octet_length(value) > F.length(value),
+        0.8,
+        _EMAIL_WORDS,
+        cue="@",
+    ),
+    Recognizer(
+        "ipv6",
+        rf"(?<![\w:]){_HEXTET}"
+        rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})(?!:{{0,2}}\w)",
+        _is_ipv6,
+        0.6,
+        _IP_WORDS,
+        cue=":",
+    ),
+    # The sure kinds take a whole run of digits, and so reject a number with a date next to it.
+    Recognizer(
+        "embedded_card",
+        rf"(?=[2-6])(?<![0-9])"
+        rf"(?:{_ISSUED_CARD}(?=[\x20-][0-9])|(?<=[0-9][\x20-]){_ISSUED_CARD}(?![0-9]))",
+        _is_card,
+        0.3,
+        rf"{_CARD_WORDS}|cv[cv]|[01][0-9]/[0-9]{{2}}",
+    ),
+    Recognizer(
+        "embedded_phone",
+        r"\+(?=(?:[\x20().-]{0,3}+[0-9]){16})[0-9](?:[\x20().-]{0,3}+[0-9]){8,14}(?=\x20)",
+        lambda value: F.lit(True),
+        0.3,
+        _PHONE_WORDS,
+        cue="+",
+    ),
 )
 
 
@@ -147,7 +232,8 @@ def personal_spans(
     """``(kind, start, end, score)`` for what a text holds, by recognizer and then by start.
 
     No context takes a match of the ``SURE_RECOGNIZERS`` below the default ``min_score``, while
-    social security and local phone numbers reach it only with a supporting word.
+    social security numbers, local phone numbers and those inside a longer run of digits reach it
+    only with a supporting word.
     """
     searched = F.when(text.rlike("[0-9@]"), text).otherwise("")
     found = let(searched, lambda bound: F.concat(*(_scored(bound, kind) for kind in recognizers)))
@@ -186,5 +272,6 @@ def _scored(text: Column, recognizer: Recognizer) -> Column:
         kind, score = F.lit(recognizer.kind), F.least(recognizer.score + shift, F.lit(1.0))
         return record(kind=kind, start=match["start"], end=match["end"], score=F.round(score, 2))
 
-    proposed = spans.matches(text, recognizer.pattern)
+    cued = F.when(text.contains(recognizer.cue), text).otherwise("")
+    proposed = spans.matches(cued, recognizer.pattern)
     return F.transform(F.filter(proposed, lambda match: recognizer.is_valid(match["value"])), span)

@@ -22,13 +22,15 @@ def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match an empty text.
 
     Each is a struct of ``start``, ``end``, the matched ``value`` and its ``context``: the nearest
-    characters on both sides, as far as the neighbouring matches.
+    characters on both sides, which reach across at most one neighbouring match.
     """
 
     def located(values: Column, gaps: Column) -> Column:
         def match(end: Column, i: Column) -> Column:
             reach, value = F.lit(CONTEXT_CHARS), values[i]
-            context = F.concat_ws(" ", F.right(gaps[i], reach), F.left(gaps[i + 1], reach))
+            before = F.concat_ws("", F.get(gaps, i - 1), F.get(values, i - 1), gaps[i])
+            after = F.concat_ws("", gaps[i + 1], F.get(values, i + 1), F.get(gaps, i + 2))
+            context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
             return record(start=end - F.length(value), end=end, value=value, context=context)
 
         strides = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))

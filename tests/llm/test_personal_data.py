@@ -27,6 +27,12 @@ KINDS = {
 }
 
 
+def accented_emails(text: str) -> list[str]:
+    form = r"(?<![A-Za-z0-9À-ÿ._%+-])" + KINDS["email"][0].replace("0-9", "0-9À-ÿ")
+    found = (match for match in re.finditer(form, text) if not match[0].isascii())
+    return [f"unicode_email:{match.start()}:{match.end()}" for match in found]
+
+
 def test_the_sure_kinds_match_plain_regular_expressions(spark, sample_dir, tmp_path):
     draw = random.Random(1)
     bits = [*"..@ -+(_é😀٣", "a@b.c", "1.2", "0255", "256", "9" * 12]
@@ -40,7 +46,8 @@ def test_the_sure_kinds_match_plain_regular_expressions(spark, sample_dir, tmp_p
             for kind, (form, valid) in KINDS.items()
         ]
         listed = ",".join(sum(found, []))
-        assert row == (*map(len, found), hashlib.sha256(listed.encode()).hexdigest(), listed)
+        every = ",".join(sum(found, []) + accented_emails(text or ""))
+        assert row == (*map(len, found), hashlib.sha256(listed.encode()).hexdigest(), every)
     assert "Python" not in final_plan(report) and "Exchange" not in final_plan(report)
 
 
@@ -77,5 +84,30 @@ def test_masking_merges_overlaps_and_keeps_the_rest(spark):
     assert masked.columns == docs.columns and in_order(masked, "text") == list(cases.values())
 
 
+def test_neighbouring_digits_and_other_spellings_hide_nothing(spark):
+    cases = {
+        "IBAN BE68 5390 0754 7034 BIC GEBABEBB": "IBAN [IBAN] BIC GEBABEBB",
+        "ES91 2100 0418 4502 0005 1332 100 EUR": "[IBAN] 100 EUR",
+        "gb82 west 1234 5698 7654 32 or cash": "[IBAN] or cash",
+        "4111 1111 1111 1111 12/27": "[EMBEDDED_CARD] 12/27",
+        "cards 4111111111111111 5500000000000004": "cards [EMBEDDED_CARD] [EMBEDDED_CARD]",
+        "Amex no. 2 3782 822463 10005": "Amex no. 2 [EMBEDDED_CARD]",
+        "call +1 202 555 0142 2024-01-02": "call [EMBEDDED_PHONE] 2024-01-02",
+        "to jörg@bücher.example.": "to [UNICODE_EMAIL].",
+        "请写信给li@mail.example谢谢": "请写信给[EMAIL]谢谢",
+        "2001:db8::8a2e:370:7334: refused": "[IPV6]: refused",
+        "[2001:db8:0:0:0:0:2:1]:80": "[[IPV6]]:80",
+    }
+    harmless = [
+        "7001 4111 1111 1111 1111 7002",
+        "card 4111 1111 1111 1112 12/28",
+        "at 12:30:45 Face::add and a::b::c1 on 00:1a:2b:3c:4d:5e",
+        "1:" * 200_000,
+        "é" * 500_000 + "@",
+    ]
+    cases |= {text: text for text in harmless}
+    assert in_order(mask_personal_data(documents(spark, cases)), "text") == list(cases.values())
+
+
 def test_an_empty_table(spark):
     assert with_personal_data(documents(spark, [])).isEmpty()
