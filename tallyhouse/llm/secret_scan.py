@@ -34,17 +34,21 @@ _SHAPES = {
 SHAPE_KINDS = tuple(_SHAPES)
 
 # Names for passwords, which people choose, and for keys, which machines make.
-_PASSWORD_NAMES = "pass(?:word|wort|wd|phrase|code)|pwd|mot de passe|contraseña"
-_KEY_NAMES = "secret|token|api_?key"
-# A value after such a name, after a command-line option or between user and host.
+_PASSWORD_NAMES = "pass(?:word|wort|wd|phrase|code)|_pass|pwd|mot de passe|contraseña"
+_KEY_NAMES = "secret|token|(?:access|account|api|auth|encryption|private|secret|signing)[_-]?key"
+_AUTHORIZATION = r"""authorization["']?\h*+[:=]\h*+["']?(?:basic|bearer|token)\x20"""
+# A value that is assigned to such a name or stands in an element of that name, or one in an HTTP
+# header, after a command-line option or between user and host.
 _CREDENTIAL = (
-    rf"""(?i:(?:{_PASSWORD_NAMES}|{_KEY_NAMES})["']?\x20*+(?:=>|:=|[:=])\x20*+"""
-    rf"|(?:{_PASSWORD_NAMES})\x20(?:is|was|ist|est|es):?\x20|--password\x20)"
-    r"""["']?((?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"']*[^\s"'.,;)])"""
-    r"|://[^\s/:@]++:([^\s/@]++)(?=@)"
+    rf"(?i:(?:{_PASSWORD_NAMES}|{_KEY_NAMES})"
+    r"""(?:["']?\h*+(?:=>|:=|[:=])\h*+|>(?=[^\s<>]++</))"""
+    rf"|(?:{_PASSWORD_NAMES})\x20(?:is|was|ist|est|es):?\x20|--password\x20|{_AUTHORIZATION})"
+    r"""["']?((?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')"""
+    r"""|(?<=>)[^\s<>]++(?=</)|[^\s"']*[^\s"'.,;)])"""
+    r"|://[^\s/:@]*+:([^\s/@]++)(?=@)"
 )
 # Every such context and every assignment holds one of these, which are far cheaper to look for.
-_CUES = ["pass", "pwd", "contrase", "secret", "token", "key", "://"]
+_CUES = ["pass", "pwd", "contrase", "secret", "token", "key", "authorization", "://"]
 _SHORTEST_PASSWORD = 4
 # A variable, a template slot or an earlier mask.
 _PLACEHOLDER = r"^(?:\$[A-Z_]+|\$?\{.*\}|<.*>|\[.*\]|%.*%|\*+|[xX]+)$"
@@ -154,7 +158,7 @@ def _shape_spans(text: Column, kind: str) -> Column:
 def _password_span(match: Column, rating: Column) -> Column:
     value, cost = rating["value"], rating["cost"]
     is_remark = F.lower(value).isin(*_REMARKS) | value.rlike(_PLACEHOLDER)
-    is_key = match["value"].rlike(f"^(?i:{_KEY_NAMES})")
+    is_key = match["value"].rlike(f"^(?i:{_KEY_NAMES}|{_AUTHORIZATION})")
     strength = F.when(cost >= STRONG_LOG10_GUESSES, "credential").when(~is_key, "weak_password")
     kind = F.when((F.length(value) >= _SHORTEST_PASSWORD) & ~is_remark, strength)
     return _span(kind, match, F.length(value), cost, rating["patterns"])

@@ -103,5 +103,28 @@ def test_masking_removes_the_secrets_and_nothing_else(spark):
     assert not any(in_order(with_secrets(documents(spark, cases.values())), "secrets"))
 
 
+def test_settings_headers_and_markup_are_credential_contexts(spark):
+    key = "k3j2h4G5f6d7/s8a9q0W1e2r3"
+    secrets = {
+        "aws_secret_access_key = {}": key,
+        "SECRET_KEY='{}'": key,
+        "X-Api-Key: {}": key,
+        'curl -H "Authorization: Bearer {}" host': key,
+        "DB_PASS\t= {}": "hunter2!x",
+        "<password>{}</password>": "hunter2",
+        'password="{}" next': r"ab\"cd efgh",
+        "redis://:{}@host": "hunter2",
+    }
+    cases = {form.format(secret): form.format("[SECRET]") for form, secret in secrets.items()}
+    harmless = [
+        "Authorization: Bearer $TOKEN, the bearer responsibilities",
+        "a mountain pass: closed; primary_key = customer_number",
+        "<p>Type <password> and press enter</p>",
+        "password>" * 50_000,
+    ]
+    cases |= {text: text for text in harmless}
+    assert in_order(mask_secrets(documents(spark, cases)), "text") == list(cases.values())
+
+
 def test_an_empty_table(spark):
     assert mask_secrets(documents(spark, [])).isEmpty()
