@@ -18,6 +18,9 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import arrays
 from tallyhouse.llm.files import prepare_workers
 from tallyhouse.llm.word_cache import WordCache
+from tallyhouse.operators import copies
+from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -47,22 +50,28 @@ def conversation_examples(
     end_id: int,
     learned_roles: Collection[str] = ("assistant",),
     max_turns: int = 256,
+    max_rows: int = 1024,
 ) -> DataFrame:
     """``(example_id, ids, loss_mask)`` from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns follow each other by number, ties by role and ids, each as ``role: text`` and
     ``end_id``. Only those of ``learned_roles`` bear loss. So that no row grows with a runaway
-    conversation, every ``max_turns`` turn numbers make an example, whose id is ``(conv_id, part)``.
+    conversation, every ``max_turns`` turn numbers make a ``part``, and a part in which repeated
+    numbers give more than ``max_rows`` rows is dealt into shares of about that many. An example's
+    id is ``(conv_id, part, share)``.
+
     A null role or text is left out of its turn, and a null turn number counts as 0.
     """
     spoken = F.make_valid_utf8(F.concat_ws(": ", "role", "text"))
     number = F.ifnull("turn", F.lit(0))
-    tokenized = turns.select(
+    parts = turns.select(
         F.struct("conv_id", F.floor(number / max_turns).alias("part")).alias("example_id"),
         number.alias("turn"),
         "role",
-        _token_ids(turns.sparkSession, tokenizer_path, spoken, end_id).alias("ids"),
+        "text",
     )
+    ids = _token_ids(turns.sparkSession, tokenizer_path, spoken, end_id)
+    tokenized = _in_shares(parts, max_rows).withColumn("ids", ids)
     flag = F.when(F.col("role").isin(list(learned_roles)), "\x01").otherwise("\x00")
     mask = F.repeat(flag, (F.octet_length("ids") / ID_BYTES).cast("int")).cast("binary")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "ids", mask.alias("loss_mask"))))
@@ -117,6 +126,19 @@ class WordEncoder:
         return encoded
 
 
+def _in_shares(turns: DataFrame, max_rows: int) -> DataFrame:
+    """Add a ``share`` to each ``example_id``. It is 0 unless that id has over ``max_rows`` rows."""
+    sizes = turns.groupBy("example_id").agg(F.ceil(F.count("*") / max_rows).alias("shares"))
+    crowded = broadcast_if_small(materialize(sizes.where(F.col("shares") > 1), "crowded"))
+    # Identical turns are numbered, or they would all hash to one share.
+    lots = copies.in_lots(copies.counted(turns.join(crowded, "example_id"))).hint("rebalance")
+    numbered = lots.withColumn("copy", F.explode(F.sequence(F.lit(1), copies.COPIES)))
+    share = F.pmod(F.xxhash64(*turns.columns, copies.LOT, "copy"), "shares")
+    whole = turns.join(crowded, "example_id", "left_anti").withColumn("share", F.lit(0))
+    dealt = whole.unionByName(numbered.select(*turns.columns, share.alias("share")))
+    return dealt.withColumn("example_id", F.struct("example_id.*", "share")).drop("share")
+
+
 def _loaded(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

@@ -116,6 +116,17 @@ def test_only_answers_bear_loss(spark, library, path):
     assert example.loss_mask == b"\0" * len(question) + b"\1" * len(answer) + b"\0"
 
 
+def test_a_flood_of_one_turn_is_dealt_out_and_nothing_is_lost(spark, library, path):
+    # These chat turns are made up for the test.
+    turns = [*[(None, None, "user", "hi")] * 2000, *[(8, 1, "user", "hi")] * 100]
+    given_turns = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    found = examples.conversation_examples(given_turns, path, 1, max_rows=100).collect()
+    turn_tokens = len(library.encode("user: hi").ids) + 1
+    sizes = {tuple(row.example_id): len(row.loss_mask) / turn_tokens for row in found}
+    assert sizes.pop((8, 0, 0)) == 100
+    assert len(sizes) == 20 and sum(sizes.values()) == 2000 and max(sizes.values()) < 150
+
+
 def test_all_sample_conversations_are_packed_within_their_limits(spark, small_dir):
     placed = queries.packed_conversations(spark, small_dir).toPandas()
     turns = spark.read.parquet(f"{small_dir}/conversations.parquet").toPandas()
