@@ -27,7 +27,9 @@ from tallyhouse.llm.examples import ID_BYTES, id_bytes, shared_encoder
 
 POOL_PIECES = 4096
 
-_SEQUENCES_PER_BATCH = 512
+# Tokenizing takes about twenty times the size of the texts that it is given at once.
+_SLICE_BYTES = 2**19
+_SEQUENCES_PER_BATCH = 128
 _TASK_SHIFT = 33
 
 _Example = tuple[object, bytes, bytes]
@@ -133,7 +135,7 @@ def _packed(
 
     def pieces_in(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
         for batch in batches:
-            for part in arrays.cuts(arrays.flat_bytes(batch["content"])[1], arrays.SLICE_BYTES):
+            for part in arrays.cuts(arrays.flat_bytes(batch["content"])[1], _SLICE_BYTES):
                 for example in examples_in(batch[part]):
                     yield from _cut(*example, limits)
 
