@@ -40,18 +40,22 @@ def shingles(text: bytes, width: int) -> set[bytes]:
     return set(map(b" ".join, zip(*(words[shift:] for shift in range(min(width, len(words)))))))
 
 
-def sketch(text: bytes, width: int) -> tuple[int, np.ndarray]:
-    """The number of distinct shingles of a text, by their 64-bit hashes, and its registers."""
+def shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    """The distinct 64-bit hashes of a text's ``shingles``, in ascending order."""
     words = text.lower().split()
-    if not words:
-        return 0, np.full(BUCKETS, _BORROWED)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     count = max(1, len(words) - width + 1)
     hashes = word_hashes[:count]
     for shift in range(1, min(width, len(words))):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[shift : shift + count]
     hashes = np.sort(_scrambled(hashes))
-    return 1 + np.count_nonzero(hashes[1:] != hashes[:-1]), _registers(hashes)
+    return np.concatenate((hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))
+
+
+def sketch(text: bytes, width: int) -> tuple[int, np.ndarray]:
+    """The number of distinct shingles of a text, by their hashes, and its registers."""
+    hashes = shingle_hashes(text, width)
+    return len(hashes), _registers(hashes) if len(hashes) else np.full(BUCKETS, _BORROWED)
 
 
 def band_keys(registers: np.ndarray, per_band: int) -> np.ndarray:

@@ -4,7 +4,9 @@
 2. Nodes that agree on a band of registers share a *bucket*. Only their texts are needed again.
 3. Each node is compared with the most central node of its buckets. That connects a group of near
    copies with work in proportion to its size, however large it is.
-4. Where a bucket still spans several components, the nodes outside its largest one are compared
+4. A bucket that is crowded with unlinked nodes, as happens around a template, loses those that
+   have too many shingles of their own to be similar to any other. That too takes linear work.
+5. Where a bucket still spans several components, the nodes outside its largest one are compared
    with all others, in tiles of a bounded size. So no bucket is capped and none lands in one task.
 
 A comparison first estimates the similarity from the sketches, and reads the texts only if the
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays, hyperminhash
+from tallyhouse.llm import arrays, crowds, hyperminhash
 from tallyhouse.llm.columns import record, scratch_name, text_or_empty
 from tallyhouse.llm.comparisons import Similarity, confirm, register_matrix, screen
 from tallyhouse.llm.components import connected_components
@@ -71,7 +73,12 @@ def near_duplicates(
     loners = weights.withColumns({"component": node, "cell": node})
     stars = components(_star_seats(followers), loners, by_band=False)
     labelled = _relabelled(followers.withColumn("component", node), stars)
-    mergers = components(*_remaining_seats(labelled, block_nodes, cell_shingles), by_band=True)
+    unsettled, is_crowded = _unsettled(labelled, block_nodes), F.col("outer_blocks") > 1
+    if not unsettled.where(is_crowded).isEmpty():
+        hopeful = crowds.thinned(unsettled.where(is_crowded), suspects, similarity)
+        remaining = unsettled.where(~is_crowded).unionByName(hopeful).select(labelled.columns)
+        unsettled = _unsettled(remaining, block_nodes)
+    mergers = components(*_remaining_seats(unsettled, cell_shingles), by_band=True)
     grouped = _relabelled(_relabelled(_identical_groups(sketches), stars), mergers)
     return grouped.select(
         node.alias(doc_id),
@@ -147,10 +154,8 @@ def _star_seats(followers: DataFrame) -> DataFrame:
     return tiles.withColumns({"low_block": F.lit(0), "high_block": F.lit(1)})
 
 
-def _remaining_seats(
-    members: DataFrame, block_nodes: int, cell_shingles: int
-) -> tuple[DataFrame, DataFrame]:
-    """Seats that bring together all nodes that share a bucket but no component, and their cells."""
+def _unsettled(members: DataFrame, block_nodes: int) -> DataFrame:
+    """The members of the buckets that span several components, each with its bucket's layout."""
     shares = members.groupBy("bucket", "component").agg(
         F.count("*").alias("nodes"), F.sum("n_shingles").alias("shingles")
     )
@@ -161,10 +166,13 @@ def _remaining_seats(
         F.ceil(F.max("nodes") / block_nodes).alias("main_blocks"),
         F.sum("shingles").alias("shingles"),
     )
-    outer, main = F.col("outer_blocks"), F.col("main_blocks")
-    layouts = materialize(layouts.where(outer > 0), "layouts")
-    unsettled = materialize(members.join(layouts, "bucket"), "unsettled")
+    layouts = materialize(layouts.where(F.col("outer_blocks") > 0), "layouts")
+    return materialize(members.join(layouts, "bucket"), "unsettled")
+
 
+def _remaining_seats(unsettled: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Seats that bring together all nodes that share a bucket but no component, and their cells."""
+    outer, main = F.col("outer_blocks"), F.col("main_blocks")
     # A node's cell is a slice of its largest bucket, so nodes with the same visitors live together.
     lot = F.xxhash64("node")
     home = F.max(F.struct("shingles", "bucket"))

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyhouse.llm import hyperminhash, queries, queries_sql
+from tallyhouse.llm import crowds, hyperminhash, queries, queries_sql
 from tallyhouse.llm.comparisons import Similarity
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.near_dedup import near_duplicates
@@ -88,6 +88,23 @@ def test_no_link_is_lost_in_buckets_of_many_blocks_and_cells(spark):
     assert 50 < len(set(expected)) < 200 and in_order(groups, "component_id") == expected
 
 
+def test_a_crowd_keeps_just_the_texts_that_can_reach_the_threshold(spark):
+    # With 80 shared shingles, two texts are similar if they add at most 20 between them.
+    own_words = {1: [5, 15, 16, 40], 2: [11] * 30, 3: [0, 20, 21]}
+    rows = [(bucket, words) for bucket, sizes in own_words.items() for words in sizes]
+    template = numbered_words(0, 84)
+    crowd = spark.createDataFrame(
+        [
+            (bucket, n, 80 + words, f"{template} {numbered_words(100 * n, words)}".encode())
+            for n, (bucket, words) in enumerate(rows, 1)
+        ],
+        "bucket long, node long, n_shingles long, text binary",
+    )
+    texts = crowd.select("node", "text")
+    kept = crowds.thinned(crowd.drop("text"), texts.union(texts), Similarity()).drop("node")
+    assert sorted(kept.collect()) == [(1, 85), (1, 95), (3, 80), (3, 100)]
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(-5, "a b"), (-5, "a b"), (2**62, "a b"), (None, "a b"), (None, "c")]
     groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
