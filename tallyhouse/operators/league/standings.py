@@ -85,8 +85,27 @@ def league_tables(results: DataFrame, points: Points = STANDARD_POINTS) -> DataF
 
     Points decide the position, then goal difference, then goals scored, then the team's name.
     """
-    ranked = with_position(season_records(results, points), LEAGUE_SEASON, _table_order())
-    return ranked.select(*LEAGUE_SEASON, "pos", "team", *_table_figures())
+    return _as_tables(season_records(results, points))
+
+
+def updated_tables(
+    tables: DataFrame, withdrawn: DataFrame, added: DataFrame, points: Points = STANDARD_POINTS
+) -> DataFrame:
+    """``league_tables`` after some results are taken out of them and others are put in.
+
+    The other matches are not needed, because a table holds their sums. A team that is left without
+    a match leaves its table.
+    """
+    headings = dict(zip(RESULTS, TABLE_FIGURES)) | {"points": "pts"}
+
+    def postings(results: DataFrame, sign: int) -> DataFrame:
+        figures = ((F.col(name) * sign).alias(name) for name in headings)
+        return team_matches(results, points).select(*TEAM_SEASON, *figures)
+
+    standing = tables.select(*TEAM_SEASON, *headings.values()).toDF(*TEAM_SEASON, *headings)
+    entries = standing.unionByName(postings(withdrawn, -1)).unionByName(postings(added, 1))
+    records = entries.groupBy(*TEAM_SEASON).agg(*(F.sum(name).alias(name) for name in headings))
+    return _as_tables(records.where(F.col("games") > 0))
 
 
 def all_time_table(
@@ -133,6 +152,11 @@ def best_teams(
     )
 
 
+def _as_tables(records: DataFrame) -> DataFrame:
+    ranked = with_position(records, LEAGUE_SEASON, _table_order())
+    return ranked.select(*LEAGUE_SEASON, "pos", "team", *_table_figures())
+
+
 def _table_order() -> list[Column]:
     return [F.desc("points"), goal_difference().desc(), F.desc("goals_scored"), F.asc("team")]
 

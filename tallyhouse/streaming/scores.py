@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.football import STANDARD_RULES, EventRules
-from tallyhouse.operators.joins import key_filter
 from tallyhouse.operators.league import standings
 from tallyhouse.operators.league.matches import GOALS, LEAGUE_SEASON, MATCH, goal_tallies, within
 from tallyhouse.operators.merging import as_merged, newest_per_key
@@ -70,8 +69,13 @@ class ScoreBook:
 
     def results(self, fed_only: bool = False) -> DataFrame:
         """The score of every touched match that has an event, or only of match ids in the feed."""
-        scores = self._scores.read().where(F.col("events") > 0)
-        return (scores.where("in_feed") if fed_only else scores).select(*MATCH, *GOALS)
+        scores = self._scores.read()
+        return _results(scores.where("in_feed") if fed_only else scores)
+
+    def results_changed(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The results of the matches that the given version touched: before it, and after it."""
+        after = self._scores.written_in(version)
+        return _results(self._scores.read(after.select("match_id"), version)), _results(after)
 
     def league_seasons_changed(self, version: int) -> DataFrame:
         """The league seasons with a score that the given version wrote."""
@@ -122,7 +126,11 @@ def league_tables(
     season: str | None = None,
     rules: EventRules = STANDARD_RULES,
 ) -> LiveTable:
-    """Keep the league tables of the fed events. A batch ranks only the leagues that it changes."""
+    """Keep the league tables of the fed events.
+
+    A batch exchanges the old results of its matches for the new ones in the stored tables, and
+    ranks only those leagues again. It reads no bucket of scores but those of its own matches.
+    """
     spark = feed.sparkSession
     book = ScoreBook(spark, folder, rules=rules)
     schema = standings.league_tables(book.results()).schema
@@ -133,9 +141,10 @@ def league_tables(
 
     def apply(batch: DataFrame, version: int) -> None:
         book.apply(batch, version)
-        changed = within(book.league_seasons_changed(version), season)
-        results = key_filter(changed)(book.results())
-        tables.replace(standings.league_tables(results), cleared=changed, version=version)
+        withdrawn, added = (within(results, season) for results in book.results_changed(version))
+        with persisted(within(book.league_seasons_changed(version), season)) as changed:
+            updated = standings.updated_tables(tables.read(changed, version), withdrawn, added)
+            tables.replace(updated, cleared=changed, version=version)
 
     return LiveTable(for_each_batch(feed, apply, folder, every), tables.read)
 
@@ -161,6 +170,10 @@ def _entries(events: DataFrame, rules: EventRules) -> DataFrame:
     return goal_tallies(events, rules).select("event_id", "message_id", *MATCH, *goals)
 
 
+def _results(scores: DataFrame) -> DataFrame:
+    return scores.where(F.col("events") > 0).select(*MATCH, *GOALS)
+
+
 def _newest(entries: DataFrame) -> DataFrame:
     return newest_per_key(entries, ["event_id"], "message_id")
 

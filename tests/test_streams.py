@@ -196,3 +196,18 @@ def test_scattered_corrections_read_only_the_buckets_that_they_touch(spark, tmp_
     assert len({path.parent for path in ledger}) == 20
     results = bag(book.results(), "match_id", "home_team_goals", "away_team_goals")
     assert results == [(0, 1, 99), (7, 0, 100), (19, 0, 100)]
+
+
+def test_a_table_is_updated_without_reading_the_earlier_matches_of_its_league(spark, tmp_path):
+    def catch_up(*goals):
+        deliver(tmp_path, "event_feed", [message(goal["event_id"], goal) for goal in goals])
+        rows = stream_table(spark, str(tmp_path), "event_feed")
+        return scores.league_tables(rows, str(tmp_path / "job")).final()
+
+    late_match = {"match_id": scores.BUCKET_ROWS}
+    catch_up(event("A", "Shot", GOAL, match_id=0), event("A", "Shot", GOAL, **late_match))
+    early_scores = list(tmp_path.glob("job/scores/*/_bucket=0/*.parquet"))
+    for path in early_scores:
+        path.write_bytes(b"unreadable")
+    table = bag(catch_up(event("B", "Shot", GOAL, **late_match)), "team", "pld", "gd", "pts")
+    assert early_scores and table == [("A", 2, "+1", 4), ("B", 2, "-1", 1)]
