@@ -2,11 +2,12 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from tallyhouse.llm import crowds, hyperminhash, queries, queries_sql
+from tallyhouse.llm import crowds, hyperminhash, near_dedup, queries, queries_sql
 from tallyhouse.llm.comparisons import Similarity
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.near_dedup import near_duplicates
@@ -70,7 +71,7 @@ def test_groups_match_sql(spark, sample_dir, tmp_path):
     assert_matches_sql(groups, queries_sql.NEAR_DUPLICATE_GROUPS, folder)
 
 
-def test_no_link_is_lost_in_buckets_of_many_blocks_and_cells(spark):
+def test_no_link_is_lost_in_buckets_of_many_blocks_and_cells(spark, monkeypatch):
     # Drifting copies of one text crowd the same buckets, but few are close enough to a pivot.
     draw, versions = random.Random(2), [numbered_words(0, 100).split()]
     for edit in range(240):
@@ -84,7 +85,11 @@ def test_no_link_is_lost_in_buckets_of_many_blocks_and_cells(spark):
     links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     expected = smallest_reachable(len(sets), links)
     docs = documents(spark, map(" ".join, versions))
+    screen = Mock(wraps=near_dedup.screen)
+    monkeypatch.setattr(near_dedup, "screen", screen)
     groups = near_duplicates(docs, block_nodes=16, cell_shingles=1000)
+    # Even after thinning, some bucket has several blocks outside its main component.
+    assert not screen.call_args.args[0].where("low_block > 0").isEmpty()
     assert 50 < len(set(expected)) < 200 and in_order(groups, "component_id") == expected
 
 
