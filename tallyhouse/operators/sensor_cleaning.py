@@ -83,23 +83,31 @@ def repaired_series(readings: DataFrame, max_gap_minutes: int = 15) -> DataFrame
         .groupBy("site_id", floor_to(F.col("unix_time"), MINUTE_SECONDS).alias("minute_start"))
         .agg(F.count("*").alias("readings"), *(F.avg(_finite(n)).alias(n) for n in MEASUREMENTS))
     )
-    silence = F.lead(minute).over(_by_day(minute)) - minute - MINUTE_SECONDS
-    steps = F.sequence(F.lit(0), F.col("silence"), F.lit(MINUTE_SECONDS))
+    by_minute = _by_day(minute)
+    so_far = by_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    times = {f"{name}_at": F.when(F.isnotnull(name), minute) for name in MEASUREMENTS}
+    # Looking both ways in one order, before any minute is added, takes one sort of narrow rows.
+    around = {"silence": F.lead(minute).over(by_minute) - minute - MINUTE_SECONDS}
+    for name in (*MEASUREMENTS, *times):
+        around[f"last_{name}"] = F.last(name, True).over(so_far)
+        around[f"next_{name}"] = F.expr(f"lead({name}) IGNORE NULLS").over(by_minute)
+    short_silence = F.when(F.col("silence") <= reach, F.col("silence")).otherwise(0)
     is_added = F.col("step") > 0
     dense = (
         _with_neighbouring_days(observed, minute, reach)
-        .withColumn("silence", F.when(silence <= reach, silence).otherwise(0))
-        .withColumn("step", F.explode(steps))
+        .withColumns(times)
+        .withColumns(around)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), short_silence, F.lit(MINUTE_SECONDS))))
         .withColumns({name: F.when(~is_added, F.col(name)) for name in ("readings", *MEASUREMENTS)})
         .withColumn("minute_start", minute + F.col("step"))
     )
 
     def bridge(name: str) -> Column:
-        point = F.when(F.isnotnull(name), F.struct(minute.alias("at"), F.col(name).alias("value")))
-        before, after = (F.last(point, True).over(_by_day(way)) for way in (minute, minute.desc()))
-        width = after["at"] - before["at"]
-        rise = (after["value"] - before["value"]) * F.try_divide(minute - before["at"], width)
-        return F.when(F.isnull(name) & (width <= reach + MINUTE_SECONDS), before["value"] + rise)
+        before, after = F.col(f"last_{name}"), F.col(f"next_{name}")
+        start = F.col(f"last_{name}_at")
+        width = F.col(f"next_{name}_at") - start
+        rise = (after - before) * F.try_divide(minute - start, width)
+        return F.when(F.isnull(name) & (width <= reach + MINUTE_SECONDS), before + rise)
 
     filled = reduce(add, (flag(F.isnotnull(f"bridge_{name}")) for name in MEASUREMENTS))
     return (

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from tallyhouse.operators.joins import broadcast_if_small, join_null_safe, key_filter
 from tallyhouse.sources.folders import folder_name, folder_text
 from tallyhouse.sources.versions import Version, VersionedFolder
+from tallyhouse.workspace import small_tasks
 
 # A version holds some changed rows, some buckets with their changes folded in, or all rows.
 _CHANGES, _FOLDED, _WHOLE = "changes", "folded", "whole"
@@ -232,7 +233,9 @@ class StoredTable:
         target = self._folder.begin(number, kind)
         self._folder.prepare(target, json.dumps(layout._asdict()), folders)
         options = _FORMAT_OPTIONS[layout.file_format]
-        rows.write.save(target.path, layout.file_format, "append", list(places), **options)
+        # To order them by folder, key or window, a task holds all the rows that it writes.
+        with small_tasks(rows.sparkSession):
+            rows.write.save(target.path, layout.file_format, "append", list(places), **options)
         self._folder.finish(target)
 
     def _layout(self, version: Version) -> _Layout:

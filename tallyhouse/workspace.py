@@ -1,10 +1,12 @@
 """Intermediate results: where they live, and how several steps share them."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +24,15 @@ Result = TypeVar("Result")
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _SETTINGS_LOCK = threading.RLock()
 
+# Compressed rows take up to thirty times their stored size once a task sorts or groups them.
+TASK_BYTES = 16 * 2**20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_open_blocks: Counter[SparkSession] = Counter()
+_own_task_sizes: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -72,6 +83,34 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, cut files and merge shuffled rows into tasks of at most ``TASK_BYTES``.
+
+    More input then makes more tasks, not larger ones. Blocks may overlap, also across threads.
+    The session gets its own sizes back when the last one ends.
+    """
+    with _SETTINGS_LOCK:
+        too_large = [name for name in _TASK_SIZES if _bytes(spark.conf.get(name)) > TASK_BYTES]
+        own_sizes = _own_task_sizes.setdefault(spark, {})
+        for name in too_large:
+            own_sizes[name] = spark.conf.get(name, None)
+            spark.conf.set(name, TASK_BYTES)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for name, size in _own_task_sizes.pop(spark).items():
+                    if size is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, size)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block, and release them however it ends."""
@@ -101,3 +140,9 @@ def summary_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     columns = StructType.fromDDL(schema)
     values = {name: [row.get(name) for row in rows] for name in columns.names}
     return spark.createDataFrame(pa.table(values), columns)
+
+
+def _bytes(size: str) -> int:
+    """The bytes in a size as Spark's settings spell it, such as ``128m`` or ``1GB``."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -11,6 +11,7 @@ from tallyhouse.operators import sensor_cleaning
 from tallyhouse.plans.models import HISTORY_END, power_demand_forecast
 from tallyhouse.sources.tables import read_sensor_series, read_table
 from tests.comparing import assert_same_rows
+from tests.plans import final_plan
 from tests.rows import INFINITY, NAN, bag, frame, listed, reading
 
 MIDNIGHT = 5 * DAY_SECONDS
@@ -42,6 +43,11 @@ def test_fifteen_minutes_are_bridged_across_midnight_and_sixteen_are_not(spark):
     assert bag(minutes, "minute", "readings", "temperature", "filled_values") == expected
 
 
+def test_a_repair_sorts_the_series_only_once(spark):
+    series = frame(spark, "sensor_minutes", [reading(0), reading(180)])
+    assert final_plan(sensor_cleaning.repaired_series(series)).count("Sort [") == 1
+
+
 def test_a_forecast_and_its_error_by_hand(spark, tmp_path):
     demands = {0: 9.0, 60: 9.0, 3600: 49.0, DAY_SECONDS: 19.0}
     rows = [reading(time, power_tenants=watts) for time, watts in demands.items()]

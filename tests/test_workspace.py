@@ -4,7 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.workspace import materialize, persisted, run_side_by_side, shared_folder
+from tallyhouse.workspace import (
+    TASK_BYTES,
+    materialize,
+    persisted,
+    run_side_by_side,
+    shared_folder,
+    small_tasks,
+)
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -35,3 +42,17 @@ def test_side_by_side_work_keeps_its_order_and_the_callers_properties(spark):
     finally:
         context.setLocalProperty("owner", None)
     assert seen == [(n, "caller") for n in range(12)]
+
+
+@pytest.mark.parametrize(("own", "applied"), [("1GB", str(TASK_BYTES)), ("900k", "900k")])
+def test_task_sizes_only_shrink_and_return_when_the_last_block_ends(spark, own, applied):
+    session, split = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(split, own)
+    before = session.conf.getAll
+    first = small_tasks(session)
+    first.__enter__()
+    with pytest.raises(InterruptedError), small_tasks(session):
+        first.__exit__(None, None, None)
+        assert session.conf.get(split) == applied
+        raise InterruptedError
+    assert session.conf.getAll == before
