@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import merging
+from tallyhouse.sources.folders import dealt_for_writing
 from tallyhouse.sources.store import StoredTable
-from tallyhouse.workspace import persisted
+from tallyhouse.workspace import persisted, small_tasks
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,14 @@ def merge_into(table: StoredTable, initial: DataFrame, changes: DataFrame, seque
     only the changed keys and write only the changed rows.
     """
     key = table.key
-    with persisted(merging.newest_per_key(changes, key, sequence)) as newest:
+    with (
+        small_tasks(changes.sparkSession),
+        persisted(merging.newest_per_key(changes, key, sequence)) as newest,
+    ):
         if table.version() is not None:
             stored = merging.as_merged(table.read(keys=newest.select(*key)), sequence)
             table.replace(merging.accepted_changes(stored, newest, key, sequence))
             return
         stored = merging.as_merged(initial, sequence)
         with persisted(merging.accepted_changes(stored, newest, key, sequence)) as accepted:
-            table.write(merging.with_changes(stored, accepted, key))
+            table.write(merging.with_changes(dealt_for_writing(stored, key), accepted, key))

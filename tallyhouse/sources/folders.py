@@ -1,10 +1,16 @@
 """Writing one folder for each value of some text columns."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.workspace import small_tasks
+
+# A task sorts the rows that it writes. This many events take about 700 MB.
+TASK_ROWS = 1_500_000
+
 # A shuffle pays off once it would cut the number of written files by this factor.
 _FILE_SAVING = 10
 
@@ -38,3 +44,22 @@ def gathered_if_scattered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).first()
     # Rebalancing gives a small folder one file, and spreads a very large one over many tasks.
     return rows.hint("rebalance", *columns) if files > _FILE_SAVING * max(tasks, folders) else rows
+
+
+def dealt_for_writing(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``gathered_if_scattered``, but also shuffle if a task would get over ``TASK_ROWS``.
+
+    A ``StoredTable`` is written in small tasks, which is usually enough. But a file can be cut only
+    between its row groups, and those may hold millions of rows. Such rows are spread by ``key``.
+    """
+    files = rows.groupBy(F.spark_partition_id().alias("task"), *columns).count()
+    tasks = files.groupBy("task").agg(F.sum("count").alias("all"), F.max("count").alias("file"))
+    with small_tasks(rows.sparkSession):
+        largest_task, largest_file = tasks.agg(F.max("all"), F.max("file")).first()
+        if (largest_task or 0) <= TASK_ROWS:
+            return gathered_if_scattered(rows, columns) if columns else rows
+    # Rebalancing cannot divide what one task sends to one partition, where a few pieces may meet.
+    piece = F.pmod(F.xxhash64(*key), F.lit(math.ceil(4 * largest_file / TASK_ROWS)))
+    return rows.withColumn("_piece", piece).hint("rebalance", *columns, "_piece").drop("_piece")

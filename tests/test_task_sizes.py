@@ -7,7 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import event_log
+from tallyhouse.sources import folders
 from tallyhouse.sources.store import StoredTable
+from tallyhouse.sources.tables import read_event_log
+from tests.rows import GOAL, bag, deliver, event, frame, message
+
+EVENTS = 2_000
 
 
 @pytest.fixture
@@ -36,3 +42,20 @@ def test_a_table_is_written_in_small_tasks_however_few_the_cores(spark, tmp_path
     table.write(spark.read.parquet(f"{tmp_path}/input"))
     assert largest_task(tmp_path / "table") <= 1_500_000
     assert table.read().count() == 3_000_000
+
+
+@pytest.fixture
+def crowded_log(tmp_path, monkeypatch, configure) -> str:
+    """A log of home goals in a single row group, with more rows than a task should sort."""
+    monkeypatch.setattr(folders, "TASK_ROWS", EVENTS // 20)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    goals = (event("A", "Shot", GOAL, event_id=number) for number in range(EVENTS))
+    return deliver(tmp_path, "match_events", goals)
+
+
+def test_a_first_merge_spreads_a_large_row_group(spark, tmp_path, crowded_log):
+    feed = frame(spark, "event_feed", [message(1, event(event_id=7)), message(2, event())])
+    merged = event_log.merge_feed(read_event_log(spark, crowded_log), feed, f"{tmp_path}/merged")
+    assert largest_task(tmp_path / "merged") < EVENTS / 2
+    actions = merged.read().groupBy("action").count()
+    assert bag(actions) == [("inserted", 1), ("kept", EVENTS - 1), ("updated", 1)]
