@@ -24,7 +24,7 @@ def store_by_league(events: DataFrame, path: str) -> None:
 
     ``read_event_log`` reads it, and ``apply_feed`` keeps it up to date.
     """
-    rows = folders.gathered_if_scattered(events.select(*MATCH_EVENTS.names), _FOLDERS)
+    rows = folders.dealt_for_writing(events.select(*MATCH_EVENTS.names), _EVENT, _FOLDERS)
     StoredTable(events.sparkSession, path, key=_EVENT, partition_by=_FOLDERS).write(rows)
 
 

@@ -59,3 +59,10 @@ def test_a_first_merge_spreads_a_large_row_group(spark, tmp_path, crowded_log):
     assert largest_task(tmp_path / "merged") < EVENTS / 2
     actions = merged.read().groupBy("action").count()
     assert bag(actions) == [("inserted", 1), ("kept", EVENTS - 1), ("updated", 1)]
+
+
+def test_a_load_spreads_a_large_row_group_of_one_league(spark, tmp_path, crowded_log):
+    events = read_event_log(spark, crowded_log)
+    event_log.store_by_league(events, f"{tmp_path}/log")
+    assert largest_task(tmp_path / "log") < EVENTS / 2
+    assert bag(read_event_log(spark, f"{tmp_path}/log")) == bag(events)
