@@ -32,7 +32,7 @@ def validate_events(
     events: DataFrame, kinds: DataFrame, tag_names: DataFrame, path: str
 ) -> Validated:
     """Sort events into sound ones and those that break a rule, which list their ``reasons``."""
-    checked = with_reject_reasons(events, kinds, tag_names)
+    checked = with_reject_reasons(folders.dealt_for_writing(events, _EVENT), kinds, tag_names)
     stored = store_validated(checked, F.array_size("reasons") == 0, path)
     return Validated(stored.accepted.drop("reasons"), stored.quarantined)
 

@@ -66,3 +66,13 @@ def test_a_load_spreads_a_large_row_group_of_one_league(spark, tmp_path, crowded
     event_log.store_by_league(events, f"{tmp_path}/log")
     assert largest_task(tmp_path / "log") < EVENTS / 2
     assert bag(read_event_log(spark, f"{tmp_path}/log")) == bag(events)
+
+
+def test_a_validation_spreads_a_large_row_group(spark, tmp_path, crowded_log):
+    kinds = frame(spark, "event_kinds", [{"event_type": "Shot", "sub_event": "Short pass"}])
+    tags = frame(spark, "tag_names", [{"tag_name": tag} for tag in GOAL])
+    deliver(tmp_path, "match_events", [event("A", "Dive")])
+    events = read_event_log(spark, crowded_log)
+    validated = event_log.validate_events(events, kinds, tags, f"{tmp_path}/validated")
+    assert largest_task(tmp_path / "validated") < EVENTS / 2
+    assert (validated.accepted.count(), validated.quarantined.count()) == (EVENTS, 1)
