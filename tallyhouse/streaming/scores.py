@@ -14,10 +14,10 @@ from tallyhouse.functions.football import STANDARD_RULES, EventRules
 from tallyhouse.operators.league import standings
 from tallyhouse.operators.league.matches import GOALS, LEAGUE_SEASON, MATCH, goal_tallies, within
 from tallyhouse.operators.merging import as_merged, newest_per_key
-from tallyhouse.sources.folders import gathered_if_scattered
+from tallyhouse.sources.folders import dealt_for_writing
 from tallyhouse.sources.store import StoredTable, ranges_of
 from tallyhouse.streaming.runner import LiveTable, for_each_batch
-from tallyhouse.workspace import persisted
+from tallyhouse.workspace import persisted, small_tasks
 
 BUCKET_ROWS = 1_000_000
 
@@ -49,12 +49,14 @@ class ScoreBook:
         score = f"{_MATCH_AND_GOALS}, events long, in_feed boolean"
         self._ledger = _by_id(spark, f"{folder}/ledger", "event_id", bucket_rows, entry)
         self._scores = _by_id(spark, f"{folder}/scores", "match_id", bucket_rows, score)
+        self._spark = spark
         self._rules = rules
         self._history = None if history is None else _History(history, folder, rules, bucket_rows)
 
     def apply(self, messages: DataFrame, version: int) -> None:
         """Enter a batch of messages. Repeating a version, also a half-written one, is harmless."""
         with (
+            small_tasks(self._spark),
             persisted(_entries(messages, self._rules)) as fed,
             persisted(self._entries_before(fed.select("event_id").distinct(), version)) as old,
         ):
@@ -160,8 +162,8 @@ def _stored_once(rows: DataFrame, path: str, key: str, bucket_rows: int) -> Stor
         count, lowest, highest = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
         buckets = min(math.ceil(count / bucket_rows), _HISTORY_BUCKETS)
         bucket_by = f"{key} div {(highest - lowest) // buckets + 1 if count else 1}"
-        gathered = gathered_if_scattered(rows.withColumn("bucket", F.expr(bucket_by)), ["bucket"])
-        StoredTable(spark, path, key=[key], bucket_by=bucket_by).write(gathered.drop("bucket"))
+        dealt = dealt_for_writing(rows.withColumn("bucket", F.expr(bucket_by)), [key], ["bucket"])
+        StoredTable(spark, path, key=[key], bucket_by=bucket_by).write(dealt.drop("bucket"))
     return StoredTable(spark, path)
 
 

@@ -11,6 +11,7 @@ from tallyhouse.jobs import event_log
 from tallyhouse.sources import folders
 from tallyhouse.sources.store import StoredTable
 from tallyhouse.sources.tables import read_event_log
+from tallyhouse.streaming.scores import ScoreBook
 from tests.rows import GOAL, bag, deliver, event, frame, message
 
 EVENTS = 2_000
@@ -76,3 +77,10 @@ def test_a_validation_spreads_a_large_row_group(spark, tmp_path, crowded_log):
     validated = event_log.validate_events(events, kinds, tags, f"{tmp_path}/validated")
     assert largest_task(tmp_path / "validated") < EVENTS / 2
     assert (validated.accepted.count(), validated.quarantined.count()) == (EVENTS, 1)
+
+
+def test_a_score_book_spreads_a_large_row_group_of_its_history(spark, tmp_path, crowded_log):
+    book = ScoreBook(spark, f"{tmp_path}/book", read_event_log(spark, crowded_log))
+    book.apply(frame(spark, "event_feed", [message(1, event(event_id=7))]), 1)
+    assert largest_task(tmp_path / "book") < EVENTS / 2
+    assert bag(book.results(), "home_team_goals", "away_team_goals") == [(EVENTS - 1, 0)]
