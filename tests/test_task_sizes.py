@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import event_log
+from tallyhouse.jobs.imports import import_exports
 from tallyhouse.sources import folders
 from tallyhouse.sources.store import StoredTable
 from tallyhouse.sources.tables import read_event_log
@@ -79,6 +80,13 @@ def test_a_validation_spreads_a_large_row_group(spark, tmp_path, crowded_log):
     assert (validated.accepted.count(), validated.quarantined.count()) == (EVENTS, 1)
 
 
+def test_an_import_spreads_a_large_row_group(spark, tmp_path, crowded_log):
+    sensors = deliver(tmp_path, "sensor_minutes", [{"site_id": 1}])
+    account = import_exports(spark, crowded_log, sensors, f"{tmp_path}/imported")
+    assert largest_task(tmp_path / "imported") < EVENTS / 2
+    assert set(bag(account, "row_count")) == {(1,), (EVENTS,)}
+
+
 def test_a_score_book_spreads_a_large_row_group_of_its_history(spark, tmp_path, crowded_log):
     book = ScoreBook(spark, f"{tmp_path}/book", read_event_log(spark, crowded_log))
     book.apply(frame(spark, "event_feed", [message(1, event(event_id=7))]), 1)
