@@ -26,10 +26,12 @@ _SETTINGS_LOCK = threading.RLock()
 
 # Compressed rows take up to thirty times their stored size once a task sorts or groups them.
 TASK_BYTES = 16 * 2**20
-_TASK_SIZES = (
-    "spark.sql.files.maxPartitionBytes",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
-)
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+    # As with Spark's own sizes, up to 32 small files share a task.
+    "spark.sql.files.openCostInBytes": TASK_BYTES // 32,
+}
 _open_blocks: Counter[SparkSession] = Counter()
 _own_task_sizes: dict[SparkSession, dict[str, str | None]] = {}
 
@@ -91,11 +93,11 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
     The session gets its own sizes back when the last one ends.
     """
     with _SETTINGS_LOCK:
-        too_large = [name for name in _TASK_SIZES if _bytes(spark.conf.get(name)) > TASK_BYTES]
         own_sizes = _own_task_sizes.setdefault(spark, {})
-        for name in too_large:
-            own_sizes[name] = spark.conf.get(name, None)
-            spark.conf.set(name, TASK_BYTES)
+        for name, limit in _TASK_SIZES.items():
+            if _bytes(spark.conf.get(name)) > limit:
+                own_sizes[name] = spark.conf.get(name, None)
+                spark.conf.set(name, limit)
         _open_blocks[spark] += 1
     try:
         yield

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import event_log
 from tallyhouse.jobs.imports import import_exports
+from tallyhouse.plans.event_log import stored_log_report_job
 from tallyhouse.sources import folders
 from tallyhouse.sources.store import StoredTable
 from tallyhouse.sources.tables import read_event_log
@@ -46,6 +47,13 @@ def test_a_table_is_written_in_small_tasks_however_few_the_cores(spark, tmp_path
     assert table.read().count() == 3_000_000
 
 
+def test_small_files_still_share_a_task(spark, tmp_path, configure):
+    spark.range(0, 20, 1, 20).write.parquet(f"{tmp_path}/input")
+    configure("spark.sql.files.minPartitionNum", "1")
+    StoredTable(spark, f"{tmp_path}/table").write(spark.read.parquet(f"{tmp_path}/input"))
+    assert largest_task(tmp_path / "table") == 20
+
+
 @pytest.fixture
 def crowded_log(tmp_path, monkeypatch, configure) -> str:
     """A log of home goals in a single row group, with more rows than a task should sort."""
@@ -87,6 +95,14 @@ def test_an_import_spreads_a_large_row_group(spark, tmp_path, crowded_log):
     assert set(bag(account, "row_count")) == {(1,), (EVENTS,)}
 
 
+def test_reports_count_every_goal_of_a_log_that_was_spread(spark, tmp_path, crowded_log):
+    deliver(tmp_path, "event_feed", [message(1, event(event_id=7))])
+    tables = stored_log_report_job(spark, str(tmp_path), f"{tmp_path}/archive")
+    assert largest_task(tmp_path / "archive") < EVENTS / 2
+    goals = bag(tables.where("team = 'A'"), "stage", "gf")
+    assert goals == [(0, EVENTS), (1, EVENTS - 1), (2, EVENTS - 1)]
+
+
 def test_a_score_book_spreads_a_large_row_group_of_its_history(spark, tmp_path, crowded_log):
     book = ScoreBook(spark, f"{tmp_path}/book", read_event_log(spark, crowded_log))
     book.apply(frame(spark, "event_feed", [message(1, event(event_id=7))]), 1)
