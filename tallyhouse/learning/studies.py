@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import date_of
 from tallyhouse.functions.cyclic import CYCLES, HOUR, MONTH, Cycle, probability_at
 from tallyhouse.learning import models
+from tallyhouse.learning.depths import fit_forests
 from tallyhouse.learning.splits import SEED, held_out_part, training_part, with_split
 from tallyhouse.operators.metrics import ScoreColumns, hit_rates
 from tallyhouse.operators.readings import MEASUREMENTS, READING, labelled
@@ -47,22 +48,27 @@ def tune_forest(
     """Compare forest sizes on validation rows, then train the best one again and test it once.
 
     The validation rows are a fifth of the rows outside the test part, so test rows play no part
-    in the choice. A tie goes to the shallower forest, then to the smaller one.
+    in the choice. A tie goes to the shallower forest, then to the smaller one. Candidates with
+    equally many trees share one training.
     """
     candidates = sorted(product(depths, tree_counts))
-
-    def accuracy_of(candidate: tuple[int, int], rows: DataFrame) -> float | None:
-        depth, trees = candidate
-        forest = models.fit_forest(training_part(rows), MEASUREMENTS, cycle, trees, depth, seed)
-        return _accuracy(forest, held_out_part(rows), cycle)
-
     prepared = with_split(labelled(readings), READING, seed=seed)
     with models.cached_examples(prepared) as examples:
         usable_rows = examples.count()
-        tuning = with_split(training_part(examples), READING, seed=seed + 1)
-        scores = models.train_each(examples, lambda each: accuracy_of(each, tuning), candidates)
+        train = training_part(examples)
+        tuning = with_split(train, READING, seed=seed + 1)
+
+        def validate(trees: int) -> dict[int, float | None]:
+            forests = fit_forests(training_part(tuning), MEASUREMENTS, cycle, trees, depths, seed)
+            unseen = held_out_part(tuning)
+            return {depth: _accuracy(forest, unseen, cycle) for depth, forest in forests.items()}
+
+        by_trees = dict(zip(tree_counts, models.train_each(examples, validate, tree_counts)))
+        scores = [by_trees[trees][depth] for depth, trees in candidates]
         winner, _ = max(zip(candidates, scores), key=lambda entry: entry[1] or 0)
-        test_accuracy = accuracy_of(winner, examples)
+        best_depth, best_trees = winner
+        forest = models.fit_forest(train, MEASUREMENTS, cycle, best_trees, best_depth, seed)
+        test_accuracy = _accuracy(forest, held_out_part(examples), cycle)
     rows = [
         {
             "num_trees": trees,
