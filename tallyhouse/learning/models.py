@@ -8,10 +8,10 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.ml import Pipeline, PipelineModel, Predictor
+from pyspark.ml import PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,7 +153,13 @@ def _fit(estimator: Predictor, examples: DataFrame, features: Sequence[str]) ->
     if examples.isEmpty():
         return None
     packer = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[packer, estimator]).fit(examples)
+    packed = packer.transform(examples)
+    if isinstance(estimator, RandomForestClassifier):
+        # A forest packs every example three times, which is cheaper from a plain array.
+        values = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+        names = packed.schema["features"].metadata
+        packed = examples.withColumn("features", values).withMetadata("features", names)
+    return PipelineModel([packer, estimator.fit(packed)])
 
 
 def _with_classes(examples: DataFrame, cycle: Cycle) -> DataFrame:

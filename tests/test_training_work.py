@@ -3,6 +3,10 @@
 import random
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.cyclic import MONTH
@@ -58,3 +62,19 @@ def test_a_forest_whose_levels_may_take_several_passes_is_trained_itself(reading
     monkeypatch.delattr(depths, "_cut")
     forests = depths.fit_forests(labelled(readings.limit(80)), MEASUREMENTS, MONTH, 2, [14, 15])
     assert [forests[depth].stages[-1].getMaxDepth() for depth in (14, 15)] == [14, 15]
+
+
+def test_plain_arrays_give_the_same_forest_as_assembled_vectors(readings, monkeypatch):
+    packer = VectorAssembler(inputCols=list(MEASUREMENTS), outputCol="features")
+    estimator = RandomForestClassifier(labelCol="month", seed=1)
+    fit, kinds = RandomForestClassifier.fit, set()
+
+    def recorded(self, packed):
+        kinds.update(type(row.features) for row in packed.collect())
+        return fit(self, packed)
+
+    with models.cached_examples(labelled(readings)) as examples:
+        expected = Pipeline(stages=[packer, estimator]).fit(examples)
+        monkeypatch.setattr(RandomForestClassifier, "fit", recorded)
+        assert_same_forest(models.fit_forest(examples, MEASUREMENTS, MONTH), expected, examples)
+    assert kinds == {DenseVector}
