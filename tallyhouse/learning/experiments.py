@@ -4,6 +4,8 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal, Self
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -91,7 +93,8 @@ def run_cases(
     features = [_features(case, feature_sets, readings) for case in cases]
     usable = [is_usable([*MEASUREMENTS, *own] if complete_rows_only else own) for own in features]
     weekday = weekday_of(F.col("unix_time"), zone)
-    labelled = with_labels(readings, zone).withColumn(WEEKDAY.name, weekday)
+    needed = readings.where(reduce(or_, usable, F.lit(False)))
+    labelled = with_labels(needed, zone).withColumn(WEEKDAY.name, weekday)
     with models.cached_examples(with_split(labelled, READING, seed=seed), partitions) as examples:
         counts = F.array(*map(F.count_if, usable)).alias("rows")
         by_label = examples.groupBy("split", *{case.label.name for case in cases})

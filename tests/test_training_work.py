@@ -10,9 +10,9 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.cyclic import MONTH
-from tallyhouse.learning import depths, models, studies
+from tallyhouse.learning import depths, experiments, models, studies
 from tallyhouse.operators.readings import MEASUREMENTS, labelled
-from tests.rows import bag, frame, reading
+from tests.rows import NAN, bag, frame, listed, reading
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,24 @@ def test_plain_arrays_give_the_same_forest_as_assembled_vectors(readings, monkey
         monkeypatch.setattr(RandomForestClassifier, "fit", recorded)
         assert_same_forest(models.fit_forest(examples, MEASUREMENTS, MONTH), expected, examples)
     assert kinds == {DenseVector}
+
+
+@pytest.mark.parametrize(
+    ("complete_rows_only", "cached", "usable"), [(False, 30, 20), (True, 10, 10)]
+)
+def test_rows_that_no_case_can_use_are_not_shuffled_or_cached(
+    spark, monkeypatch, complete_rows_only, cached, usable
+):
+    gaps = [{}, {"humidity": NAN}, {"wind_speed": None}, {"humidity": None, "wind_speed": NAN}]
+    rows = frame(spark, "sensor_minutes", [reading(n * 900_000, **gaps[n % 4]) for n in range(40)])
+    cases = [experiments.Case("linear", MONTH, [name]) for name in ("humidity", "wind_speed")]
+    cached_examples, sizes = models.cached_examples, []
+
+    def recorded(examples, partitions):
+        sizes.append(examples.count())
+        return cached_examples(examples, partitions)
+
+    monkeypatch.setattr(models, "cached_examples", recorded)
+    metrics = experiments.run_cases(rows, cases, complete_rows_only=complete_rows_only)
+    assert sizes == [cached]
+    assert listed(metrics, "usable_rows") == [(usable,)] * 2
