@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import UTC, weekday_of
 from tallyhouse.functions.cyclic import HOUR, MONTH, WEEKDAY, Cycle
-from tallyhouse.learning import models
+from tallyhouse.functions.numeric import percent
+from tallyhouse.learning import cells, models
 from tallyhouse.learning.splits import SEED, held_out_part, training_part, with_split
+from tallyhouse.operators.copies import COPIES
 from tallyhouse.operators.metrics import ScoreColumns, hit_rates, root_mean_squared_error
 from tallyhouse.operators.readings import (
     FEATURE_SETS,
@@ -157,33 +159,40 @@ def _try_classifier(rows: DataFrame, features: Sequence[str], case: Case, seed:
         model = models.fit_forest(train, features, label, case.trees, case.depth, seed)
     else:
         model = models.fit_logistic(train, features, label)
-    scored = models.classify(model, held_out_part(rows), label)
-    return _measure(
-        scored.select(label.name, "prediction", "true_probability"),
-        label,
-        (100 * F.avg("true_probability")).alias("true_prob_pct"),
+    scored = models.classify(model, cells.counted(model, held_out_part(rows), label.name), label)
+    outcomes = scored.groupBy(label.name, "prediction").agg(
+        F.sum(COPIES).alias(COPIES),
+        F.sum(F.col("true_probability") * F.col(COPIES)).alias("probability_sum"),
     )
+    judged = F.sum(F.when(F.isnotnull("probability_sum"), F.col(COPIES)))
+    true_probability = percent(F.sum("probability_sum"), judged)
+    return _measure(outcomes, label, true_probability.alias("true_prob_pct"))
 
 
 def _try_linear(rows: DataFrame, features: Sequence[str], case: Case, seed: int) -> dict:
     label = case.label
     line = models.fit_linear(training_part(rows), features, label.name)
     scored = models.predict(line, held_out_part(rows)).withColumnRenamed("prediction", "estimate")
+    prediction = F.round("estimate").alias("prediction")
     return _measure(
-        scored.select(label.name, F.round("estimate").alias("prediction"), "estimate"),
+        scored.select(label.name, prediction, "estimate", F.lit(1).alias(COPIES)),
         label,
         root_mean_squared_error(ScoreColumns(label.name, "estimate")).alias("rmse"),
     )
 
 
 def _measure(scored: DataFrame, label: Cycle, extra: Column) -> dict:
-    """The metrics of one case, checked against the plain accuracy of Spark's own evaluator."""
-    rates = hit_rates(label.period, ScoreColumns(label.name))
+    """The metrics of one case, checked against the plain accuracy of Spark's own evaluator.
+
+    Each row of ``scored`` stands for ``COPIES`` test rows.
+    """
+    rates = hit_rates(label.period, ScoreColumns(label.name), COPIES)
+    test_rows = F.ifnull(F.sum(COPIES), F.lit(0)).alias("test_rows")
     with persisted(scored):
-        metrics = scored.agg(F.count("*").alias("test_rows"), *rates, extra).first()
+        metrics = scored.agg(test_rows, *rates, extra).first()
         if metrics.exact_pct is not None:
             plain = MulticlassClassificationEvaluator(labelCol=label.name, metricName="accuracy")
-            accuracy = plain.evaluate(scored)
+            accuracy = plain.setWeightCol(COPIES).evaluate(scored)
             if not math.isclose(100 * accuracy, metrics.exact_pct, abs_tol=1e-6):
                 raise RuntimeError(f"Accuracy {accuracy} contradicts {metrics.exact_pct}% exact.")
     return metrics.asDict()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cyclic import CYCLES, Cycle, cyclic_distance, period_of, probability_at
-from tallyhouse.functions.numeric import is_finite, percent
+from tallyhouse.functions.numeric import flag, is_finite, percent
 from tallyhouse.operators.joins import join_null_safe
 
 MODEL = ("model_name", "label_name")
@@ -55,15 +55,25 @@ def with_cyclic_error(
     )
 
 
-def hit_rates(period: Column | int, columns: ScoreColumns = SCORE_LOG) -> list[Column]:
-    """Aggregates: the percentage of predictions that are exact, within one and within two steps."""
+def hit_rates(
+    period: Column | int, columns: ScoreColumns = SCORE_LOG, weight: str | None = None
+) -> list[Column]:
+    """Aggregates: the percentage of predictions that are exact, within one and within two steps.
+
+    A row counts once, or as often as its ``weight`` column says.
+    """
+
+    def count(condition: Column) -> Column:
+        return F.sum(flag(condition) * F.col(weight)) if weight else F.count_if(condition)
+
     distance = cyclic_distance(F.col(columns.label), F.col(columns.prediction), period)
     hits = {
         "exact_pct": columns.is_exact(),
         "within1_pct": distance <= 1,
         "within2_pct": distance <= 2,
     }
-    return [percent(F.count_if(hit), F.count(distance)).alias(name) for name, hit in hits.items()]
+    judged = count(distance.isNotNull()) if weight else F.count(distance)
+    return [percent(count(hit), judged).alias(name) for name, hit in hits.items()]
 
 
 def root_mean_squared_error(columns: ScoreColumns = SCORE_LOG) -> Column:

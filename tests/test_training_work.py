@@ -1,5 +1,6 @@
 """Training spares the work that cannot change a model."""
 
+import math
 import random
 
 import pytest
@@ -8,10 +9,13 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.cyclic import MONTH
-from tallyhouse.learning import depths, experiments, models, studies
-from tallyhouse.operators.readings import MEASUREMENTS, labelled
+from tallyhouse.learning import cells, depths, experiments, models, studies
+from tallyhouse.learning.splits import held_out_part, with_split
+from tallyhouse.operators import copies
+from tallyhouse.operators.readings import MEASUREMENTS, READING, labelled
 from tests.rows import NAN, bag, frame, listed, reading
 
 
@@ -99,3 +103,40 @@ def test_rows_that_no_case_can_use_are_not_shuffled_or_cached(
     metrics = experiments.run_cases(rows, cases, complete_rows_only=complete_rows_only)
     assert sizes == [cached]
     assert listed(metrics, "usable_rows") == [(usable,)] * 2
+
+
+def test_a_forest_is_tested_once_per_cell_with_the_metrics_of_all_rows(spark, monkeypatch):
+    noise = random.Random(1)
+    rows = [reading(n * 1_200, humidity=noise.gauss(n / 2_000)) for n in range(10_000)]
+    series = frame(spark, "sensor_minutes", rows)
+    classify, calls = models.classify, []
+
+    def recorded(model, tested, cycle):
+        calls.append((model, tested.count()))
+        return classify(model, tested, cycle)
+
+    monkeypatch.setattr(models, "classify", recorded)
+    found = experiments.run_cases(series, [experiments.Case("forest", MONTH, ["humidity"])]).first()
+    [(forest, scored_rows)] = calls
+    assert scored_rows <= 32 * 5
+
+    each = classify(forest, held_out_part(with_split(labelled(series), READING)), MONTH).toPandas()
+    steps = (each["prediction"] - each["month"]).abs()
+    rates = [found.exact_pct, found.within1_pct, found.within2_pct]
+    assert found.test_rows == len(each) > 1_500
+    assert rates == [100 * (steps <= most).sum() / len(each) for most in range(3)]
+    assert found.true_prob_pct == pytest.approx(100 * each["true_probability"].mean(), rel=1e-12)
+
+
+@pytest.mark.parametrize("features", [["humidity", "wind_speed"], MEASUREMENTS])
+def test_cells_keep_the_verdicts_at_thresholds_and_of_odd_values(spark, readings, features):
+    forest = models.fit_forest(labelled(readings), features, MONTH)
+    halves = [n / 2 for n in range(-9, 10)]
+    above = [math.nextafter(half, math.inf) for half in halves]
+    values = [*halves, *above, -0.0, math.inf, -math.inf, NAN, None]
+    rows = [reading(0, humidity=first, wind_speed=second) for first in values for second in values]
+    tested = frame(spark, "sensor_minutes", rows).withColumn("month", F.lit(6))
+    scored = models.classify(forest, cells.counted(forest, tested, "month"), MONTH)
+    verdict = ["prediction", "top_probability", "true_probability"]
+    expected = bag(models.classify(forest, tested, MONTH), *verdict)
+    assert bag(copies.expanded(copies.in_lots(scored)), *verdict) == expected
